@@ -354,3 +354,112 @@ def refund_reconciliation(refunds: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("refunded").cast("double").alias("refunded_amount"),
         (F.col("refunded") - F.col("paid")).cast("double").alias("excess"),
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------------
+# DuckDB statements of what the marts above return over the whole warehouse
+# (no date bound), with the facts registered as views under their table names.
+# ``{run_ts}`` stands for the run time literal. Tests compare the marts with them.
+
+_DAY = "CAST(({col} AT TIME ZONE 'UTC') AS DATE)"
+
+DAILY_ORDERS_SQL = f"""
+SELECT {_DAY.format(col='created_at')} AS report_date, vendor_id,
+       COUNT(*)::BIGINT AS total_orders, SUM(gross_amount) AS gross_revenue
+FROM fact_orders WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_ORDERS_BY_CURRENCY_SQL = f"""
+SELECT {_DAY.format(col='created_at')} AS report_date, vendor_id, UPPER(TRIM(currency)) AS currency,
+       COUNT(*)::BIGINT AS total_orders, SUM(gross_amount) AS gross_amount
+FROM fact_orders WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DAILY_REFUNDS_SQL = f"""
+SELECT {_DAY.format(col='refunded_at')} AS report_date, vendor_id, SUM(amount) AS total_refunds
+FROM fact_refunds WHERE refunded_at IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_PAYMENTS_SQL = f"""
+SELECT {_DAY.format(col='attempted_at')} AS report_date, vendor_id,
+       COUNT(*) FILTER (WHERE LOWER(status) = 'success')::BIGINT AS successful_payments,
+       COUNT(*) FILTER (WHERE LOWER(status) = 'failed')::BIGINT AS failed_payments
+FROM fact_payments WHERE attempted_at IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH o AS ({DAILY_ORDERS_SQL}), r AS ({DAILY_REFUNDS_SQL}), p AS ({DAILY_PAYMENTS_SQL})
+SELECT o.report_date, o.vendor_id, o.total_orders, o.gross_revenue,
+       COALESCE(r.total_refunds, 0.0) AS total_refunds,
+       o.gross_revenue - COALESCE(r.total_refunds, 0.0) AS net_revenue,
+       COALESCE(p.successful_payments, 0)::BIGINT AS successful_payments,
+       COALESCE(p.failed_payments, 0)::BIGINT AS failed_payments,
+       TIMESTAMP '{{run_ts}}' AS _computed_at
+FROM o LEFT JOIN r ON o.report_date = r.report_date AND o.vendor_id = r.vendor_id
+       LEFT JOIN p ON o.report_date = p.report_date AND o.vendor_id = p.vendor_id
+"""
+
+ORDER_STATUS_MIX_SQL = """
+SELECT vendor_id, LOWER(TRIM(status)) AS status, COUNT(*)::BIGINT AS orders, SUM(gross_amount) AS gross_amount
+FROM fact_orders GROUP BY 1, 2
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT vendor_id, payment_method, COUNT(*)::BIGINT AS payments,
+       COUNT(*) FILTER (WHERE LOWER(status) = 'success')::BIGINT AS successful,
+       100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY vendor_id) AS share_pct
+FROM fact_payments GROUP BY 1, 2
+"""
+
+REFUND_REASON_MIX_SQL = """
+SELECT vendor_id, reason, COUNT(*)::BIGINT AS refunds, SUM(amount) AS total_amount,
+       100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY vendor_id) AS share_pct
+FROM fact_refunds GROUP BY 1, 2
+"""
+
+VENDOR_SCORECARD_SQL = """
+WITH v AS (SELECT vendor_id FROM fact_orders UNION SELECT vendor_id FROM fact_payments
+           UNION SELECT vendor_id FROM fact_refunds),
+o AS (SELECT vendor_id, COUNT(*) AS n, SUM(gross_amount) AS g FROM fact_orders GROUP BY 1),
+r AS (SELECT vendor_id, SUM(amount) AS a FROM fact_refunds GROUP BY 1),
+p AS (SELECT vendor_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE LOWER(status) = 'success') AS s
+      FROM fact_payments GROUP BY 1)
+SELECT v.vendor_id, COALESCE(o.n, 0)::BIGINT AS orders, COALESCE(o.g, 0.0) AS gross_revenue,
+       COALESCE(r.a, 0.0) AS total_refunds, COALESCE(p.n, 0)::BIGINT AS payments,
+       CASE WHEN COALESCE(p.n, 0) > 0 THEN ROUND(100.0 * p.s / p.n, 2) END AS success_rate_pct
+FROM v LEFT JOIN o ON v.vendor_id IS NOT DISTINCT FROM o.vendor_id
+       LEFT JOIN r ON v.vendor_id IS NOT DISTINCT FROM r.vendor_id
+       LEFT JOIN p ON v.vendor_id IS NOT DISTINCT FROM p.vendor_id
+"""
+
+ORDER_LIFECYCLE_SQL = """
+WITH p AS (SELECT order_id, COUNT(*) AS n, SUM(amount) FILTER (WHERE LOWER(status) = 'success') AS paid
+           FROM fact_payments GROUP BY 1),
+r AS (SELECT order_id, SUM(amount) AS a FROM fact_refunds GROUP BY 1),
+s AS (SELECT order_id, COUNT(DISTINCT shipment_id) AS n,
+             BOOL_OR(delivered_at IS NOT NULL OR LOWER(status) = 'delivered') AS d
+      FROM fact_shipments GROUP BY 1)
+SELECT o.order_id, o.status, o.gross_amount, COALESCE(p.n, 0)::BIGINT AS payments,
+       COALESCE(p.paid, 0.0) AS paid_amount, COALESCE(r.a, 0.0) AS refunded_amount,
+       COALESCE(s.n, 0)::BIGINT AS shipments, COALESCE(s.d, FALSE) AS delivered
+FROM fact_orders o LEFT JOIN p USING (order_id) LEFT JOIN r USING (order_id) LEFT JOIN s USING (order_id)
+"""
+
+REFUND_RECONCILIATION_SQL = """
+WITH r AS (SELECT order_id, SUM(amount) AS refunded FROM fact_refunds WHERE order_id IS NOT NULL GROUP BY 1),
+p AS (SELECT order_id, SUM(amount) AS paid FROM fact_payments WHERE LOWER(status) = 'success' GROUP BY 1)
+SELECT r.order_id, COALESCE(p.paid, 0.0) AS paid_amount, r.refunded AS refunded_amount,
+       r.refunded - COALESCE(p.paid, 0.0) AS excess
+FROM r LEFT JOIN p USING (order_id) WHERE r.refunded > COALESCE(p.paid, 0.0)
+"""
+
+FX_DAILY_FILLED_SQL = """
+WITH cal AS (SELECT CAST(d AS DATE) AS rate_date
+             FROM range((SELECT MIN(rate_date) FROM fx_rates)::TIMESTAMP,
+                        (SELECT MAX(rate_date) FROM fx_rates)::TIMESTAMP + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT cal.rate_date,
+       (SELECT f.usdngn FROM fx_rates f WHERE f.rate_date <= cal.rate_date ORDER BY f.rate_date DESC LIMIT 1)
+         AS usdngn,
+       NOT EXISTS (SELECT 1 FROM fx_rates f WHERE f.rate_date = cal.rate_date) AS is_filled
+FROM cal
+"""
