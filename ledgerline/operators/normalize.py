@@ -17,6 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.functions.json import (
@@ -212,6 +213,22 @@ def _finish(rows: DataFrame, key: str, schema, run_ts: datetime | None) -> DataF
     return schemas.conform(latest.withColumn("_ingested_at", _stamp(run_ts)), schema)
 
 
+ROW_BUILDERS = {}
+
+
+def normalize_with_doc_id(raw: DataFrame, entity: str, run_ts: datetime | None = None) -> DataFrame:
+    """An entity's normalised rows plus ``_doc_id``, the raw document that won each key.
+
+    Used where batches are combined later (streaming upserts), so that the
+    later document still wins whatever order the batches arrive in.
+    """
+    word, key, schema = ENTITY_SPECS[entity]
+    rows = ROW_BUILDERS[entity](route_by_entity(raw, word))
+    latest = keep_last(rows.where(F.col(key).isNotNull()), key).withColumnRenamed("doc_id", "_doc_id")
+    with_doc = StructType(schema.fields + [StructField("_doc_id", StringType())])
+    return schemas.conform(latest.withColumn("_ingested_at", _stamp(run_ts)), with_doc)
+
+
 def normalize_orders(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """One current row per order_id from order events; the last event by doc_id wins whole."""
     return _finish(order_rows(route_by_entity(raw, "order")), "order_id", schemas.ORDERS, run_ts)
@@ -234,6 +251,16 @@ def normalize_shipments(raw: DataFrame, run_ts: datetime | None = None) -> DataF
     )
 
 
+ROW_BUILDERS.update(
+    {"orders": order_rows, "payments": payment_rows, "refunds": refund_rows, "shipments": shipment_rows}
+)
+ENTITY_SPECS = {
+    "orders": ("order", "order_id", schemas.ORDERS),
+    "payments": ("payment", "payment_id", schemas.PAYMENTS),
+    "refunds": ("refund", "refund_id", schemas.REFUNDS),
+    "shipments": ("shipment", "shipment_id", schemas.SHIPMENTS),
+}
+
 NORMALIZERS = {
     "orders": normalize_orders,
     "payments": normalize_payments,

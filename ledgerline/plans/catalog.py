@@ -449,3 +449,31 @@ def dq_violation_rows(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_payments"), _t(spark, root, "fact_refunds")
     )
 
+
+
+# -- streaming -----------------------------------------------------------------------------------------
+
+
+def live_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the feed as a restartable stream into a copy-on-write raw store; returns the inserted events."""
+    from ledgerline.streaming import jobs as streaming
+
+    lake = lake_for(spark, root, "live_ingest_stream")
+    return streaming.live_ingest_stream(lake, table_path(root, "feed_lines"), f"{lake.root}/checkpoint")
+
+
+def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running event counts per arrival day, vendor and type over the raw store read as a stream."""
+    from ledgerline.streaming import jobs as streaming
+
+    lake = lake_for(spark, root, "stream_event_counts")
+    return streaming.stream_event_counts(lake, table_path(root, "raw_events"), f"{lake.root}/checkpoint")
+
+
+def stream_transform(spark: SparkSession, root: str) -> DataFrame:
+    """Silver orders kept current by a stream over the raw store."""
+    from ledgerline.streaming import jobs as streaming
+
+    lake = lake_for(spark, root, "stream_transform")
+    tables = streaming.stream_transform(lake, table_path(root, "raw_events"), f"{lake.root}/checkpoint")
+    return tables["orders"]

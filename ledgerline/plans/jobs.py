@@ -140,14 +140,17 @@ def _append_raw(lake: Lake, events: DataFrame, load_id: str, order: list[str]) -
     return written
 
 
-def ingest_live_feed(lake: Lake, feed: DataFrame, run_ts: datetime) -> tuple[DataFrame, IngestReport]:
+def ingest_live_feed(
+    lake: Lake, feed: DataFrame, run_ts: datetime, load_id: str | None = None
+) -> tuple[DataFrame, IngestReport]:
     """Admit feed lines into the raw store; each event id is inserted once, ever.
 
     Rejected lines go to the quarantine table with their reason. Returns the
     inserted events (with source_file and line_no) and the read, rejected,
-    duplicate and inserted counts.
+    duplicate and inserted counts. ``load_id`` (default: from the run time)
+    keys the writes, so repeating a load replaces it.
     """
-    load_id = load_id_of(run_ts)
+    load_id = load_id or load_id_of(run_ts)
     store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
     classified = classify_lines(feed)
     lake.store.append("quarantine", quarantine(classified), load_id)

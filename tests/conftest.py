@@ -17,7 +17,7 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    from ledgerline.session import configure
+    from ledgerline.session import configure, has_checkpoint_root
 
     session = (
         SparkSession.builder.master("local[*]")
@@ -27,10 +27,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not has_checkpoint_root(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     configure(session)
     yield session
 
