@@ -477,3 +477,26 @@ def stream_transform(spark: SparkSession, root: str) -> DataFrame:
     lake = lake_for(spark, root, "stream_transform")
     tables = streaming.stream_transform(lake, table_path(root, "raw_events"), f"{lake.root}/checkpoint")
     return tables["orders"]
+
+
+# -- exports and raw files ---------------------------------------------------------------------------
+
+
+def csv_append_batch(spark: SparkSession, root: str, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Append the incremental payments batch to the payments CSV folder; returns the folder read back."""
+    from ledgerline import schemas
+    from ledgerline.sinks import csv as csv_sink
+
+    batch = _batch(spark, root, "payments", run_ts)
+    csv_sink.append_batch(batch, folder, jobs.load_id_of(run_ts))
+    return csv_sink.read_folder(spark, folder, schemas.PAYMENTS)
+
+
+def ingest_counts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """One live-feed load's report: lines read, rejected, duplicates (admitted but not new) and inserted."""
+    lake = lake_for(spark, root, "ingest_counts")
+    _, report = jobs.ingest_live_feed(lake, _t(spark, root, "feed_lines"), run_ts)
+    return spark.createDataFrame(
+        [(report.read, report.rejected, report.duplicates, report.inserted)],
+        "lines_read bigint, rejected bigint, duplicates bigint, inserted bigint",
+    )
