@@ -1,0 +1,20 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(events: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer partitions than cores.
+
+    Parsing payloads is the costly step of the normalisers and of feed
+    admission. A large input is already read by many tasks; a small one (a
+    single file with a couple of row groups) would otherwise be parsed by one
+    or two tasks. The check looks only at the planned scan, so large inputs
+    pay nothing.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    if events.rdd.getNumPartitions() < cores:
+        return events.repartition(cores)
+    return events

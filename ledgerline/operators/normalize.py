@@ -31,6 +31,7 @@ from ledgerline.functions.json import (
     resolve_scalars,
 )
 from ledgerline.functions.timestamps import parse_timestamp, timestamp_literal
+from ledgerline.operators.layout import spread
 from ledgerline.specs import (
     LEGACY_ORDER_ALIASES,
     ORDER_ALIASES,
@@ -49,7 +50,7 @@ def route_by_entity(raw: DataFrame, word: str) -> DataFrame:
 
 def with_parsed_payload(events: DataFrame) -> DataFrame:
     """Add ``_doc``, the payload as a variant object (null when invalid or not an object)."""
-    return events.withColumn(DOC, parse_object(F.col("payload")))
+    return spread(events).withColumn(DOC, parse_object(F.col("payload")))
 
 
 def _doc() -> Column:
@@ -61,11 +62,17 @@ def _stamp(run_ts: datetime | None) -> Column:
 
 
 def keep_last(rows: DataFrame, key: str, order_col: str = "doc_id") -> DataFrame:
-    """One row per ``key``: the whole row with the greatest ``order_col``."""
+    """One row per non-null ``key``: the whole row with the greatest ``order_col``.
+
+    Rows with a null key get a null ordering, so ``max_by`` returns null for
+    that group and it is dropped after the aggregate. Filtering the key
+    before the aggregate would let the optimizer push the filter below the
+    projection and parse every payload twice.
+    """
     others = [c for c in rows.columns if c != key]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row")).select(
-        key, "_row.*"
-    )
+    ordering = F.when(F.col(key).isNotNull(), F.col(order_col))
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), ordering).alias("_row"))
+    return latest.where(F.col("_row").isNotNull()).select(key, "_row.*")
 
 
 # -- row-level resolution -----------------------------------------------------------
@@ -209,7 +216,7 @@ def shipment_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = SHIP
 
 
 def _finish(rows: DataFrame, key: str, schema, run_ts: datetime | None) -> DataFrame:
-    latest = keep_last(rows.where(F.col(key).isNotNull()), key)
+    latest = keep_last(rows, key)
     return schemas.conform(latest.withColumn("_ingested_at", _stamp(run_ts)), schema)
 
 
@@ -224,7 +231,7 @@ def normalize_with_doc_id(raw: DataFrame, entity: str, run_ts: datetime | None =
     """
     word, key, schema = ENTITY_SPECS[entity]
     rows = ROW_BUILDERS[entity](route_by_entity(raw, word))
-    latest = keep_last(rows.where(F.col(key).isNotNull()), key).withColumnRenamed("doc_id", "_doc_id")
+    latest = keep_last(rows, key).withColumnRenamed("doc_id", "_doc_id")
     with_doc = StructType(schema.fields + [StructField("_doc_id", StringType())])
     return schemas.conform(latest.withColumn("_ingested_at", _stamp(run_ts)), with_doc)
 
@@ -283,13 +290,16 @@ def combine_orders_keep_non_null(rows: DataFrame, order_col: str = "doc_id") ->
     order = F.col(order_col)
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ORDER_CHANGING]
     aggs += [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ORDER_FIXED]
-    return rows.groupBy("order_id").agg(*aggs)
+    aggs.append(F.count("order_id").alias("_events"))
+    combined = rows.groupBy("order_id").agg(*aggs)
+    # Null ids are dropped after the aggregate (count of a null id is 0), so the
+    # test cannot be pushed below the payload parsing and evaluated twice.
+    return combined.where(F.col("_events") > 0).drop("_events")
 
 
 def normalize_orders_keep_non_null(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """Orders where a sparse update cannot erase known values."""
-    rows = order_rows(route_by_entity(raw, "order")).where(F.col("order_id").isNotNull())
-    combined = combine_orders_keep_non_null(rows)
+    combined = combine_orders_keep_non_null(order_rows(route_by_entity(raw, "order")))
     return schemas.conform(combined.withColumn("_ingested_at", _stamp(run_ts)), schemas.ORDERS)
 
 
