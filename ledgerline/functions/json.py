@@ -97,21 +97,37 @@ def top_level_keys(doc: Column) -> Column:
     return F.when(keys.isNotNull(), F.array_join(F.array_sort(F.array_distinct(keys)), ","))
 
 
+def _sql_path(alias: str) -> str:
+    return "'" + json_path(alias).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def resolve_scalars(
     df: DataFrame, doc: str, spec: Mapping[str, Sequence[str]], keep: Sequence[str]
 ) -> DataFrame:
     """Resolve every column of ``spec`` to the variant of its first alias holding a non-null scalar.
 
-    Each distinct alias path is looked up once into its own column and the
-    choice is made in a second projection, so the generated code stays small
-    even with dozens of aliases. Returns ``keep`` plus one variant column per
+    Each distinct alias path is looked up once into its own column, checked
+    once for being a scalar, and the choice is made in a last projection, so
+    the generated code stays small even with dozens of aliases. The
+    projections are written as SQL expressions: one call per column keeps
+    plan construction cheap. Returns ``keep`` plus one variant column per
     spec entry, named after it.
     """
     paths = sorted({alias for aliases in spec.values() for alias in aliases})
     slot = {alias: f"_alias{i}" for i, alias in enumerate(paths)}
-    looked_up = df.select(*keep, *[node(F.col(doc), alias).alias(slot[alias]) for alias in paths])
+    kept = [f"`{c}`" for c in keep]
+    looked_up = df.selectExpr(
+        *kept, *[f"try_variant_get(`{doc}`, {_sql_path(a)}, 'variant') AS {slot[a]}" for a in paths]
+    )
+    scalars = looked_up.selectExpr(
+        *kept,
+        *[
+            f"CASE WHEN NOT schema_of_variant({slot[a]}) RLIKE '^(OBJECT|ARRAY|VOID)' THEN {slot[a]} END AS {slot[a]}"
+            for a in paths
+        ],
+    )
     chosen = []
     for column, aliases in spec.items():
-        options = [F.when(is_scalar(F.col(slot[a])), F.col(slot[a])) for a in aliases]
-        chosen.append((options[0] if len(options) == 1 else F.coalesce(*options)).alias(column))
-    return looked_up.select(*keep, *chosen)
+        names = ", ".join(slot[a] for a in aliases)
+        chosen.append(f"coalesce({names}) AS `{column}`" if len(aliases) > 1 else f"{names} AS `{column}`")
+    return scalars.selectExpr(*kept, *chosen)
