@@ -20,9 +20,9 @@ from ledgerline.functions.timestamps import timestamp_literal, utc
 from ledgerline.operators import dimensions, marts, quality
 from ledgerline.operators.ingest import (
     RAW_COLUMNS,
+    admitted_to_insert,
     feed_outcomes,
     historical_events_to_insert,
-    live_events_to_insert,
     with_doc_ids,
 )
 from ledgerline.operators.merge import merge_orders, new_by_key, upsert, upsert_counts
@@ -31,7 +31,7 @@ from ledgerline.session import configure
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks.fs import path_exists
 from ledgerline.sinks.store import Warehouse
-from ledgerline.sources.feed import classify_lines, quarantine
+from ledgerline.sources.feed import admitted_events, classify_lines, quarantine
 from ledgerline.specs import ENTITY_WORDS
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,7 @@ TABLE_SCHEMAS = {
     "raw_events": schemas.RAW_EVENT,
     "load_marks": schemas.LOAD_MARKS,
     "quarantine": schemas.QUARANTINE,
+    "feed_staging": schemas.FEED_STAGING,
     "silver_orders": schemas.ORDERS,
     "silver_payments": schemas.PAYMENTS,
     "silver_refunds": schemas.REFUNDS,
@@ -145,26 +146,46 @@ def ingest_live_feed(
 ) -> tuple[DataFrame, IngestReport]:
     """Admit feed lines into the raw store; each event id is inserted once, ever.
 
-    Rejected lines go to the quarantine table with their reason. Returns the
-    inserted events (with source_file and line_no) and the read, rejected,
-    duplicate and inserted counts. ``load_id`` (default: from the run time)
-    keys the writes, so repeating a load replaces it.
+    The lines are parsed once and written as this load's staging table;
+    quarantine, inserts and counts are all derived from it. Rejected lines go
+    to the quarantine table with their reason. Returns the inserted events
+    (with source_file and line_no) and the read, rejected, duplicate and
+    inserted counts. ``load_id`` (default: from the run time) keys the
+    writes, so repeating a load replaces it.
     """
     load_id = load_id or load_id_of(run_ts)
     store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
     classified = classify_lines(feed)
-    lake.store.append("quarantine", quarantine(classified), load_id)
-    to_insert = live_events_to_insert(feed, store, run_ts)
+    events = admitted_events(classified, run_ts).drop("line_ingested_at")
+    rejects = quarantine(classified)
+    staging = events.select(
+        "source_file", "line_no", "feed_date", F.lit("admitted").alias("verdict"),
+        F.lit(None).cast("string").alias("line"), *RAW_COLUMNS,
+    ).unionByName(
+        rejects.select(
+            "source_file", "line_no", "feed_date", F.col("reason").alias("verdict"), "line",
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_EVENT.fields if f.name in RAW_COLUMNS],
+        )
+    )
+    staged_lines = lake.store.append("feed_staging", staging, load_id)
+    admitted = staged_lines.where(F.col("verdict") == "admitted")
+    lake.store.append(
+        "quarantine",
+        staged_lines.where(F.col("verdict") != "admitted").select(
+            "source_file", "line_no", "feed_date", "line", F.col("verdict").alias("reason")
+        ),
+        load_id,
+    )
+    to_insert = admitted_to_insert(admitted, store)
     staged = lake.store.append(
         "live_inserts", with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"]), load_id
     )
     lake.store.append("raw_events", staged.select("doc_id", *RAW_COLUMNS), load_id)
-    counts = classified.agg(
-        F.count(F.lit(1)).alias("read"), F.count_if(F.col("verdict") != "admitted").alias("rejected")
-    ).first()
+    verdicts = {r["verdict"]: r["n"] for r in staged_lines.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
+    read = sum(verdicts.values())
+    rejected = read - verdicts.get("admitted", 0)
     inserted = staged.count()
-    admitted = counts["read"] - counts["rejected"]
-    report = IngestReport(counts["read"], counts["rejected"], admitted - inserted, inserted)
+    report = IngestReport(read, rejected, verdicts.get("admitted", 0) - inserted, inserted)
     log.info("live ingest %s: %s", load_id, report)
     return staged.drop("doc_id", "feed_date"), report
 

@@ -43,6 +43,10 @@ RAW_EVENT = _struct(
 )
 
 FEED_LINE = _struct("source_file string, line_no bigint, feed_date date, line string")
+FEED_STAGING = _struct(
+    "source_file string, line_no bigint, feed_date date, verdict string, line string, event_id string, "
+    "event_type string, event_time string, vendor string, payload string, ingested_at timestamp"
+)
 QUARANTINE = _struct("source_file string, line_no bigint, feed_date date, line string, reason string")
 
 BOOTSTRAP_RECORD = _struct("export_file string, position bigint, record string")
