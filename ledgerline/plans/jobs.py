@@ -133,6 +133,7 @@ class IngestReport:
     rejected: int
     duplicates: int
     inserted: int
+    refused_days: list = field(default_factory=list)
 
 
 def _append_raw(lake: Lake, events: DataFrame, load_id: str, order: list[str]) -> DataFrame:
@@ -142,7 +143,11 @@ def _append_raw(lake: Lake, events: DataFrame, load_id: str, order: list[str]) -
 
 
 def ingest_live_feed(
-    lake: Lake, feed: DataFrame, run_ts: datetime, load_id: str | None = None
+    lake: Lake,
+    feed: DataFrame,
+    run_ts: datetime,
+    load_id: str | None = None,
+    max_reject_pct: float | None = 5.0,
 ) -> tuple[DataFrame, IngestReport]:
     """Admit feed lines into the raw store; each event id is inserted once, ever.
 
@@ -152,6 +157,10 @@ def ingest_live_feed(
     (with source_file and line_no) and the read, rejected, duplicate and
     inserted counts. ``load_id`` (default: from the run time) keys the
     writes, so repeating a load replaces it.
+
+    Anomaly gate: a feed day whose share of rejected lines exceeds
+    ``max_reject_pct`` is not loaded at all (its lines are still staged and
+    its rejects quarantined, for inspection). ``None`` turns the gate off.
     """
     load_id = load_id or load_id_of(run_ts)
     store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
@@ -176,6 +185,17 @@ def ingest_live_feed(
         ),
         load_id,
     )
+    refused_days: list = []
+    if max_reject_pct is not None:
+        per_day = staged_lines.groupBy("feed_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("verdict") != "admitted").alias("rejected")
+        )
+        refused = per_day.where(F.lit(100.0) * F.col("rejected") / F.col("lines") > F.lit(max_reject_pct))
+        # One row per feed day: a calendar-sized list.
+        refused_days = [r["feed_date"] for r in refused.select("feed_date").collect()]
+        if refused_days:
+            log.warning("anomaly gate: not loading feed days %s", refused_days)
+            admitted = admitted.where(~F.col("feed_date").isin(refused_days))
     to_insert = admitted_to_insert(admitted, store)
     staged = lake.store.append(
         "live_inserts", with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"]), load_id
@@ -185,7 +205,7 @@ def ingest_live_feed(
     read = sum(verdicts.values())
     rejected = read - verdicts.get("admitted", 0)
     inserted = staged.count()
-    report = IngestReport(read, rejected, verdicts.get("admitted", 0) - inserted, inserted)
+    report = IngestReport(read, rejected, verdicts.get("admitted", 0) - inserted, inserted, refused_days)
     log.info("live ingest %s: %s", load_id, report)
     return staged.drop("doc_id", "feed_date"), report
 

@@ -163,3 +163,26 @@ def test_content_ids_match_ids_already_in_the_store(spark, small_dir):
     wrapped = catalog.content_event_id(spark, small_dir)
     stored = read_table(spark, small_dir, "raw_events").select("event_id")
     assert wrapped.join(stored, "event_id", "left_semi").count() > 0.8 * wrapped.count()
+
+
+def test_anomaly_gate_refuses_a_bad_day(spark):
+    from datetime import date
+
+    # Made-up feed: day one is clean, day two has one broken line out of three (33% rejected).
+    lines = [
+        ("live/s/2025-03-01/events.jsonl", 1, date(2025, 3, 1), '{"event_id": "a1", "event_type": "order_created", "payload": {}}'),
+        ("live/s/2025-03-01/events.jsonl", 2, date(2025, 3, 1), '{"event_id": "a2", "event_type": "order_created", "payload": {}}'),
+        ("live/s/2025-03-02/events.jsonl", 1, date(2025, 3, 2), '{"event_id": "b1", "event_type": "order_created", "payload": {}}'),
+        ("live/s/2025-03-02/events.jsonl", 2, date(2025, 3, 2), '{"event_id": "b2", "event_type": "order_'),
+        ("live/s/2025-03-02/events.jsonl", 3, date(2025, 3, 2), '{"event_id": "b3", "event_type": "order_created", "payload": {}}'),
+        ("live/s/2025-03-02/events.jsonl", 4, date(2025, 3, 2), "   "),
+    ]
+    feed = spark.createDataFrame(lines, "source_file string, line_no bigint, feed_date date, line string")
+    gate = {r["feed_date"]: r for r in quality.anomaly_gate(feed).collect()}
+    assert gate[date(2025, 3, 2)]["lines"] == 3 and gate[date(2025, 3, 2)]["rejected"] == 1
+    assert gate[date(2025, 3, 1)]["proceed"] and not gate[date(2025, 3, 2)]["proceed"]
+    lake = jobs.Lake(spark, catalog.new_run_dir(spark, "test_gate"))
+    inserted, report = jobs.ingest_live_feed(lake, feed, RUN_TS)
+    assert {r["event_id"] for r in inserted.collect()} == {"a1", "a2"}
+    assert report.refused_days == [date(2025, 3, 2)] and report.rejected == 1
+    assert lake.table("quarantine").count() == 1
