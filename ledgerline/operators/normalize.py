@@ -34,6 +34,9 @@ from ledgerline.functions.timestamps import parse_timestamp, timestamp_literal
 from ledgerline.operators.layout import spread
 from ledgerline.specs import (
     LEGACY_ORDER_ALIASES,
+    LEGACY_PAYMENT_ALIASES,
+    LEGACY_REFUND_ALIASES,
+    LEGACY_SHIPMENT_ALIASES,
     ORDER_ALIASES,
     PAYMENT_ALIASES,
     REFUND_ALIASES,
@@ -261,6 +264,13 @@ def normalize_shipments(raw: DataFrame, run_ts: datetime | None = None) -> DataF
 ROW_BUILDERS.update(
     {"orders": order_rows, "payments": payment_rows, "refunds": refund_rows, "shipments": shipment_rows}
 )
+LEGACY_ALIASES = {
+    "orders": LEGACY_ORDER_ALIASES,
+    "payments": LEGACY_PAYMENT_ALIASES,
+    "refunds": LEGACY_REFUND_ALIASES,
+    "shipments": LEGACY_SHIPMENT_ALIASES,
+}
+
 ENTITY_SPECS = {
     "orders": ("order", "order_id", schemas.ORDERS),
     "payments": ("payment", "payment_id", schemas.PAYMENTS),
@@ -327,6 +337,11 @@ def batch_alias_choice(events: DataFrame, aliases: Mapping[str, Sequence[str]])
     return choice
 
 
+def _pick(choice: Mapping[str, str | None], column: str) -> Column:
+    key = choice[column]
+    return first_scalar(_doc(), [key]) if key else F.lit(None).cast("variant")
+
+
 def normalize_orders_batch_mode(
     raw: DataFrame,
     run_ts: datetime | None = None,
@@ -338,36 +353,63 @@ def normalize_orders_batch_mode(
     value; if the vendor column is null on every row, every row takes the
     envelope's vendor. Nested keys are never read.
     """
-    events = route_by_entity(raw, "order")
-    choice = batch_alias_choice(events, aliases)
-    doc = _doc()
+    return normalize_batch_mode(raw, "orders", run_ts, aliases)
 
-    def pick(column: str) -> Column:
-        key = choice[column]
-        if key is None:
-            return F.lit(None).cast("string")
-        return first_text(doc, [key])
 
-    def pick_double(column: str) -> Column:
-        key = choice[column]
-        return as_double(first_scalar(doc, [key])) if key else F.lit(None).cast("double")
+def normalize_batch_mode(
+    raw: DataFrame,
+    entity: str,
+    run_ts: datetime | None = None,
+    aliases: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Any entity by the legacy batch-wide rule.
 
-    rows = with_parsed_payload(events).select(
+    Each column uses the first alias present as a key anywhere in the batch,
+    for every row. Refunds get surrogate ids only when no refund of the batch
+    has one (a missing part is hashed as the text ``nan``); otherwise rows
+    without an id are dropped. Shipments take status and milestones from
+    update histories for every row as soon as one row has an ``updates`` key.
+    """
+    word, key, schema = ENTITY_SPECS[entity]
+    aliases = aliases or LEGACY_ALIASES[entity]
+    events = route_by_entity(raw, word)
+    extra = {"_updates": ["updates"]} if entity == "shipments" else {}
+    choice = batch_alias_choice(events, {**aliases, **extra})
+    parsed = with_parsed_payload(events)
+    text = {c: as_text(_pick(choice, c)) for c in aliases}
+    rows = parsed.select(
         "doc_id",
         "vendor",
-        pick("order_id").alias("order_id"),
-        pick("customer_id").alias("customer_id"),
-        pick("vendor_id").alias("payload_vendor"),
-        pick("status").alias("status"),
-        pick_double("gross_amount").alias("gross_amount"),
-        pick("currency").alias("currency"),
-        parse_timestamp(pick("created_at")).alias("created_at"),
-        parse_timestamp(pick("updated_at")).alias("updated_at"),
+        "event_id",
+        _updates(_doc()).alias("_updates"),
+        *[
+            (as_double(_pick(choice, c)) if c in ("gross_amount", "amount") else text[c]).alias(c)
+            for c in aliases
+        ],
     )
-    vendor_all_null = rows.where(F.col("payload_vendor").isNotNull()).isEmpty()
-    vendor = F.col("vendor") if vendor_all_null else F.col("payload_vendor")
-    rows = rows.withColumn("vendor_id", vendor).drop("vendor", "payload_vendor")
-    return _finish(rows, "order_id", schemas.ORDERS, run_ts)
+    if entity == "orders":
+        vendor_all_null = rows.where(F.col("vendor_id").isNotNull()).isEmpty()
+        if vendor_all_null:
+            rows = rows.withColumn("vendor_id", F.col("vendor"))
+    else:
+        rows = rows.withColumn("vendor_id", F.col("vendor"))
+    for c in ("created_at", "updated_at", "attempted_at", "refunded_at", "dispatched_at", "delivered_at"):
+        if c in aliases:
+            rows = rows.withColumn(f"_raw_{c}", F.col(c)).withColumn(c, parse_timestamp(F.col(c)))
+    if entity == "refunds":
+        if rows.where(F.col("refund_id").isNotNull()).isEmpty():
+            order_part = F.coalesce(F.col("order_id"), F.lit("nan"))
+            time_part = F.coalesce(F.col("_raw_refunded_at"), F.lit("nan"))
+            rows = rows.withColumn("refund_id", F.md5(F.concat(order_part, time_part)))
+    if entity == "shipments" and choice["_updates"] is not None:
+        last_status, dispatched, delivered = update_milestones(F.col("_updates"))
+        rows = rows.select(
+            *[c for c in rows.columns if c not in ("status", "dispatched_at", "delivered_at")],
+            last_status.alias("status"),
+            dispatched.alias("dispatched_at"),
+            delivered.alias("delivered_at"),
+        )
+    return _finish(rows.select("doc_id", *schema.fieldNames()[:-1]), key, schema, run_ts)
 
 
 # -- single-purpose projections ---------------------------------------------------------

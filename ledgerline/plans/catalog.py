@@ -500,3 +500,23 @@ def ingest_counts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN
         [(report.read, report.rejected, report.duplicates, report.inserted)],
         "lines_read bigint, rejected bigint, duplicates bigint, inserted bigint",
     )
+
+
+def normalize_payments_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Payments by the legacy batch-wide alias rule."""
+    return normalize.normalize_batch_mode(_t(spark, root, "raw_events"), "payments", run_ts)
+
+
+def normalize_refunds_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Refunds by the legacy rule: surrogate ids only when no refund of the batch has an id."""
+    return normalize.normalize_batch_mode(_t(spark, root, "raw_events"), "refunds", run_ts)
+
+
+def normalize_shipments_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Shipments by the legacy rule: one row with an update history switches the whole batch to histories."""
+    return normalize.normalize_batch_mode(_t(spark, root, "raw_events"), "shipments", run_ts)
+
+
+def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Every order event with its standard columns resolved from the key aliases, before keeping one per key."""
+    return normalize.order_rows(normalize.route_by_entity(_t(spark, root, "raw_events"), "order"))

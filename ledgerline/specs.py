@@ -79,3 +79,33 @@ HISTORICAL_TIME_KEYS = ["created_at", "order_date", "payment_date", "shipped_at"
 
 # Keys that may carry the buyer's e-mail on an order-created event.
 BUYER_EMAIL_KEYS = ["customer.email", "buyer.email", "buyerEmail", "email"]
+
+# Legacy aliases of the other entities, used with the batch-wide rule.
+LEGACY_PAYMENT_ALIASES = {
+    "payment_id": ["payment_id", "paymentId", "transaction_id", "id"],
+    "order_id": ["order_id", "orderId", "orderRef"],
+    "status": ["status", "payment_status", "state"],
+    "amount": ["amount", "amountPaid", "payment_amount", "total"],
+    "currency": ["currency", "currencyCode", "currency_code"],
+    "payment_method": ["payment_method", "method", "channel"],
+    "attempted_at": ["attempted_at", "paid_at", "payment_date", "created_at", "createdAt"],
+}
+
+LEGACY_REFUND_ALIASES = {
+    "refund_id": ["refund_id", "refundId", "id"],
+    "order_id": ["order_id", "orderId", "orderRef"],
+    "payment_id": ["payment_id", "paymentId"],
+    "amount": ["amount", "refund_amount"],
+    "reason": ["reason", "refund_reason", "description"],
+    "refunded_at": ["refunded_at", "refundedAt", "refund_date", "created_at"],
+    "currency": ["currency", "currency_code"],
+}
+
+LEGACY_SHIPMENT_ALIASES = {
+    "shipment_id": ["shipment_id", "shipmentId", "tracking", "id"],
+    "order_id": ["order_id", "orderId", "orderRef"],
+    "status": ["status", "shipment_status", "state"],
+    "carrier": ["carrier", "courier", "shipping_carrier"],
+    "dispatched_at": ["dispatched_at", "dispatch_date", "shipped_at"],
+    "delivered_at": ["delivered_at", "delivery_date", "completed_at"],
+}

@@ -107,3 +107,40 @@ def test_shipment_milestones_from_update_history(spark):
     assert row["dispatched_at"] == datetime(2025, 1, 2)
     assert row["delivered_at"] == datetime(2025, 1, 3)
     assert row["status"] == "PICKED_UP"
+
+
+RAW_DDL = "doc_id string, event_id string, event_type string, event_time string, vendor string, payload string"
+
+
+def test_batch_mode_refunds_make_ids_only_when_none_has_one(spark):
+    # Made-up refunds: none carries an id, one lacks its time.
+    rows = [
+        ("a1", "e1", "refund_issued", None, "v", '{"order_id": "ORD-1", "refunded_at": "2025-01-15T10:30:05Z"}'),
+        ("a2", "e2", "refund_issued", None, "v", '{"order_id": "ORD-2"}'),
+    ]
+    raw = spark.createDataFrame(rows, RAW_DDL)
+    got = {r["order_id"]: r["refund_id"] for r in normalize.normalize_batch_mode(raw, "refunds", RUN_TS).collect()}
+    import hashlib
+
+    assert got["ORD-1"] == "18fd2ea39c9ce8d03db2644aa9b5a729"
+    assert got["ORD-2"] == hashlib.md5(b"ORD-2nan").hexdigest()
+    mixed = spark.createDataFrame(rows + [("a3", "e3", "refund_issued", None, "v", '{"refund_id": "R3", "order_id": "ORD-3"}')], RAW_DDL)
+    assert {r["refund_id"] for r in normalize.normalize_batch_mode(mixed, "refunds", RUN_TS).collect()} == {"R3"}
+    row_mode = {r["refund_id"] for r in normalize.normalize_refunds(mixed, RUN_TS).collect()}
+    assert len(row_mode) == 3
+
+
+def test_batch_mode_shipments_switch_to_update_histories(spark):
+    # Made-up shipments: one with an update history, one with flat fields only.
+    rows = [
+        ("a1", "e1", "shipment_updated", None, "v",
+         '{"shipment_id": "S1", "updates": [{"status": "CREATED", "time": "2025-01-01T00:00:00Z"}]}'),
+        ("a2", "e2", "shipment_updated", None, "v",
+         '{"shipment_id": "S2", "status": "DELIVERED", "delivered_at": "2025-01-02T00:00:00Z"}'),
+    ]
+    raw = spark.createDataFrame(rows, RAW_DDL)
+    batch = {r["shipment_id"]: r for r in normalize.normalize_batch_mode(raw, "shipments", RUN_TS).collect()}
+    assert batch["S1"]["status"] == "CREATED" and batch["S1"]["dispatched_at"] == datetime(2025, 1, 1)
+    assert batch["S2"]["status"] is None and batch["S2"]["delivered_at"] is None
+    row_mode = {r["shipment_id"]: r for r in normalize.normalize_shipments(raw, RUN_TS).collect()}
+    assert row_mode["S2"]["status"] == "DELIVERED" and row_mode["S2"]["delivered_at"] == datetime(2025, 1, 2)
