@@ -99,31 +99,44 @@ def stream_event_counts(lake: Lake, raw_path: str, checkpoint: str, max_files: i
 def stream_transform(
     lake: Lake, raw_path: str, checkpoint: str, entities: tuple[str, ...] = ("orders",), max_files: int | None = None
 ) -> dict[str, DataFrame]:
-    """Normalise raw events as a stream and upsert each micro-batch into silver tables by key.
-
-    The silver tables keep the raw document id that produced each row, so a
-    later event replaces an earlier one whatever the batch boundaries; the
-    final tables equal the batch normalisation apart from ``_ingested_at``
-    (the processing time of the batch that last wrote the row).
+    """Normalise raw events as a stream into silver tables kept current by key.
+
+    Each micro-batch appends only its own normalised rows, tagged with the raw
+    document that produced them, as one load of a log-structured table; the
+    current table is the last row per key by document id over all loads.
+    Writes therefore grow with the batch, not with the table, and a later
+    event replaces an earlier one whatever the batch boundaries. The result
+    equals the batch normalisation apart from ``_ingested_at`` (the
+    processing time of the batch that wrote the winning row).
     """
     spark = lake.spark
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         run_ts = _now()
         for entity in entities:
-            key = STREAM_KEYS[entity]
-            table = f"stream_silver_{entity}"
             fresh = normalize_with_doc_id(batch, entity, run_ts)
-            current = lake.store.read(table)
-            combined = fresh if current is None else current.unionByName(fresh)
-            lake.store.replace(table, keep_last(combined, key, order_col="_doc_id"))
+            lake.store.append(f"stream_silver_{entity}", fresh, f"batch-{batch_id:09d}")
 
     stream = file_stream(spark, raw_path, schemas.RAW_EVENT, max_files)
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint, max_files)
-    out = {}
-    for entity in entities:
-        df = lake.store.read(f"stream_silver_{entity}")
-        schema = schemas.ENTITY_SCHEMAS[entity]
-        out[entity] = spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
-    return out
-
+    return {entity: current_silver(lake, entity) for entity in entities}
+
+
+def current_silver(lake: Lake, entity: str) -> DataFrame:
+    """The current rows of a streamed silver table: last row per key by raw document id."""
+    schema = schemas.ENTITY_SCHEMAS[entity]
+    log_rows = lake.store.read(f"stream_silver_{entity}")
+    if log_rows is None:
+        return lake.spark.createDataFrame([], schema)
+    latest = keep_last(log_rows, STREAM_KEYS[entity], order_col="_doc_id")
+    return latest.select(*schema.fieldNames())
+
+
+def compact_silver(lake: Lake, entity: str) -> DataFrame:
+    """Rewrite a streamed silver table as one snapshot of its current rows (keeps ``_doc_id``)."""
+    log_rows = lake.store.read(f"stream_silver_{entity}")
+    if log_rows is None:
+        return current_silver(lake, entity)
+    latest = keep_last(log_rows, STREAM_KEYS[entity], order_col="_doc_id")
+    lake.store.replace(f"stream_silver_{entity}", latest)
+    return current_silver(lake, entity)

@@ -38,6 +38,9 @@ def test_stream_transform_restart_equals_batch(spark):
     cols = [c for c in expected.columns if c != "_ingested_at"]
     assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
     assert expected.select(cols).exceptAll(got.select(cols)).count() == 0
+    compacted = streaming.compact_silver(lake, "orders")
+    assert compacted.select(cols).exceptAll(got.select(cols)).count() == 0
+    assert got.select(cols).exceptAll(compacted.select(cols)).count() == 0
 
 
 def test_stream_event_counts_restart_counts_each_row_once(spark):
