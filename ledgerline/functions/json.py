@@ -62,11 +62,6 @@ def as_double(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double")
 
 
-def first_text(doc: Column, aliases: Sequence[str]) -> Column:
-    """Text of the first alias holding a non-null scalar."""
-    return as_text(first_scalar(doc, aliases))
-
-
 def first_string(doc: Column, aliases: Sequence[str]) -> Column:
     """The first alias holding a JSON string (numbers and booleans are skipped)."""
     candidates = []

@@ -25,7 +25,6 @@ from ledgerline.functions.json import (
     as_text,
     first_scalar,
     first_string,
-    first_text,
     has_key,
     parse_object,
     resolve_scalars,

@@ -7,7 +7,6 @@ run's partial writes instead of repeating them.
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
@@ -21,11 +20,10 @@ from ledgerline.operators import dimensions, marts, quality
 from ledgerline.operators.ingest import (
     RAW_COLUMNS,
     admitted_to_insert,
-    feed_outcomes,
     historical_events_to_insert,
     with_doc_ids,
 )
-from ledgerline.operators.merge import merge_orders, new_by_key, upsert, upsert_counts
+from ledgerline.operators.merge import merge_orders, new_by_key, upsert
 from ledgerline.operators.normalize import NORMALIZERS, route_by_entity
 from ledgerline.session import configure
 from ledgerline.sinks import csv as csv_sink
@@ -210,11 +208,6 @@ def ingest_live_feed(
     return staged.drop("doc_id", "feed_date"), report
 
 
-def classify_feed(lake: Lake, feed: DataFrame) -> DataFrame:
-    """Per admitted line: inserted, already_stored or repeat_in_batch against the current store."""
-    return feed_outcomes(feed, lake.table("raw_events"))
-
-
 def backfill_by_day(lake: Lake, feed: DataFrame) -> DataFrame:
     """Replay the feed one feed day at a time, oldest first; each day runs at the end of that day.
 
@@ -292,6 +285,9 @@ def entity_batch(raw: DataFrame, marks: dict[str, datetime], entity: str, run_ts
 def load_facts(lake: Lake, batches: dict[str, DataFrame], run_ts: datetime, keep_non_null: bool = False) -> None:
     """Merge orders into fact_orders; append only new payments, refunds and shipments."""
     load_id = load_id_of(run_ts)
+    for entity, batch in batches.items():
+        table = FACT_TABLES[entity]
+        check_keys(batch, schemas.WAREHOUSE[table][1], table)
     if "orders" in batches:
         target = lake.store.read_or_empty("fact_orders")
         lake.store.replace("fact_orders", merge_orders(target, batches["orders"], keep_non_null))
@@ -480,8 +476,3 @@ def exported_files(lake: Lake) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def report_json(row: dict) -> str:
-    """The report as JSON text (for logs and callers outside Spark)."""
-    return json.dumps(row, default=str, sort_keys=True)

@@ -34,25 +34,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath()) for s in fs.listStatus(hadoop_path) if s.isFile())
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    """Whole content of a small text file (a marker or report), read on the driver."""
-    fs, hadoop_path = _fs_and_path(spark, path)
-    stream = fs.open(hadoop_path)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a path this job wrote (e.g. a single CSV part to its export name)."""
     fs, source_path = _fs_and_path(spark, source)
     jvm = spark.sparkContext._jvm
     return bool(fs.rename(source_path, jvm.org.apache.hadoop.fs.Path(target)))
 
-
-def delete(spark: SparkSession, path: str) -> bool:
-    """Delete a path this job created in the same run (never an input)."""
-    fs, hadoop_path = _fs_and_path(spark, path)
-    return bool(fs.delete(hadoop_path, True))
