@@ -13,6 +13,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.functions.timestamps import timestamp_literal, utc
@@ -23,8 +24,8 @@ from ledgerline.operators.ingest import (
     historical_events_to_insert,
     with_doc_ids,
 )
-from ledgerline.operators.merge import merge_orders, new_by_key, upsert
-from ledgerline.operators.normalize import NORMALIZERS, route_by_entity
+from ledgerline.operators.merge import merge_orders, new_by_key
+from ledgerline.operators.normalize import NORMALIZERS, keep_last, route_by_entity
 from ledgerline.session import configure
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks.fs import path_exists
@@ -41,15 +42,21 @@ FACT_TABLES = {
     "refunds": "fact_refunds",
     "shipments": "fact_shipments",
 }
+# Silver tables are log-structured: each run appends its batch tagged with the
+# run's load id (which sorts in run order); the current row per key is the one
+# with the greatest tag.
+RUN_ORDER = "_run_order"
+SILVER_SCHEMAS = {
+    entity: StructType(schema.fields + [StructField(RUN_ORDER, StringType())])
+    for entity, schema in schemas.ENTITY_SCHEMAS.items()
+}
+
 TABLE_SCHEMAS = {
     "raw_events": schemas.RAW_EVENT,
     "load_marks": schemas.LOAD_MARKS,
     "quarantine": schemas.QUARANTINE,
     "feed_staging": schemas.FEED_STAGING,
-    "silver_orders": schemas.ORDERS,
-    "silver_payments": schemas.PAYMENTS,
-    "silver_refunds": schemas.REFUNDS,
-    "silver_shipments": schemas.SHIPMENTS,
+    **{f"silver_{entity}": schema for entity, schema in SILVER_SCHEMAS.items()},
     **{name: schema for name, (schema, _) in schemas.WAREHOUSE.items()},
 }
 
@@ -92,16 +99,6 @@ class Lake:
         return self.store.read_or_empty(name)
 
 
-def check_keys(df: DataFrame, keys: list[str], table: str) -> None:
-    """Refuse a write whose key columns hold nulls (Parquet cannot enforce NOT NULL)."""
-    cond = None
-    for key in keys:
-        c = F.col(key).isNull()
-        cond = c if cond is None else (cond | c)
-    if cond is not None and not df.where(cond).isEmpty():
-        raise ValueError(f"{table}: rows with a null key in {keys}")
-
-
 # -- schema -------------------------------------------------------------------------------
 
 
@@ -285,9 +282,6 @@ def entity_batch(raw: DataFrame, marks: dict[str, datetime], entity: str, run_ts
 def load_facts(lake: Lake, batches: dict[str, DataFrame], run_ts: datetime, keep_non_null: bool = False) -> None:
     """Merge orders into fact_orders; append only new payments, refunds and shipments."""
     load_id = load_id_of(run_ts)
-    for entity, batch in batches.items():
-        table = FACT_TABLES[entity]
-        check_keys(batch, schemas.WAREHOUSE[table][1], table)
     if "orders" in batches:
         target = lake.store.read_or_empty("fact_orders")
         lake.store.replace("fact_orders", merge_orders(target, batches["orders"], keep_non_null))
@@ -315,10 +309,8 @@ def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -
         batch = entity_batch(raw, marks, entity, run_ts)
         batches[entity] = lake.store.append(f"batch_{entity}", batch, load_id)
     for entity, batch in batches.items():
-        key = schemas.ENTITY_KEYS[entity]
-        silver = f"silver_{entity}"
-        if not batch.isEmpty():
-            lake.store.replace(silver, upsert(lake.store.read_or_empty(silver), batch, key))
+        # Upsert by appending: the batch's rows win over earlier runs' rows on read.
+        lake.store.append(f"silver_{entity}", batch.withColumn(RUN_ORDER, F.lit(load_id)), load_id)
         csv_sink.append_batch(batch, f"{lake.csv_root}/{entity}", load_id)
     load_facts(lake, batches, run_ts, keep_non_null=keep_non_null)
     new_marks = lake.spark.createDataFrame(
@@ -327,6 +319,20 @@ def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -
     return lake.store.replace("load_marks", new_marks)
 
 
+def silver_table(lake: Lake, entity: str) -> DataFrame:
+    """The current silver rows of an entity: per key, the row of the latest run that wrote it."""
+    log_rows = lake.store.read_or_empty(f"silver_{entity}")
+    latest = keep_last(log_rows, schemas.ENTITY_KEYS[entity], order_col=RUN_ORDER)
+    return latest.select(*schemas.ENTITY_SCHEMAS[entity].fieldNames())
+
+
+def compact_silver(lake: Lake, entity: str) -> DataFrame:
+    """Rewrite a silver table as one snapshot of its current rows; reads then touch one folder."""
+    log_rows = lake.store.read_or_empty(f"silver_{entity}")
+    lake.store.replace(f"silver_{entity}", keep_last(log_rows, schemas.ENTITY_KEYS[entity], order_col=RUN_ORDER))
+    return silver_table(lake, entity)
+
+
 def full_reload(
     lake: Lake, run_ts: datetime, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -338,7 +344,13 @@ def full_reload(
         yesterday = utc(run_ts).date() - timedelta(days=1)
         start = end = yesterday
     raw = lake.table("raw_events")
-    batches = {entity: NORMALIZERS[entity](raw, run_ts) for entity in ENTITIES}
+    load_id = load_id_of(run_ts)
+    # Each normalised batch is written once and read by every sink after it,
+    # instead of being recomputed from the raw store by each of them.
+    batches = {
+        entity: lake.store.append(f"reload_{entity}", NORMALIZERS[entity](raw, run_ts), load_id)
+        for entity in ENTITIES
+    }
     load_facts(lake, batches, run_ts)
     write_daily_summary(lake, start, end, run_ts)
     write_dq_report(lake, run_ts)

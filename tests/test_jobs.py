@@ -63,11 +63,15 @@ def test_incremental_load_rerun_after_crash_equals_one_run(spark, monkeypatch):
     assert {r["entity"]: r["high_water"] for r in crashed.table("load_marks").collect()} == old_marks
     jobs.incremental_load(crashed, RUN_TS)
 
-    for table in ["fact_orders", "fact_payments", "fact_refunds", "fact_shipments", "silver_orders",
-                  "silver_payments", "silver_refunds", "silver_shipments", "load_marks"]:
+    for table in ["fact_orders", "fact_payments", "fact_refunds", "fact_shipments", "load_marks"]:
         a, b = good.table(table), crashed.table(table)
         assert a.count() == b.count(), table
         assert a.exceptAll(b).count() == 0, table
+    for entity in ["orders", "payments", "refunds", "shipments"]:
+        a, b = jobs.silver_table(good, entity), jobs.silver_table(crashed, entity)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, entity
+        compacted = jobs.compact_silver(good, entity)
+        assert compacted.exceptAll(a).count() == 0 and a.exceptAll(compacted).count() == 0
     for entity in ["payments", "orders"]:
         a = csv_sink.read_folder(spark, f"{good.csv_root}/{entity}", schemas.ENTITY_SCHEMAS[entity])
         b = csv_sink.read_folder(spark, f"{crashed.csv_root}/{entity}", schemas.ENTITY_SCHEMAS[entity])
