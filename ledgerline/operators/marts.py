@@ -463,3 +463,29 @@ SELECT cal.rate_date,
        NOT EXISTS (SELECT 1 FROM fx_rates f WHERE f.rate_date = cal.rate_date) AS is_filled
 FROM cal
 """
+
+DAILY_SUMMARY_NGN_SQL = f"""
+WITH rate_days AS (
+  SELECT d.day, COALESCE(
+    (SELECT f.usdngn FROM fx_rates f WHERE f.rate_date <= d.day ORDER BY f.rate_date DESC LIMIT 1),
+    (SELECT f.usdngn FROM fx_rates f ORDER BY f.rate_date LIMIT 1)) AS usdngn
+  FROM (SELECT DISTINCT {_DAY.format(col='created_at')} AS day FROM fact_orders WHERE created_at IS NOT NULL
+        UNION SELECT DISTINCT {_DAY.format(col='refunded_at')} FROM fact_refunds WHERE refunded_at IS NOT NULL) d),
+o AS (SELECT {_DAY.format(col='created_at')} AS report_date, vendor_id, COUNT(*)::BIGINT AS total_orders,
+             SUM(CASE WHEN UPPER(currency) = 'USD' THEN gross_amount * r.usdngn ELSE gross_amount END) AS gross_revenue
+      FROM fact_orders JOIN rate_days r ON r.day = {_DAY.format(col='created_at')}
+      WHERE created_at IS NOT NULL GROUP BY 1, 2),
+rf AS (SELECT {_DAY.format(col='refunded_at')} AS report_date, vendor_id,
+              SUM(CASE WHEN UPPER(currency) = 'USD' THEN amount * r.usdngn ELSE amount END) AS total_refunds
+       FROM fact_refunds JOIN rate_days r ON r.day = {_DAY.format(col='refunded_at')}
+       WHERE refunded_at IS NOT NULL GROUP BY 1, 2),
+p AS ({DAILY_PAYMENTS_SQL})
+SELECT o.report_date, o.vendor_id, o.total_orders, o.gross_revenue,
+       COALESCE(rf.total_refunds, 0.0) AS total_refunds,
+       o.gross_revenue - COALESCE(rf.total_refunds, 0.0) AS net_revenue,
+       COALESCE(p.successful_payments, 0)::BIGINT AS successful_payments,
+       COALESCE(p.failed_payments, 0)::BIGINT AS failed_payments,
+       TIMESTAMP '{{run_ts}}' AS _computed_at
+FROM o LEFT JOIN rf ON o.report_date = rf.report_date AND o.vendor_id = rf.vendor_id
+       LEFT JOIN p ON o.report_date = p.report_date AND o.vendor_id = p.vendor_id
+"""

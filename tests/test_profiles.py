@@ -258,3 +258,114 @@ def test_delivery_time_quantiles_rank_error(spark, small_dir):
             v = got[vendor][col]
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_batch_mode_orders_row_by_row(spark, small_dir):
+    from ledgerline.specs import LEGACY_ORDER_ALIASES
+
+    raw = [r for r in _rows(small_dir, "raw_events") if r["event_type"] and "order" in r["event_type"].lower()]
+    objs = {r["doc_id"]: ref.load_obj(r["payload"]) or {} for r in raw}
+    choice = {}
+    for col, keys in LEGACY_ORDER_ALIASES.items():
+        choice[col] = next((k for k in keys if any(k in o for o in objs.values())), None)
+
+    def val(obj, col):
+        k = choice[col]
+        v = obj.get(k) if k else None
+        return None if isinstance(v, (dict, list)) else v
+
+    rows = []
+    for r in raw:
+        o = objs[r["doc_id"]]
+        rows.append({
+            "doc_id": r["doc_id"], "vendor": r["vendor"],
+            "order_id": ref.scalar_text(val(o, "order_id")),
+            "customer_id": ref.scalar_text(val(o, "customer_id")),
+            "vendor_id": ref.scalar_text(val(o, "vendor_id")),
+            "status": ref.scalar_text(val(o, "status")),
+            "gross_amount": ref.to_double(val(o, "gross_amount")),
+            "currency": ref.scalar_text(val(o, "currency")),
+            "created_at": ref.parse_ts(ref.scalar_text(val(o, "created_at"))),
+            "updated_at": ref.parse_ts(ref.scalar_text(val(o, "updated_at"))),
+        })
+    if all(r["vendor_id"] is None for r in rows):
+        for r in rows:
+            r["vendor_id"] = r["vendor"]
+    want = ref.keep_last(rows, "order_id")
+    got = {r["order_id"]: r for r in catalog.normalize_orders_batch_mode(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for col in ["customer_id", "vendor_id", "status", "gross_amount", "currency"]:
+            assert got[k][col] == w[col], (k, col)
+        for col in ["created_at", "updated_at"]:
+            assert got[k][col] == (None if w[col] is None else w[col].replace(tzinfo=None)), (k, col)
+
+
+def test_attribute_vendor_row_by_row(spark, small_dir):
+    got = {r["doc_id"]: r["vendor_id"] for r in catalog.attribute_vendor(spark, small_dir).collect()}
+    want = {}
+    for r in _rows(small_dir, "raw_events"):
+        if not r["event_type"] or "order" not in r["event_type"].lower():
+            continue
+        obj = ref.load_obj(r["payload"]) or {}
+        v = next((obj[k] for k in ["vendor_id", "vendorId", "vendor"] if isinstance(obj.get(k), str)), None)
+        want[r["doc_id"]] = v if v is not None else r["vendor"]
+    assert got == want
+
+
+def test_incremental_extract_bounds(spark, small_dir):
+    marks = {r["entity"]: pd.Timestamp(r["high_water"]) for r in _rows(small_dir, "load_marks")}
+    run_ts = pd.Timestamp(catalog.DEFAULT_RUN_TS)
+    words = {"orders": "order", "payments": "payment", "refunds": "refund", "shipments": "shipment"}
+    want = set()
+    for r in _rows(small_dir, "raw_events"):
+        t = (r["event_type"] or "").lower()
+        ts = pd.Timestamp(r["ingested_at"])
+        for entity, word in words.items():
+            if word in t and ts <= run_ts and (entity not in marks or ts > marks[entity]):
+                want.add((entity, r["doc_id"]))
+    got = {(r["entity"], r["doc_id"]) for r in catalog.incremental_extract(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_flatten_payload_columns_hold_path_values(spark, small_dir):
+    flat = catalog.flatten_payload(spark, small_dir)
+    rows = {r["doc_id"]: r.asDict() for r in flat.collect()}
+    for r in _rows(small_dir, "raw_events")[:300]:
+        obj = ref.load_obj(r["payload"])
+        got = rows[r["doc_id"]]
+        for col, value in got.items():
+            if col == "doc_id" or value is None:
+                continue
+            expected = obj
+            for part in col.split("."):
+                expected = expected.get(part) if isinstance(expected, dict) else None
+            if isinstance(expected, (list, dict)):
+                assert json.loads(value) == expected, (col, value)
+            elif isinstance(expected, (int, float)) and not isinstance(expected, bool):
+                assert float(value) == float(expected), (col, value)
+            elif expected is not None and not isinstance(value, (datetime,)):
+                assert str(value) == str(expected) or str(value).lower() == str(expected).lower(), (col, value, expected)
+
+
+def test_per_row_shipment_history_queries(spark, small_dir):
+    milestones = {r["doc_id"]: r for r in catalog.shipment_milestones(spark, small_dir).collect()}
+    statuses = {r["doc_id"]: r["status"] for r in catalog.shipment_last_status(spark, small_dir).collect()}
+    want_ids = set()
+    for r in _rows(small_dir, "raw_events"):
+        if not r["event_type"] or "shipment" not in r["event_type"].lower():
+            continue
+        obj = ref.load_obj(r["payload"]) or {}
+        updates = obj.get("updates")
+        if not isinstance(updates, list):
+            continue
+        want_ids.add(r["doc_id"])
+        expected = ref.normalize([{**r, "doc_id": r["doc_id"]}], "shipments", SHIPMENT_ALIASES)
+        row = next(iter(expected.values()), None)
+        if row is None:
+            continue
+        assert statuses[r["doc_id"]] == row["status"]
+        for col in ["dispatched_at", "delivered_at"]:
+            w = row[col]
+            assert milestones[r["doc_id"]][col] == (None if w is None else w.replace(tzinfo=None))
+    assert set(milestones) == want_ids == set(statuses)
