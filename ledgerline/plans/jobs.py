@@ -61,6 +61,11 @@ TABLE_SCHEMAS = {
 }
 
 
+# Fold a table's loads into one snapshot once this many have accumulated, so
+# reads keep listing a bounded number of folders.
+COMPACT_AFTER_LOADS = 48
+
+
 def load_id_of(run_ts: datetime) -> str:
     """A file-name-safe token for a run time, e.g. ``20250317T000000000000Z``."""
     return utc(run_ts).strftime("%Y%m%dT%H%M%S%fZ")
@@ -313,6 +318,11 @@ def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -
         lake.store.append(f"silver_{entity}", batch.withColumn(RUN_ORDER, F.lit(load_id)), load_id)
         csv_sink.append_batch(batch, f"{lake.csv_root}/{entity}", load_id)
     load_facts(lake, batches, run_ts, keep_non_null=keep_non_null)
+    for entity in ENTITIES:
+        if lake.store.load_count(FACT_TABLES[entity]) >= COMPACT_AFTER_LOADS:
+            lake.store.compact(FACT_TABLES[entity])
+        if lake.store.load_count(f"silver_{entity}") >= COMPACT_AFTER_LOADS:
+            compact_silver(lake, entity)
     new_marks = lake.spark.createDataFrame(
         [(entity, utc(run_ts)) for entity in ENTITIES], schemas.LOAD_MARKS
     )

@@ -32,6 +32,11 @@ _LOAD = re.compile(r"^load-(\d{6})-(.+)$")
 _SAFE_ID = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
 
+def _is_load(path: str, load_id: str) -> bool:
+    m = _LOAD.match(path.rstrip("/").rsplit("/", 1)[-1])
+    return bool(m) and m.group(2) == load_id
+
+
 @dataclass
 class Warehouse:
     """Tables under ``root``; ``seeds`` maps a table name to a read-only Parquet path."""
@@ -84,7 +89,7 @@ class Warehouse:
         """
         _, paths = self._state(name)
         if exclude_load is not None:
-            paths = [p for p in paths if not p.endswith(f"-{exclude_load}")]
+            paths = [p for p in paths if not _is_load(p, exclude_load)]
         if not paths:
             return None
         schema = self.schemas.get(name)
@@ -135,3 +140,17 @@ class Warehouse:
         path = f"{self._table_dir(name)}/load-{current:06d}-{load_id}"
         self._prepare(name, df).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+    # -- maintenance -----------------------------------------------------------
+    def load_count(self, name: str) -> int:
+        """Committed loads on top of the current snapshot (each is one folder a read must list)."""
+        current, paths = self._state(name)
+        return sum(1 for p in paths if _LOAD.match(p.rsplit("/", 1)[-1]))
+
+    def compact(self, name: str) -> DataFrame | None:
+        """Fold the current snapshot and its loads into one new snapshot; contents are unchanged."""
+        current = self.read(name)
+        if current is None:
+            return None
+        return self.replace(name, current)
+

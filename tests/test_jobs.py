@@ -174,3 +174,21 @@ def test_append_new_facts_skips_stored_ids(spark):
     stored = read_table(spark, folder, "fact_payments").select("payment_id")
     assert appended.join(stored, "payment_id", "left_semi").count() == 0
     assert appended.count() == appended.select("payment_id").distinct().count()
+
+
+def test_store_loads_are_idempotent_and_compact_keeps_contents(spark):
+    from ledgerline.sinks.store import Warehouse
+
+    store = Warehouse(spark, catalog.new_run_dir(spark, "test_store"), schemas={"t": schemas.LOAD_MARKS})
+    assert not store.exists("t") and store.read("t") is None
+    rows = [("a", datetime(2025, 1, 1)), ("b", datetime(2025, 1, 2))]
+    store.append("t", spark.createDataFrame(rows[:1], schemas.LOAD_MARKS), "l1")
+    store.append("t", spark.createDataFrame(rows[1:], schemas.LOAD_MARKS), "l2")
+    store.append("t", spark.createDataFrame(rows[1:], schemas.LOAD_MARKS), "l2")  # a rerun of load l2
+    assert store.load_count("t") == 2 and store.read("t").count() == 2
+    assert store.read("t", exclude_load="l2").count() == 1
+    before = sorted(store.read("t").collect())
+    store.compact("t")
+    assert store.load_count("t") == 0 and sorted(store.read("t").collect()) == before
+    store.append("t", spark.createDataFrame([("c", datetime(2025, 1, 3))], schemas.LOAD_MARKS), "l3")
+    assert store.read("t").count() == 3
