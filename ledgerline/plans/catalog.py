@@ -105,14 +105,17 @@ def dedup_raw_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed day and vendor: admitted lines, repeats of an id seen earlier in the feed, ids already stored."""
     return quality.feed_duplicate_profile(_t(spark, root, "feed_lines"), _t(spark, root, "raw_events"))
 
 
 def feed_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed day and vendor: events (first line per id), late ones (over two hours), and the largest lag."""
     return quality.feed_lateness_profile(_t(spark, root, "feed_lines"))
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids that arrive more than once with different payloads; the first copy is the one stored."""
     return quality.conflicting_duplicates(_t(spark, root, "feed_lines"))
 
 
@@ -120,23 +123,28 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wrap_historical(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Every historical export record in the six-field raw envelope, with its content-derived event id."""
     return ingest.wrap_historical(_t(spark, root, "bootstrap_records"), run_ts)
 
 
 def content_event_id(spark: SparkSession, root: str) -> DataFrame:
+    """The SHA-256 content id of every historical record (file base name plus key-sorted record)."""
     return wrap_historical(spark, root).select("export_file", "position", "event_id")
 
 
 def event_type_from_file(spark: SparkSession, root: str) -> DataFrame:
+    """The event type each historical export file's records get, from the file's base name."""
     files = with_file_name(_t(spark, root, "bootstrap_records").select("export_file").distinct())
     return files.select("export_file", ingest.event_type_from_file(F.col("file_name")).alias("event_type"))
 
 
 def infer_event_time(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Each historical record's event time: the first time-like key present, else the run time."""
     return wrap_historical(spark, root, run_ts).select("export_file", "position", "event_time")
 
 
 def infer_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Each historical record's vendor: vendor_id, else vendor, else 'unknown'."""
     return wrap_historical(spark, root).select("export_file", "position", "vendor")
 
 
@@ -144,58 +152,71 @@ def infer_vendor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_by_entity(spark: SparkSession, root: str, word: str = "order") -> DataFrame:
+    """Raw events that belong to an entity by a word contained in their event type, ignoring case."""
     return normalize.route_by_entity(_t(spark, root, "raw_events"), word).select("doc_id", "event_type")
 
 
 def flatten_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw payload as columns: nested keys as dotted names, arrays kept whole as JSON text."""
     return analysis.flatten_payload(_t(spark, root, "raw_events"))
 
 
 def attribute_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor each order event is attributed to: the payload's vendor string, else the envelope's."""
     return normalize.attribute_vendor(_t(spark, root, "raw_events"))
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw event time parsed to UTC by the accepted formats; anything else is null."""
     return normalize.parse_event_times(_t(spark, root, "raw_events"))
 
 
 def normalize_orders(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver orders: one current row per order id, columns resolved from the vendors' key names."""
     return normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts)
 
 
 def normalize_payments(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver payments: one row per payment id; status kept as received."""
     return normalize.normalize_payments(_t(spark, root, "raw_events"), run_ts)
 
 
 def normalize_refunds(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver refunds: one row per refund id, with a stable surrogate id where the source has none."""
     return normalize.normalize_refunds(_t(spark, root, "raw_events"), run_ts)
 
 
 def normalize_shipments(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver shipments: one row per shipment id with last status and dispatch/delivery milestones."""
     return normalize.normalize_shipments(_t(spark, root, "raw_events"), run_ts)
 
 
 def normalize_orders_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Orders by the legacy batch-wide rule: one alias per column for the whole batch."""
     return normalize.normalize_orders_batch_mode(_t(spark, root, "raw_events"), run_ts)
 
 
 def normalize_orders_keep_non_null(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS
 ) -> DataFrame:
+    """Orders where a sparse update cannot erase known values: latest known changing fields, first known fixed ones."""
     return normalize.normalize_orders_keep_non_null(_t(spark, root, "raw_events"), run_ts)
 
 
 def surrogate_refund_id(spark: SparkSession, root: str) -> DataFrame:
+    """The refund id each refund event gets, surrogate ids included."""
     return normalize.refund_ids(_t(spark, root, "raw_events"))
 
 
 def shipment_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Dispatch and delivery times of shipment events that carry a status-update history."""
     return normalize.shipment_update_rows(_t(spark, root, "raw_events")).select(
         "doc_id", "dispatched_at", "delivered_at"
     )
 
 
 def shipment_last_status(spark: SparkSession, root: str) -> DataFrame:
+    """The current status of shipment events that carry a status-update history (last entry by position)."""
     return normalize.shipment_update_rows(_t(spark, root, "raw_events")).select("doc_id", "status")
 
 
@@ -206,6 +227,7 @@ def incremental_extract(spark: SparkSession, root: str, run_ts: datetime = DEFAU
 
 
 def dates_to_refresh(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Summary dates an incremental batch can change (late events included), with the entities that touch each."""
     batches = {e: _batch(spark, root, e, run_ts) for e in ("orders", "payments", "refunds")}
     return analysis.dates_to_refresh(batches)
 
@@ -278,11 +300,13 @@ def full_reload(
 
 
 def refresh_dimensions(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Rebuild, replace and export the four dimensions from normalised orders; returns row counts."""
     lake = lake_for(spark, root, "refresh_dimensions")
     return jobs.refresh_dimensions(lake, normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts))
 
 
 def dimension_csv_export(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Export the dimensions as CSV with headers; returns each file's header and data row count."""
     lake = lake_for(spark, root, "dimension_csv_export")
     jobs.refresh_dimensions(lake, normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts))
     return jobs.exported_files(lake)
@@ -295,6 +319,7 @@ def warehouse_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the dated data-quality report and return it as one row."""
     lake = lake_for(spark, root, "dq_report")
     return jobs.write_dq_report(lake, run_ts)
 
@@ -303,10 +328,12 @@ def dq_report(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: each customer of the normalised orders with the time of their first order."""
     return dimensions.dim_customer(normalize.normalize_orders(_t(spark, root, "raw_events")))
 
 
 def dim_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor dimension: each vendor of the normalised orders."""
     return dimensions.dim_vendor(normalize.normalize_orders(_t(spark, root, "raw_events")))
 
 
@@ -314,22 +341,26 @@ def dim_vendor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_orders(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Orders and gross amount per creation day and vendor, any status."""
     return marts.daily_orders(_t(spark, root, "fact_orders"), start, end)
 
 
 def daily_orders_by_currency(
     spark: SparkSession, root: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
+    """Orders and gross amount per creation day, vendor and currency, so currencies can be read apart."""
     return marts.daily_orders_by_currency(_t(spark, root, "fact_orders"), start, end)
 
 
 def daily_refunds(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Refund amount per refund day and vendor."""
     return marts.daily_refunds(_t(spark, root, "fact_refunds"), start, end)
 
 
 def daily_payments(
     spark: SparkSession, root: str, start: date | None = None, end: date | None = None, case_sensitive: bool = False
 ) -> DataFrame:
+    """Successful and failed payments per attempt day and vendor."""
     return marts.daily_payments(_t(spark, root, "fact_payments"), start, end, case_sensitive)
 
 
@@ -340,6 +371,7 @@ def daily_summary(
     end: date | None = None,
     run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
+    """Daily revenue per vendor: orders, gross, refunds, net, successful and failed payments."""
     return marts.daily_summary(
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_refunds"), _t(spark, root, "fact_payments"),
         start, end, run_ts,
@@ -353,6 +385,7 @@ def daily_summary_ngn(
     end: date | None = None,
     run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
+    """The daily summary with USD amounts converted to NGN at each day's carried-forward rate."""
     return marts.daily_summary_ngn(
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_refunds"), _t(spark, root, "fact_payments"),
         _t(spark, root, "fx_rates"), start, end, run_ts,
@@ -360,28 +393,34 @@ def daily_summary_ngn(
 
 
 def fx_daily_filled(spark: SparkSession, root: str) -> DataFrame:
+    """The USD/NGN rate for every calendar day of the series, carried forward over gaps."""
     return marts.fx_daily_filled(_t(spark, root, "fx_rates"))
 
 
 def order_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and gross amount per vendor and (lower-cased) status."""
     return marts.order_status_mix(_t(spark, root, "fact_orders"))
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per vendor and method, with successes and the method's share of the vendor."""
     return marts.payment_method_mix(_t(spark, root, "fact_payments"))
 
 
 def refund_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds and amounts per vendor and reason, with the reason's share of the vendor."""
     return marts.refund_reason_mix(_t(spark, root, "fact_refunds"))
 
 
 def vendor_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per vendor: orders, gross revenue, refunds, payments and success rate."""
     return marts.vendor_scorecard(
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_payments"), _t(spark, root, "fact_refunds")
     )
 
 
 def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with its payments, paid and refunded amounts, shipments and delivery state."""
     return marts.order_lifecycle(
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_payments"),
         _t(spark, root, "fact_refunds"), _t(spark, root, "fact_shipments"),
@@ -389,28 +428,34 @@ def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose refunds exceed what was successfully paid for them."""
     return marts.refund_reconciliation(_t(spark, root, "fact_refunds"), _t(spark, root, "fact_payments"))
 
 
 def delivery_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50/p90/p99 dispatch-to-delivery hours per vendor."""
     return analysis.delivery_time_quantiles(normalize.normalize_shipments(_t(spark, root, "raw_events")))
 
 
 def shipment_silver_gold_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments whose current state differs from the warehouse row written first."""
     return analysis.shipment_silver_gold_drift(
         normalize.normalize_shipments(_t(spark, root, "raw_events")), _t(spark, root, "fact_shipments")
     )
 
 
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per arrival day and vendor from order-created events."""
     return quality.approx_daily_buyers(_t(spark, root, "raw_events"))
 
 
 def schema_drift_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events per vendor, event type and payload key set, exposing schema drift."""
     return quality.schema_drift_profile(_t(spark, root, "raw_events"))
 
 
 def unknown_order_references(spark: SparkSession, root: str) -> DataFrame:
+    """Payment, refund and shipment events per vendor and type that reference an unknown order."""
     raw = _t(spark, root, "raw_events")
     known = _t(spark, root, "fact_orders").select("order_id").unionByName(
         normalize.normalize_orders(raw).select("order_id")
@@ -422,29 +467,35 @@ def unknown_order_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_events_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events per event type."""
     return quality.events_by_type(_t(spark, root, "raw_events"))
 
 
 def dq_paid_without_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Count of paid orders without any payment row."""
     found = quality.paid_orders_without_payment(_t(spark, root, "fact_orders"), _t(spark, root, "fact_payments"))
     return quality.count_as(found, "paid_orders_without_payment")
 
 
 def dq_orphan_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Count of refunds that point at no known order."""
     found = quality.orphan_refunds(_t(spark, root, "fact_refunds"), _t(spark, root, "fact_orders"))
     return quality.count_as(found, "refunds_without_orders")
 
 
 def dq_late_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Count of refunds issued after their order's last update."""
     found = quality.late_refunds(_t(spark, root, "fact_refunds"), _t(spark, root, "fact_orders"))
     return quality.count_as(found, "late_refunds")
 
 
 def dq_payment_success_rate(spark: SparkSession, root: str, case_sensitive: bool = False) -> DataFrame:
+    """Payment success rate per vendor, lowest first."""
     return quality.payment_success_rate(_t(spark, root, "fact_payments"), case_sensitive)
 
 
 def dq_violation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The individual rows behind the three counting checks."""
     return quality.violation_rows(
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_payments"), _t(spark, root, "fact_refunds")
     )

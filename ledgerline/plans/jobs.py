@@ -201,7 +201,8 @@ def ingest_live_feed(
         "live_inserts", with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"]), load_id
     )
     lake.store.append("raw_events", staged.select("doc_id", *RAW_COLUMNS), load_id)
-    verdicts = {r["verdict"]: r["n"] for r in staged_lines.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_verdict = staged_lines.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
+    verdicts = {r["verdict"]: r["n"] for r in per_verdict.collect()}
     read = sum(verdicts.values())
     rejected = read - verdicts.get("admitted", 0)
     inserted = staged.count()
