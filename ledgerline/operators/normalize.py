@@ -85,6 +85,11 @@ def _resolve(events: DataFrame, aliases: Mapping[str, Sequence[str]], keep: Sequ
     return resolve_scalars(with_parsed_payload(events), DOC, aliases, keep)
 
 
+def _amount(column: str) -> Column:
+    """A resolved scalar as double; numeric text counts, NaN becomes null."""
+    return F.nanvl(as_double(F.col(column)), F.lit(None).cast("double"))
+
+
 def _text(column: str) -> Column:
     return as_text(F.col(column))
 
@@ -102,7 +107,7 @@ def order_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = ORDER_A
         _text("customer_id").alias("customer_id"),
         F.coalesce(_text("vendor_id"), F.col("vendor")).alias("vendor_id"),
         _text("status").alias("status"),
-        as_double(F.col("gross_amount")).alias("gross_amount"),
+        _amount("gross_amount").alias("gross_amount"),
         _text("currency").alias("currency"),
         _time("created_at").alias("created_at"),
         _time("updated_at").alias("updated_at"),
@@ -118,7 +123,7 @@ def payment_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = PAYME
         _text("order_id").alias("order_id"),
         F.col("vendor").alias("vendor_id"),
         _text("status").alias("status"),
-        as_double(F.col("amount")).alias("amount"),
+        _amount("amount").alias("amount"),
         _text("currency").alias("currency"),
         _text("payment_method").alias("payment_method"),
         _time("attempted_at").alias("attempted_at"),
@@ -142,7 +147,7 @@ def refund_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = REFUND
         _text("refund_id").alias("source_refund_id"),
         _text("order_id").alias("order_id"),
         _text("payment_id").alias("payment_id"),
-        as_double(F.col("amount")).alias("amount"),
+        _amount("amount").alias("amount"),
         _text("currency").alias("currency"),
         _text("reason").alias("reason"),
         _text("refunded_at").alias("refunded_at_text"),

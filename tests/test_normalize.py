@@ -144,3 +144,15 @@ def test_batch_mode_shipments_switch_to_update_histories(spark):
     assert batch["S2"]["status"] is None and batch["S2"]["delivered_at"] is None
     row_mode = {r["shipment_id"]: r for r in normalize.normalize_shipments(raw, RUN_TS).collect()}
     assert row_mode["S2"]["status"] == "DELIVERED" and row_mode["S2"]["delivered_at"] == datetime(2025, 1, 2)
+
+
+def test_amount_text_and_nan_become_double_or_null(spark):
+    # Made-up payments: numeric text, NaN text and junk text as amounts.
+    rows = [
+        ("a1", "e1", "payment_succeeded", None, "v", '{"payment_id": "P1", "amount": "12.50"}'),
+        ("a2", "e2", "payment_succeeded", None, "v", '{"payment_id": "P2", "amount": "NaN"}'),
+        ("a3", "e3", "payment_succeeded", None, "v", '{"payment_id": "P3", "amount": "abc"}'),
+    ]
+    raw = spark.createDataFrame(rows, RAW_DDL)
+    got = {r["payment_id"]: r["amount"] for r in normalize.normalize_payments(raw, RUN_TS).collect()}
+    assert got == {"P1": 12.5, "P2": None, "P3": None}
