@@ -30,7 +30,7 @@ from ledgerline.session import configure
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks.fs import path_exists
 from ledgerline.sinks.store import Warehouse
-from ledgerline.sources.feed import admitted_events, classify_lines, quarantine
+from ledgerline.sources.feed import staged_lines as stage_feed_lines
 from ledgerline.specs import ENTITY_WORDS
 
 log = logging.getLogger(__name__)
@@ -164,30 +164,18 @@ def ingest_live_feed(
     """
     load_id = load_id or load_id_of(run_ts)
     store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
-    classified = classify_lines(feed)
-    events = admitted_events(classified, run_ts).drop("line_ingested_at")
-    rejects = quarantine(classified)
-    staging = events.select(
-        "source_file", "line_no", "feed_date", F.lit("admitted").alias("verdict"),
-        F.lit(None).cast("string").alias("line"), *RAW_COLUMNS,
-    ).unionByName(
-        rejects.select(
-            "source_file", "line_no", "feed_date", F.col("reason").alias("verdict"), "line",
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_EVENT.fields if f.name in RAW_COLUMNS],
-        )
-    )
-    staged_lines = lake.store.append("feed_staging", staging, load_id)
-    admitted = staged_lines.where(F.col("verdict") == "admitted")
+    lines = lake.store.append("feed_staging", stage_feed_lines(feed, run_ts), load_id)
+    admitted = lines.where(F.col("verdict") == "admitted")
     lake.store.append(
         "quarantine",
-        staged_lines.where(F.col("verdict") != "admitted").select(
+        lines.where(F.col("verdict") != "admitted").select(
             "source_file", "line_no", "feed_date", "line", F.col("verdict").alias("reason")
         ),
         load_id,
     )
     refused_days: list = []
     if max_reject_pct is not None:
-        per_day = staged_lines.groupBy("feed_date").agg(
+        per_day = lines.groupBy("feed_date").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("verdict") != "admitted").alias("rejected")
         )
         refused = per_day.where(F.lit(100.0) * F.col("rejected") / F.col("lines") > F.lit(max_reject_pct))
@@ -201,7 +189,7 @@ def ingest_live_feed(
         "live_inserts", with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"]), load_id
     )
     lake.store.append("raw_events", staged.select("doc_id", *RAW_COLUMNS), load_id)
-    per_verdict = staged_lines.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
+    per_verdict = lines.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
     verdicts = {r["verdict"]: r["n"] for r in per_verdict.collect()}
     read = sum(verdicts.values())
     rejected = read - verdicts.get("admitted", 0)
