@@ -65,8 +65,10 @@ def admit_live_events(spark: SparkSession, root: str, run_ts: datetime = DEFAULT
 
 
 def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Feed lines that cannot be admitted, with the reason."""
-    return quarantine(classify_lines(_t(spark, root, "feed_lines")))
+    """Feed lines that cannot be admitted, with the reason, written to the quarantine table."""
+    lake = lake_for(spark, root, "quarantine_feed_lines")
+    rejects = quarantine(classify_lines(_t(spark, root, "feed_lines")))
+    return lake.store.append("quarantine", rejects, "inspection")
 
 
 def anomaly_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +76,21 @@ def anomaly_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.anomaly_gate(_t(spark, root, "feed_lines"))
 
 
-def raw_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """Per admitted feed line: inserted, already_stored or repeat_in_batch."""
-    return ingest.feed_outcomes(_t(spark, root, "feed_lines"), _t(spark, root, "raw_events"))
+def raw_insert_if_absent(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Per admitted feed line: inserted, already_stored or repeat_in_batch; the inserted events are stored.
+
+    The outcomes are judged against the store as it was before this load and
+    written first; the load then appends exactly the lines marked inserted.
+    """
+    lake = lake_for(spark, root, "raw_insert_if_absent")
+    feed = _t(spark, root, "feed_lines")
+    outcomes = lake.store.append(
+        "feed_outcomes", ingest.feed_outcomes(feed, lake.table("raw_events")), jobs.load_id_of(run_ts)
+    )
+    _, report = jobs.ingest_live_feed(lake, feed, run_ts, max_reject_pct=None)
+    counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    jobs.log.info("raw insert outcomes: %s (inserted %s)", counts, report.inserted)
+    return outcomes
 
 
 def live_ingest(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -173,22 +187,30 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_orders(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Silver orders: one current row per order id, columns resolved from the vendors' key names."""
-    return normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts)
+    lake = lake_for(spark, root, "normalize_orders")
+    batch = normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts)
+    return jobs.write_silver(lake, "orders", batch, run_ts)
 
 
 def normalize_payments(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Silver payments: one row per payment id; status kept as received."""
-    return normalize.normalize_payments(_t(spark, root, "raw_events"), run_ts)
+    lake = lake_for(spark, root, "normalize_payments")
+    batch = normalize.normalize_payments(_t(spark, root, "raw_events"), run_ts)
+    return jobs.write_silver(lake, "payments", batch, run_ts)
 
 
 def normalize_refunds(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Silver refunds: one row per refund id, with a stable surrogate id where the source has none."""
-    return normalize.normalize_refunds(_t(spark, root, "raw_events"), run_ts)
+    lake = lake_for(spark, root, "normalize_refunds")
+    batch = normalize.normalize_refunds(_t(spark, root, "raw_events"), run_ts)
+    return jobs.write_silver(lake, "refunds", batch, run_ts)
 
 
 def normalize_shipments(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Silver shipments: one row per shipment id with last status and dispatch/delivery milestones."""
-    return normalize.normalize_shipments(_t(spark, root, "raw_events"), run_ts)
+    lake = lake_for(spark, root, "normalize_shipments")
+    batch = normalize.normalize_shipments(_t(spark, root, "raw_events"), run_ts)
+    return jobs.write_silver(lake, "shipments", batch, run_ts)
 
 
 def normalize_orders_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -372,10 +394,9 @@ def daily_summary(
     run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Daily revenue per vendor: orders, gross, refunds, net, successful and failed payments."""
-    return marts.daily_summary(
-        _t(spark, root, "fact_orders"), _t(spark, root, "fact_refunds"), _t(spark, root, "fact_payments"),
-        start, end, run_ts,
-    )
+    lake = lake_for(spark, root, "daily_summary")
+    written = jobs.write_daily_summary(lake, start, end, run_ts)
+    return written.where(marts.in_day_range(F.col("report_date").cast("timestamp"), start, end))
 
 
 def daily_summary_ngn(

@@ -318,6 +318,13 @@ def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -
     return lake.store.replace("load_marks", new_marks)
 
 
+def write_silver(lake: Lake, entity: str, batch: DataFrame, run_ts: datetime) -> DataFrame:
+    """Upsert a normalised batch into the entity's silver table; returns the batch as written."""
+    load_id = load_id_of(run_ts)
+    written = lake.store.append(f"silver_{entity}", batch.withColumn(RUN_ORDER, F.lit(load_id)), load_id)
+    return written.select(*schemas.ENTITY_SCHEMAS[entity].fieldNames())
+
+
 def silver_table(lake: Lake, entity: str) -> DataFrame:
     """The current silver rows of an entity: per key, the row of the latest run that wrote it."""
     log_rows = lake.store.read_or_empty(f"silver_{entity}")
