@@ -40,3 +40,14 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     jvm = spark.sparkContext._jvm
     return bool(fs.rename(source_path, jvm.org.apache.hadoop.fs.Path(target)))
 
+
+def committed_dirs(spark: SparkSession, path: str) -> set[str]:
+    """Names of the sub-folders of ``path`` that hold a ``_SUCCESS`` marker, in one listing call."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if found is None:
+        return set()
+    return {str(status.getPath().getParent().getName()) for status in found}
+

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.schemas import conform
-from ledgerline.sinks.fs import list_dirs, path_exists
+from ledgerline.sinks.fs import committed_dirs, path_exists
 
 _SNAP = re.compile(r"^snap-(\d{6})$")
 _LOAD = re.compile(r"^load-(\d{6})-(.+)$")
@@ -54,24 +54,21 @@ class Warehouse:
         return path_exists(self.spark, f"{path}/_SUCCESS")
 
     def _state(self, name: str) -> tuple[int, list[str]]:
-        """(current snapshot number, paths that make up the current state)."""
+        """(current snapshot number, paths that make up the current state).
+
+        One glob lists every committed folder of the table, so the cost of a
+        read does not grow with the number of loads on an object store.
+        """
         table_dir = self._table_dir(name)
-        entries = list_dirs(self.spark, table_dir)
-        snaps = sorted(
-            (int(m.group(1)) for e in entries if (m := _SNAP.match(e))), reverse=True
-        )
-        current = 0
-        paths: list[str] = []
-        for number in snaps:
-            if self._committed(f"{table_dir}/snap-{number:06d}"):
-                current = number
-                paths.append(f"{table_dir}/snap-{number:06d}")
-                break
+        committed = sorted(committed_dirs(self.spark, table_dir))
+        snaps = [int(m.group(1)) for e in committed if (m := _SNAP.match(e))]
+        current = max(snaps, default=0)
+        paths: list[str] = [f"{table_dir}/snap-{current:06d}"] if snaps else []
         if current == 0 and name in self.seeds and path_exists(self.spark, self.seeds[name]):
             paths.append(self.seeds[name])
-        for entry in entries:
+        for entry in committed:
             m = _LOAD.match(entry)
-            if m and int(m.group(1)) == current and self._committed(f"{table_dir}/{entry}"):
+            if m and int(m.group(1)) == current:
                 paths.append(f"{table_dir}/{entry}")
         return current, paths
 
