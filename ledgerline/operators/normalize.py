@@ -227,9 +227,6 @@ def _finish(rows: DataFrame, key: str, schema, run_ts: datetime | None) -> DataF
     return schemas.conform(latest.withColumn("_ingested_at", _stamp(run_ts)), schema)
 
 
-ROW_BUILDERS = {}
-
-
 def normalize_with_doc_id(raw: DataFrame, entity: str, run_ts: datetime | None = None) -> DataFrame:
     """An entity's normalised rows plus ``_doc_id``, the raw document that won each key.
 
@@ -265,9 +262,8 @@ def normalize_shipments(raw: DataFrame, run_ts: datetime | None = None) -> DataF
     )
 
 
-ROW_BUILDERS.update(
-    {"orders": order_rows, "payments": payment_rows, "refunds": refund_rows, "shipments": shipment_rows}
-)
+# Per-event row builders (before one row per key is kept).
+ROW_BUILDERS = {"orders": order_rows, "payments": payment_rows, "refunds": refund_rows, "shipments": shipment_rows}
 LEGACY_ALIASES = {
     "orders": LEGACY_ORDER_ALIASES,
     "payments": LEGACY_PAYMENT_ALIASES,
