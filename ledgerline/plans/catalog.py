@@ -266,7 +266,9 @@ def silver_upsert(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN
     jobs.log.info("silver upsert: %s inserted, %s changed", counts["inserted"], counts["changed"])
     if batch.isEmpty():
         return target
-    return lake.store.replace("silver_orders", upsert(target, batch, "order_id"))
+    merged = upsert(target, batch, "order_id").withColumn(jobs.RUN_ORDER, F.lit(jobs.load_id_of(run_ts)))
+    written = lake.store.replace("silver_orders", merged)
+    return written.select(*target.columns)
 
 
 def merge_orders(

@@ -192,3 +192,14 @@ def test_store_loads_are_idempotent_and_compact_keeps_contents(spark):
     assert store.load_count("t") == 0 and sorted(store.read("t").collect()) == before
     store.append("t", spark.createDataFrame([("c", datetime(2025, 1, 3))], schemas.LOAD_MARKS), "l3")
     assert store.read("t").count() == 3
+
+
+def test_silver_upsert_query_replaces_matched_rows_whole(spark):
+    folder = data_dir("sf0.001")
+    out = catalog.silver_upsert(spark, folder)
+    assert out.columns == schemas.ORDERS.fieldNames()
+    assert out.count() == out.select("order_id").distinct().count()
+    batch = catalog._batch(spark, folder, "orders", catalog.DEFAULT_RUN_TS)
+    assert batch.exceptAll(out.join(batch.select("order_id"), "order_id", "left_semi")).count() == 0
+    untouched = read_table(spark, folder, "fact_orders").join(batch.select("order_id"), "order_id", "left_anti")
+    assert untouched.exceptAll(out).count() == 0
