@@ -356,7 +356,7 @@ def refund_reconciliation(refunds: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL ---------------------------------------------------------------------------
+# -- SQL statements of the results ------------------------------------------------------
 # DuckDB statements of what the marts above return over the whole warehouse
 # (no date bound), with the facts registered as views under their table names.
 # ``{run_ts}`` stands for the run time literal. Tests compare the marts with them.

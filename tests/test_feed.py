@@ -7,7 +7,7 @@ from ledgerline.operators import ingest, quality
 from ledgerline.plans import catalog, jobs
 from ledgerline.sources.feed import admitted_events, classify_lines, quarantine
 from ledgerline.sources.tables import read_table
-from tests import reference_impl as ref
+from tests import row_statements as ref
 
 RUN_TS = datetime(2025, 3, 17, tzinfo=timezone.utc)
 

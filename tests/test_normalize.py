@@ -6,7 +6,7 @@ import pytest
 from ledgerline.operators import normalize
 from ledgerline.sources.tables import read_table
 from ledgerline.specs import ORDER_ALIASES, PAYMENT_ALIASES, REFUND_ALIASES, SHIPMENT_ALIASES
-from tests import reference_impl as ref
+from tests import row_statements as ref
 
 RUN_TS = datetime(2025, 3, 17, tzinfo=timezone.utc)
 SPECS = {

@@ -7,7 +7,7 @@ import pandas as pd
 
 from ledgerline.plans import catalog
 from ledgerline.specs import ORDER_ALIASES, SHIPMENT_ALIASES
-from tests import reference_impl as ref
+from tests import row_statements as ref
 
 
 def _rows(folder, table):
