@@ -20,6 +20,7 @@ def _orders(spark, rows):
 
 
 def test_merge_updates_only_changing_columns(spark):
+    # Made-up orders: a stored order, an untouched one and a new one.
     t0 = datetime(2025, 1, 1)
     target = _orders(spark, [("A", "C1", "v1", "created", 10.0, "NGN", t0, None, t0),
                              ("B", "C2", "v2", "paid", 5.0, "USD", t0, None, t0)])
@@ -34,6 +35,7 @@ def test_merge_updates_only_changing_columns(spark):
 
 
 def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
+    # Made-up order and a sparse update of it.
     t0 = datetime(2025, 1, 1)
     target = _orders(spark, [("A", "C1", "v1", "created", 10.0, "NGN", t0, None, t0)])
     batch = _orders(spark, [("A", None, "v1", "paid", None, None, None, t0, t0)])
@@ -181,7 +183,7 @@ def test_store_loads_are_idempotent_and_compact_keeps_contents(spark):
 
     store = Warehouse(spark, catalog.new_run_dir(spark, "test_store"), schemas={"t": schemas.LOAD_MARKS})
     assert not store.exists("t") and store.read("t") is None
-    rows = [("a", datetime(2025, 1, 1)), ("b", datetime(2025, 1, 2))]
+    rows = [("a", datetime(2025, 1, 1)), ("b", datetime(2025, 1, 2))]  # made-up marks
     store.append("t", spark.createDataFrame(rows[:1], schemas.LOAD_MARKS), "l1")
     store.append("t", spark.createDataFrame(rows[1:], schemas.LOAD_MARKS), "l2")
     store.append("t", spark.createDataFrame(rows[1:], schemas.LOAD_MARKS), "l2")  # a rerun of load l2

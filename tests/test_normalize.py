@@ -71,6 +71,7 @@ def test_keep_non_null_law_over_consecutive_batches(spark):
 
 
 def test_batch_mode_uses_one_alias_for_the_whole_batch(spark):
+    # Made-up order events using two different id aliases.
     rows = [
         ("a1", "e1", "order_created", None, "v1", '{"order_id": "A", "state": "open"}'),
         ("a2", "e2", "order_created", None, "v2", '{"orderId": "B", "status": "paid"}'),
@@ -86,6 +87,7 @@ def test_batch_mode_uses_one_alias_for_the_whole_batch(spark):
 
 
 def test_surrogate_refund_id_example(spark):
+    # Made-up refund event without an id.
     raw = spark.createDataFrame(
         [("a1", "e1", "refund_issued", None, "v", '{"order_id": "ORD-1", "refunded_at": "2025-01-15T10:30:05Z"}')],
         "doc_id string, event_id string, event_type string, event_time string, vendor string, payload string",
@@ -94,6 +96,7 @@ def test_surrogate_refund_id_example(spark):
 
 
 def test_shipment_milestones_from_update_history(spark):
+    # Made-up update history: out of order, mixed case, a bare string and a null status.
     payload = (
         '{"shipment_id": "S1", "updates": [{"status": "CREATED", "time": "2025-01-01T00:00:00Z"}, '
         '{"status": "delivered", "time": "2025-01-03T00:00:00Z"}, "junk", {"status": null}, '
