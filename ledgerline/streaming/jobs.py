@@ -21,12 +21,21 @@ from ledgerline.plans.jobs import Lake, ingest_live_feed
 
 STREAM_KEYS = schemas.ENTITY_KEYS
 
+# Columns of the events a feed stream inserts: the raw envelope plus the line it came from.
+LIVE_INSERT_SCHEMA = StructType(
+    [f for f in schemas.RAW_EVENT.fields if f.name != "doc_id"]
+    + [
+        StructField("source_file", schemas.FEED_LINE["source_file"].dataType),
+        StructField("line_no", schemas.FEED_LINE["line_no"].dataType),
+    ]
+)
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _run(query_builder, checkpoint: str, max_files: int | None = None):
+def _run(query_builder, checkpoint: str):
     """Process everything available now, in as many micro-batches as the source splits it into."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -60,20 +69,13 @@ def live_ingest_stream(
         ingest_live_feed(lake, batch, _now(), load_id=f"stream-{batch_id:09d}")
 
     stream = file_stream(spark, feed_path, schemas.FEED_LINE, max_files)
-    _run(stream.writeStream.foreachBatch(per_batch), checkpoint, max_files)
+    _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
     inserted = lake.store.read("live_inserts")
     if inserted is None:
         return spark.createDataFrame([], LIVE_INSERT_SCHEMA)
     return inserted.select(*LIVE_INSERT_SCHEMA.fieldNames())
 
 
-LIVE_INSERT_SCHEMA = StructType(
-    [f for f in schemas.RAW_EVENT.fields if f.name != "doc_id"]
-    + [StructField("source_file", schemas.FEED_LINE["source_file"].dataType),
-       StructField("line_no", schemas.FEED_LINE["line_no"].dataType)]
-)
-
-
 def stream_event_counts(lake: Lake, raw_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Running raw-event counts per (arrival day, vendor, event type), restartable.
 
@@ -92,7 +94,7 @@ def stream_event_counts(lake: Lake, raw_path: str, checkpoint: str, max_files: i
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         lake.store.replace("stream_event_counts", batch)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint, max_files)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint)
     return lake.store.read("stream_event_counts")
 
 
@@ -118,7 +120,7 @@ def stream_transform(
             lake.store.append(f"stream_silver_{entity}", fresh, f"batch-{batch_id:09d}")
 
     stream = file_stream(spark, raw_path, schemas.RAW_EVENT, max_files)
-    _run(stream.writeStream.foreachBatch(per_batch), checkpoint, max_files)
+    _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
     return {entity: current_silver(lake, entity) for entity in entities}
 
 
