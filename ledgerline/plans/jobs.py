@@ -8,6 +8,7 @@ run's partial writes instead of repeating them.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -274,19 +275,31 @@ def entity_batch(raw: DataFrame, marks: dict[str, datetime], entity: str, run_ts
 
 
 def load_facts(lake: Lake, batches: dict[str, DataFrame], run_ts: datetime, keep_non_null: bool = False) -> None:
-    """Merge orders into fact_orders; append only new payments, refunds and shipments."""
+    """Merge orders into fact_orders; append only new payments, refunds and shipments.
+
+    Each fact table is written by its own job; the four touch disjoint tables
+    and run concurrently.
+    """
     load_id = load_id_of(run_ts)
-    if "orders" in batches:
-        target = lake.store.read_or_empty("fact_orders")
-        lake.store.replace("fact_orders", merge_orders(target, batches["orders"], keep_non_null))
-    for entity in ("payments", "refunds", "shipments"):
-        if entity not in batches:
-            continue
+
+    def load(entity: str) -> None:
         table = FACT_TABLES[entity]
+        if entity == "orders":
+            target = lake.store.read_or_empty(table)
+            lake.store.replace(table, merge_orders(target, batches[entity], keep_non_null))
+            return
         existing = lake.store.read(table, exclude_load=load_id)
         key = schemas.ENTITY_KEYS[entity]
         lake.store.append(table, new_by_key(batches[entity], existing, key), load_id)
 
+    run_concurrently(load, [e for e in ENTITIES if e in batches])
+
+
+def run_concurrently(fn, items: list) -> list:
+    """Run ``fn`` over independent items as concurrent Spark jobs; errors propagate."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
 
 def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -> DataFrame:
     """One incremental run: batches since each mark -> silver, CSV, facts; marks last.
@@ -298,14 +311,17 @@ def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -
     load_id = load_id_of(run_ts)
     raw = lake.table("raw_events")
     marks = read_marks(lake)
-    batches = {}
-    for entity in ENTITIES:
-        batch = entity_batch(raw, marks, entity, run_ts)
-        batches[entity] = lake.store.append(f"batch_{entity}", batch, load_id)
-    for entity, batch in batches.items():
+
+    def stage(entity: str) -> DataFrame:
+        batch = lake.store.append(f"batch_{entity}", entity_batch(raw, marks, entity, run_ts), load_id)
         # Upsert by appending: the batch's rows win over earlier runs' rows on read.
         lake.store.append(f"silver_{entity}", batch.withColumn(RUN_ORDER, F.lit(load_id)), load_id)
         csv_sink.append_batch(batch, f"{lake.csv_root}/{entity}", load_id)
+        return batch
+
+    # The four entities touch disjoint tables, so their jobs are submitted
+    # concurrently and share the cluster instead of queueing behind each other.
+    batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES)))
     load_facts(lake, batches, run_ts, keep_non_null=keep_non_null)
     for entity in ENTITIES:
         if lake.store.load_count(FACT_TABLES[entity]) >= COMPACT_AFTER_LOADS:
@@ -353,10 +369,10 @@ def full_reload(
     load_id = load_id_of(run_ts)
     # Each normalised batch is written once and read by every sink after it,
     # instead of being recomputed from the raw store by each of them.
-    batches = {
-        entity: lake.store.append(f"reload_{entity}", NORMALIZERS[entity](raw, run_ts), load_id)
-        for entity in ENTITIES
-    }
+    def stage(entity: str) -> DataFrame:
+        return lake.store.append(f"reload_{entity}", NORMALIZERS[entity](raw, run_ts), load_id)
+
+    batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES)))
     load_facts(lake, batches, run_ts)
     write_daily_summary(lake, start, end, run_ts)
     write_dq_report(lake, run_ts)
