@@ -27,9 +27,11 @@ from ledgerline.llm.scratch import saved
 MANIFEST = "part int, path string, documents long, tokens long, token_bytes int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 NO_KEY = np.iinfo(np.int64).min
-MEMORY_LIMIT = 300_000
+MEMORY_LIMIT = 600_000
 #: A space before a character that is no white space always begins a new piece of a byte-level BPE.
 _BOUNDARY = re.compile(r" (?=\S)")
+#: White space other than space and line feed, and the mark that pieces are cut at.
+_UNUSUAL = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
 
 @lru_cache(maxsize=2)
@@ -41,11 +43,19 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+def pieces(text: str) -> list[str]:
+    """Cut a text where a byte-level BPE never merges: before the space of a word and around a single line feed."""
+    runs = "  " in text or "\n\n" in text or "\n " in text or " \n" in text
+    if runs or _UNUSUAL.search(text):
+        cuts = [0, *(m.start() for m in _BOUNDARY.finditer(text)), len(text)]
+        return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+
+
 class PieceEncoder:
     """Encodes texts with the tokenizers library, each distinct piece once while it is remembered.
 
-    A byte-level BPE never merges across a space that begins a word, so a text's ids are those
-    of its pieces in a row. ``token_type`` must hold every id of the vocabulary.
+    ``token_type`` must hold every id of the vocabulary.
     """
 
     def __init__(self, tokenizer_file: str, token_type: np.dtype):
@@ -55,21 +65,20 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of ``token_type`` values."""
-        pieces = []
-        for text in texts:
-            words = text.split(" ")
-            if "" in words or not text.isascii() or "\n" in text:
-                cuts = [0, *(m.start() for m in _BOUNDARY.finditer(text)), len(text)]
-                pieces.append([text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-            else:
-                pieces.append([words[0], *(" " + w for w in words[1:])])
-        new = list({p for row in pieces for p in row if p not in self.known})
+        rows = [pieces(text) for text in texts]
+        new = list(set().union(*rows).difference(self.known))
         if len(self.known) + len(new) > MEMORY_LIMIT:
             self.known.clear()
-            new = list({p for row in pieces for p in row})
+            new = list(set().union(*rows))
         for piece, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(made.ids, self.token_type).tobytes()
-        return [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, token_type: np.dtype) -> PieceEncoder:
+    """One encoder for all tasks of a worker."""
+    return PieceEncoder(tokenizer_file, token_type)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -81,7 +90,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         part = TaskContext.get().partitionId()
         vocabulary = max(_tokenizer(tokenizer_file).get_vocab_size(), end_id + 1)
         kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-        encoder, end = PieceEncoder(tokenizer_file, kind), np.array([end_id], kind).tobytes()
+        encoder, end = _encoder(tokenizer_file, kind), np.array([end_id], kind).tobytes()
         store, base = _open(folder)
         path = f"{base}/part-{part:05d}-{uuid.uuid4().hex}"  # a repeated attempt writes files of its own
         offsets, keys, total = [0], [], 0

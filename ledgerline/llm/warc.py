@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 SEGMENT_BYTES = 64 * 1024
 CHUNK_BYTES = 8 * 1024
 RECORD_END = "\r\n\r\n"
-RECORD_START = "\r\n\r\nWARC/1."
+#: Unlike the record end before it, this mark does not overlap with itself, so line readers find every one.
+RECORD_START = "WARC/1."
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 CHUNKED = "Transfer-Encoding: chunked\r\n\r\n"
 
@@ -184,29 +185,27 @@ def _record(head: bytes, block: bytes, complete: bool) -> dict:
 
 
 def _records(rows: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
-    """Join the pieces that the record separator cuts, as far as each record's Content-Length goes."""
-    name, held, need, split = None, [], 0, None
-
-    def finish(complete: bool) -> Iterator[dict]:
-        if held:
-            data = b"".join(held)
-            yield _record(data[: split - 4], data[split:need], complete)
-
-    have = 0
+    """Join the pieces that the record mark cuts, as far as each record's Content-Length goes."""
+    name, held, have, split, need = None, [], 0, 0, 0
     for file, piece in rows:
-        if file != name or have >= need:
-            yield from finish(have >= need)
-            name, held, have = file, [piece], len(piece)
+        if held and file != name:
+            yield _record(held[0][: split - 4], b"".join(held)[split:], complete=False)
+            held = []
+        name = file
+        if held:
+            held += [RECORD_START.encode(), piece]
+            have += len(RECORD_START) + len(piece)
+        else:
             split = piece.find(b"\r\n\r\n") + 4
-            size = _fields(piece[:split]).get("content-length", "") if split >= 4 else ""
+            size = _fields(piece[:split]).get("content-length", "")
             if not size.isdigit():
-                held, need = [], 0
                 continue
-            need = split + int(size)
-        else:
-            held += [RECORD_START.encode(), piece]
-            have += len(RECORD_START) + len(piece)
-    yield from finish(have >= need)
+            held, have, need = [piece], len(piece), split + int(size)
+        if have >= need:
+            yield _record(held[0][: split - 4], b"".join(held)[split:need], complete=True)
+            held = []
+    if held:
+        yield _record(held[0][: split - 4], b"".join(held)[split:], complete=False)
 
 
 def _parser(segments: bool):
