@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,11 +28,13 @@ from ledgerline.llm.scratch import saved
 MANIFEST = "part int, path string, documents long, tokens long, token_bytes int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 NO_KEY = np.iinfo(np.int64).min
-MEMORY_LIMIT = 600_000
+REMEMBERED_PIECES = 500_000
 #: A space before a character that is no white space always begins a new piece of a byte-level BPE.
 _BOUNDARY = re.compile(r" (?=\S)")
 #: White space other than space and line feed, and the mark that pieces are cut at.
 _UNUSUAL = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+#: A point or comma that does not directly follow a letter or digit may belong to what stands before it.
+_LOOSE_MARK = re.compile(r"(?:[\W_]|^)[.,]")
 
 
 @lru_cache(maxsize=2)
@@ -44,11 +47,13 @@ def _tokenizer(path: str):
 
 
 def pieces(text: str) -> list[str]:
-    """Cut a text where a byte-level BPE never merges: before the space of a word and around a single line feed."""
+    """Cut a text where a byte-level BPE never merges: before a word's space, around single line feeds, after words."""
     runs = "  " in text or "\n\n" in text or "\n " in text or " \n" in text
     if runs or _UNUSUAL.search(text):
         cuts = [0, *(m.start() for m in _BOUNDARY.finditer(text)), len(text)]
         return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    if not _LOOSE_MARK.search(text):
+        text = text.replace(".", "\0.").replace(",", "\0,")
     return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
 
@@ -62,16 +67,20 @@ class PieceEncoder:
         self.tokenizer = _tokenizer(tokenizer_file)
         self.token_type = token_type
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of ``token_type`` values."""
         rows = [pieces(text) for text in texts]
-        new = list(set().union(*rows).difference(self.known))
-        if len(self.known) + len(new) > MEMORY_LIMIT:
-            self.known.clear()
-            new = list(set().union(*rows))
+        missing = set().union(*rows).difference(self.known)
+        if len(self.known) + len(missing) > REMEMBERED_PIECES:  # forget what has not been met for long
+            self.known, self.older = {}, self.known
+            missing = set().union(*rows)
+        again = missing.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new, code = list(missing - again), self.token_type.char
         for piece, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(made.ids, self.token_type).tobytes()
+            self.known[piece] = array(code, made.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
