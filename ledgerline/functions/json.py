@@ -6,6 +6,7 @@ read by path. Everything here stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ def json_path(alias: str) -> str:
 
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is a JSON object; null for other JSON values and invalid text."""
-    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(text))
 
 
 def node(doc: Column, alias: str) -> Column:
@@ -71,17 +72,26 @@ def first_string(doc: Column, aliases: Sequence[str]) -> Column:
     return candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
 
 
-def first_present_text(doc: Column, aliases: Sequence[str]) -> tuple[Column, Column]:
+def number_as_written(text: Column, key: str, value: Column) -> Column:
+    """The digits of a number as the JSON text has them: of all numbers under ``key`` the last that equals ``value``."""
+    pattern = '"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    same = F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda x: x.try_cast("double") == as_double(value))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), as_text(value))
+
+
+def first_present_text(doc: Column, aliases: Sequence[str], source: Column) -> tuple[Column, Column]:
     """(found, text) for the first alias that is present at all, even holding JSON null.
 
     ``text`` is null when that key holds JSON null; objects and arrays give
-    their JSON text.
+    their JSON text. Numbers are given as the JSON text ``source`` has them.
     """
     found = F.lit(False)
     text = F.lit(None).cast("string")
     for alias in reversed(aliases):
         value = node(doc, alias)
-        text = F.when(value.isNotNull(), F.when(~F.is_variant_null(value), as_text(value))).otherwise(text)
+        number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        own = F.when(number, number_as_written(source, alias, value)).otherwise(as_text(value))
+        text = F.when(value.isNotNull(), F.when(~F.is_variant_null(value), own)).otherwise(text)
         found = value.isNotNull() | found
     return found, text
 

@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 # 'yyyy/MM/dd HH:mm:ss'
 SLASH_PATTERN = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$"
-# Epoch seconds as plain digits.
-DIGITS_PATTERN = r"^\d{1,12}$"
+# Epoch seconds as plain digits, leading zeros allowed.
+DIGITS_PATTERN = r"^\d+$"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Largest epoch second that is still a four-digit year (9999-12-31T23:59:59Z).
 MAX_EPOCH_SECONDS = 253402300799
 
 
 def parse_timestamp(text: Column) -> Column:
     """Parse ``text`` into a UTC timestamp; anything outside the accepted shapes is null."""
-    value = F.trim(text)
+    value = F.trim(text, F.lit(WHITE_SPACE))
     # Spark's cast needs seconds before a zone, so "10:30+01:00" becomes "10:30:00+01:00".
     iso = F.regexp_replace(value, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?=$|Z|[+-])", "$1T$2:00")
     slash = F.regexp_replace(value, "/", "-")
-    seconds = value.try_cast("bigint")
+    seconds = F.regexp_replace(value, "^0+(?=[0-9])", "").try_cast("bigint")
     return (
         F.when(value.rlike(ISO_PATTERN), iso.try_cast("timestamp"))
         .when(value.rlike(SLASH_PATTERN), slash.try_cast("timestamp"))

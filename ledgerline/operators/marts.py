@@ -17,12 +17,17 @@ from pyspark.sql.window import Window
 from ledgerline.functions.timestamps import timestamp_literal
 
 MONEY = "decimal(38,6)"
+# Amounts from here on are summed as doubles: a decimal sum could not hold them.
+HUGE_AMOUNT = 1e20
 
 
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a double amount column; nulls skipped, null when all are null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(MONEY)).cast("double")
+    ordinary = F.abs(c) < F.lit(HUGE_AMOUNT)
+    exact = F.sum(F.when(ordinary, c.try_cast(MONEY))).cast("double")
+    huge = F.sum(F.when(~ordinary, c))
+    return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)
 
 
 def is_status(status: Column, value: str, case_sensitive: bool = False) -> Column:

@@ -19,12 +19,13 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.operators import analysis, dimensions, ingest, marts, normalize, quality
 from ledgerline.operators.merge import merge_orders as merge_orders_plan
 from ledgerline.operators.merge import new_by_key, upsert, upsert_counts
 from ledgerline.plans import jobs
 from ledgerline.session import new_run_dir
-from ledgerline.sources.feed import admitted_events, classify_lines, quarantine
+from ledgerline.sources.feed import classify_lines, quarantine, staged_lines
 from ledgerline.sources.files import with_file_name
 from ledgerline.sources.tables import read_table, table_path
 
@@ -57,9 +58,12 @@ def _batch(spark: SparkSession, root: str, entity: str, run_ts: datetime) -> Dat
 
 
 def admit_live_events(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Feed lines as admitted raw events (repeats kept), restamped with the run time."""
-    events = admitted_events(classify_lines(_t(spark, root, "feed_lines")), run_ts)
-    return events.select(
+    """Feed lines as admitted raw events (repeats kept), restamped with the run time; rejects go to quarantine."""
+    lake = lake_for(spark, root, "admit_live_events")
+    lines = lake.store.append("feed_staging", staged_lines(_t(spark, root, "feed_lines"), run_ts), "admission")
+    rejects = lines.where(F.col("verdict") != "admitted").withColumn("reason", F.col("verdict"))
+    lake.store.append("quarantine", rejects, "admission")
+    return lines.where(F.col("verdict") == "admitted").select(
         "source_file", "line_no", "event_id", "event_type", "event_time", "vendor", "payload", "ingested_at"
     )
 
@@ -71,8 +75,10 @@ def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return lake.store.append("quarantine", rejects, "inspection")
 
 
-def anomaly_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed day: share of bad lines and whether the day's load may proceed (<= 5%)."""
+def anomaly_gate(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Load the feed days with at most 5% bad lines; returns each day's share and whether it was loaded."""
+    lake = lake_for(spark, root, "anomaly_gate")
+    jobs.ingest_live_feed(lake, _t(spark, root, "feed_lines"), run_ts, max_reject_pct=5.0)
     return quality.anomaly_gate(_t(spark, root, "feed_lines"))
 
 
@@ -87,7 +93,7 @@ def raw_insert_if_absent(spark: SparkSession, root: str, run_ts: datetime = DEFA
     outcomes = lake.store.append(
         "feed_outcomes", ingest.feed_outcomes(feed, lake.table("raw_events")), jobs.load_id_of(run_ts)
     )
-    _, report = jobs.ingest_live_feed(lake, feed, run_ts, max_reject_pct=None)
+    _, report = jobs.ingest_live_feed(lake, feed, run_ts)
     counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     jobs.log.info("raw insert outcomes: %s (inserted %s)", counts, report.inserted)
     return outcomes
@@ -260,11 +266,11 @@ def dates_to_refresh(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_
 def silver_upsert(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Upsert the incremental orders batch into a silver table that starts as fact_orders."""
     lake = lake_for(spark, root, "silver_upsert")
-    batch = _batch(spark, root, "orders", run_ts)
+    batch = lake.store.append("batch_orders", _batch(spark, root, "orders", run_ts), jobs.load_id_of(run_ts))
     target = lake.table("fact_orders")
     counts = upsert_counts(target, batch, "order_id").first()
     jobs.log.info("silver upsert: %s inserted, %s changed", counts["inserted"], counts["changed"])
-    if batch.isEmpty():
+    if not counts["rows"]:
         return target
     merged = upsert(target, batch, "order_id").withColumn(jobs.RUN_ORDER, F.lit(jobs.load_id_of(run_ts)))
     written = lake.store.replace("silver_orders", merged)
@@ -276,10 +282,16 @@ def merge_orders(
 ) -> DataFrame:
     """Merge the incremental orders batch into fact_orders; returns fact_orders after the merge."""
     lake = lake_for(spark, root, "merge_orders")
-    batch = _batch(spark, root, "orders", run_ts)
+    batch = jobs.entity_batch(_t(spark, root, "raw_events"), _marks(spark, root), "orders", run_ts, keep_non_null)
+    batch = lake.store.append("batch_orders", batch, jobs.load_id_of(run_ts))
     return lake.store.replace("fact_orders", merge_orders_plan(lake.table("fact_orders"), batch, keep_non_null))
 
 
+def merge_orders_keep_non_null(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Merge the incremental orders batch so that no known value is lost and late creation events fill gaps."""
+    return merge_orders(spark, root, run_ts, keep_non_null=True)
+
+
 def append_new_facts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Append the incremental payments batch to fact_payments where the id is new; returns the appended rows."""
     lake = lake_for(spark, root, "append_new_facts")
@@ -315,12 +327,12 @@ def full_reload(
     spark: SparkSession,
     root: str,
     run_ts: datetime = DEFAULT_RUN_TS,
-    start: date = date(2023, 1, 1),
+    start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Reprocess all raw events into the facts, rebuild the summary and the DQ report."""
     lake = lake_for(spark, root, "full_reload")
-    return jobs.full_reload(lake, run_ts, start, end or (run_ts.date() - timedelta(days=1)))
+    return jobs.full_reload(lake, run_ts, start, end)
 
 
 def refresh_dimensions(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -395,12 +407,26 @@ def daily_summary(
     end: date | None = None,
     run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
-    """Daily revenue per vendor: orders, gross, refunds, net, successful and failed payments."""
+    """Daily revenue per vendor: orders, gross, refunds, net, successful and failed payments; all dates by default."""
     lake = lake_for(spark, root, "daily_summary")
+    if start is None and end is None:
+        start, end = jobs.order_dates(lake.table("fact_orders"))
     written = jobs.write_daily_summary(lake, start, end, run_ts)
     return written.where(marts.in_day_range(F.col("report_date").cast("timestamp"), start, end))
 
 
+def daily_summary_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the summary for two overlapping date ranges on successive nights; returns the table after both."""
+    lake = lake_for(spark, root, "daily_summary_rerun")
+    first, last = jobs.order_dates(lake.table("fact_orders"))
+    written = lake.store.replace("fact_order_daily", spark.createDataFrame([], schemas.DAILY_SUMMARY))
+    nights = [(first, date(2025, 2, 15), DEFAULT_RUN_TS), (date(2025, 2, 1), last, DEFAULT_RUN_TS + timedelta(days=1))]
+    for start, end, run_ts in nights:
+        if start and end and start <= end:
+            written = jobs.write_daily_summary(lake, start, end, run_ts)
+    return written
+
+
 def daily_summary_ngn(
     spark: SparkSession,
     root: str,
@@ -558,7 +584,6 @@ def stream_transform(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_append_batch(spark: SparkSession, root: str, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Append the incremental payments batch to the payments CSV folder; returns the folder read back."""
-    from ledgerline import schemas
     from ledgerline.sinks import csv as csv_sink
 
     batch = _batch(spark, root, "payments", run_ts)

@@ -7,10 +7,12 @@ run's partial writes instead of repeating them.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,11 @@ from ledgerline.operators.ingest import (
     RAW_COLUMNS,
     admitted_to_insert,
     historical_events_to_insert,
+    next_load_number,
     with_doc_ids,
 )
 from ledgerline.operators.merge import merge_orders, new_by_key
-from ledgerline.operators.normalize import NORMALIZERS, keep_last, route_by_entity
+from ledgerline.operators.normalize import NORMALIZERS, keep_last, normalize_orders_keep_non_null, route_by_entity
 from ledgerline.session import configure
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks.fs import path_exists
@@ -60,16 +63,19 @@ TABLE_SCHEMAS = {
     **{f"silver_{entity}": schema for entity, schema in SILVER_SCHEMAS.items()},
     **{name: schema for name, (schema, _) in schemas.WAREHOUSE.items()},
 }
+TABLE_KEYS = {name: keys for name, (_, keys) in schemas.WAREHOUSE.items()}
 
 
-# Fold a table's loads into one snapshot once this many have accumulated, so
-# reads keep listing a bounded number of folders.
-COMPACT_AFTER_LOADS = 48
+def load_id_of(run_ts: datetime, job: str = "", source: str = "") -> str:
+    """A file-name-safe name for a load: its run time, job and input, so that only a rerun has the same one."""
+    return "-".join(part for part in (utc(run_ts).strftime("%Y%m%dT%H%M%S%fZ"), job, source) if part)
 
 
-def load_id_of(run_ts: datetime) -> str:
-    """A file-name-safe token for a run time, e.g. ``20250317T000000000000Z``."""
-    return utc(run_ts).strftime("%Y%m%dT%H%M%S%fZ")
+def content_token(rows: DataFrame) -> str:
+    """A short name for the contents of an input, whatever order its rows come in."""
+    columns = [F.col(c) for c in rows.columns]
+    found = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
+    return hashlib.md5(f"{found[0]} {found[1]}".encode()).hexdigest()[:16]
 
 
 @dataclass
@@ -87,7 +93,7 @@ class Lake:
 
     def __post_init__(self) -> None:
         configure(self.spark)
-        self.store = Warehouse(self.spark, f"{self.root}/tables", self.seeds, TABLE_SCHEMAS)
+        self.store = Warehouse(self.spark, f"{self.root}/tables", self.seeds, TABLE_SCHEMAS, TABLE_KEYS)
 
     @property
     def csv_root(self) -> str:
@@ -104,6 +110,13 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self.store.read_or_empty(name)
 
+    def required(self, name: str) -> DataFrame:
+        """A table that must exist."""
+        found = self.store.read(name)
+        if found is None:
+            raise LookupError(f"table {name} is missing")
+        return found
+
 
 # -- schema -------------------------------------------------------------------------------
 
@@ -112,7 +125,8 @@ def create_warehouse_schema(lake: Lake) -> DataFrame:
     """Create every star-schema table that does not exist yet as an empty typed table.
 
     Returns one row per table: table_name, created (false when it existed),
-    its column types and key columns.
+    its column types and key columns, and how many of its rows there are and
+    lack a key. Later writes of a row without a key fail.
     """
     rows = []
     for name, (schema, keys) in schemas.WAREHOUSE.items():
@@ -120,9 +134,15 @@ def create_warehouse_schema(lake: Lake) -> DataFrame:
         if not lake.store.exists(name):
             lake.store.replace(name, lake.spark.createDataFrame([], schema))
             created = True
+        table = lake.store.read_or_empty(name)
+        lacking = F.count_if(reduce(lambda a, b: a | b, [F.col(key).isNull() for key in keys]))
+        counts = table.agg(F.count(F.lit(1)), lacking).first()
         ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        rows.append((name, created, ddl, ",".join(keys)))
-    return lake.spark.createDataFrame(rows, "table_name string, created boolean, columns string, key_columns string")
+        rows.append((name, created, ddl, ",".join(keys), *counts))
+    return lake.spark.createDataFrame(
+        rows,
+        "table_name string, created boolean, columns string, key_columns string, row_count bigint, null_keys bigint",
+    )
 
 
 # -- raw store ingestion ----------------------------------------------------------------------
@@ -137,18 +157,12 @@ class IngestReport:
     refused_days: list = field(default_factory=list)
 
 
-def _append_raw(lake: Lake, events: DataFrame, load_id: str, order: list[str]) -> DataFrame:
-    with_ids = with_doc_ids(events, order)
-    written = lake.store.append("raw_events", with_ids.select("doc_id", *RAW_COLUMNS), load_id)
-    return written
-
-
 def ingest_live_feed(
     lake: Lake,
     feed: DataFrame,
     run_ts: datetime,
     load_id: str | None = None,
-    max_reject_pct: float | None = 5.0,
+    max_reject_pct: float | None = None,
 ) -> tuple[DataFrame, IngestReport]:
     """Admit feed lines into the raw store; each event id is inserted once, ever.
 
@@ -156,14 +170,14 @@ def ingest_live_feed(
     quarantine, inserts and counts are all derived from it. Rejected lines go
     to the quarantine table with their reason. Returns the inserted events
     (with source_file and line_no) and the read, rejected, duplicate and
-    inserted counts. ``load_id`` (default: from the run time) keys the
-    writes, so repeating a load replaces it.
+    inserted counts. ``load_id`` (default: from the run time and the lines)
+    keys the writes, so repeating a load replaces it and no other load does.
 
-    Anomaly gate: a feed day whose share of rejected lines exceeds
-    ``max_reject_pct`` is not loaded at all (its lines are still staged and
-    its rejects quarantined, for inspection). ``None`` turns the gate off.
+    With ``max_reject_pct``, a feed day whose share of rejected lines exceeds
+    it is left out (its rejects are quarantined all the same). Nothing of it
+    is remembered as loaded, so a later load can take the day in.
     """
-    load_id = load_id or load_id_of(run_ts)
+    load_id = load_id or load_id_of(run_ts, "live", content_token(feed))
     store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
     lines = lake.store.append("feed_staging", stage_feed_lines(feed, run_ts), load_id)
     admitted = lines.where(F.col("verdict") == "admitted")
@@ -187,15 +201,14 @@ def ingest_live_feed(
             admitted = admitted.where(~F.col("feed_date").isin(refused_days))
     to_insert = admitted_to_insert(admitted, store)
     staged = lake.store.append(
-        "live_inserts", with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"]), load_id
+        "live_inserts",
+        with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"], next_load_number(store, run_ts)),
+        load_id,
     )
     lake.store.append("raw_events", staged.select("doc_id", *RAW_COLUMNS), load_id)
-    per_verdict = lines.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
-    verdicts = {r["verdict"]: r["n"] for r in per_verdict.collect()}
-    read = sum(verdicts.values())
-    rejected = read - verdicts.get("admitted", 0)
+    read, rejected = lines.agg(F.count(F.lit(1)), F.count_if(F.col("verdict") != "admitted")).first()
     inserted = staged.count()
-    report = IngestReport(read, rejected, verdicts.get("admitted", 0) - inserted, inserted, refused_days)
+    report = IngestReport(read, rejected, admitted.count() - inserted, inserted, refused_days)
     log.info("live ingest %s: %s", load_id, report)
     return staged.drop("doc_id", "feed_date"), report
 
@@ -224,11 +237,11 @@ def backfill_by_day(lake: Lake, feed: DataFrame) -> DataFrame:
 
 def load_historical(lake: Lake, records: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict]:
     """Envelope historical export records and insert those whose event id the store lacks."""
-    load_id = load_id_of(run_ts)
+    load_id = load_id_of(run_ts, "historical", content_token(records))
     store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
     to_insert = historical_events_to_insert(records, store, run_ts)
-    written = _append_raw(lake, to_insert.select(*RAW_COLUMNS, "export_file", "position"), load_id,
-                          ["export_file", "position"])
+    events = with_doc_ids(to_insert, ["export_file", "position"], next_load_number(store, run_ts))
+    written = lake.store.append("raw_events", events.select("doc_id", *RAW_COLUMNS), load_id)
     inserted = written.count()
     total = records.count()
     counts = {"records": total, "inserted": inserted, "skipped": total - inserted}
@@ -265,22 +278,24 @@ def extract_batches(raw: DataFrame, marks: dict[str, datetime], run_ts: datetime
     return out
 
 
-def entity_batch(raw: DataFrame, marks: dict[str, datetime], entity: str, run_ts: datetime) -> DataFrame:
-    """Normalised batch of one entity for an incremental run."""
+def entity_batch(
+    raw: DataFrame, marks: dict[str, datetime], entity: str, run_ts: datetime, keep_non_null: bool = False
+) -> DataFrame:
+    """Normalised batch of one entity for an incremental run; ``keep_non_null`` is for orders."""
     word = ENTITY_WORDS[entity]
     cond = F.col("ingested_at") <= timestamp_literal(run_ts)
     if marks.get(entity) is not None:
         cond = cond & (F.col("ingested_at") > timestamp_literal(marks[entity]))
-    return NORMALIZERS[entity](route_by_entity(raw, word).where(cond), run_ts)
+    normalizer = normalize_orders_keep_non_null if keep_non_null and entity == "orders" else NORMALIZERS[entity]
+    return normalizer(route_by_entity(raw, word).where(cond), run_ts)
 
 
-def load_facts(lake: Lake, batches: dict[str, DataFrame], run_ts: datetime, keep_non_null: bool = False) -> None:
+def load_facts(lake: Lake, batches: dict[str, DataFrame], load_id: str, keep_non_null: bool = False) -> None:
     """Merge orders into fact_orders; append only new payments, refunds and shipments.
 
     Each fact table is written by its own job; the four touch disjoint tables
     and run concurrently.
     """
-    load_id = load_id_of(run_ts)
 
     def load(entity: str) -> None:
         table = FACT_TABLES[entity]
@@ -301,19 +316,25 @@ def run_concurrently(fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
-def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -> DataFrame:
+def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = False) -> DataFrame:
     """One incremental run: batches since each mark -> silver, CSV, facts; marks last.
 
+    With ``keep_non_null`` a sparse update keeps an order's known values, both
+    within the batch and in fact_orders, so the table does not depend on how
+    events are split into runs.
+
     Each entity's batch is materialised once into the work area, so every
     sink reads the same rows and the raw store is scanned once per entity.
     Returns the new marks (every entity, empty batches included).
     """
-    load_id = load_id_of(run_ts)
     raw = lake.table("raw_events")
     marks = read_marks(lake)
+    since = hashlib.md5(repr(sorted(marks.items())).encode()).hexdigest()[:16]
+    load_id = load_id_of(run_ts, "incremental", since)
 
     def stage(entity: str) -> DataFrame:
-        batch = lake.store.append(f"batch_{entity}", entity_batch(raw, marks, entity, run_ts), load_id)
+        rows = entity_batch(raw, marks, entity, run_ts, keep_non_null)
+        batch = lake.store.append(f"batch_{entity}", rows, load_id)
         # Upsert by appending: the batch's rows win over earlier runs' rows on read.
         lake.store.append(f"silver_{entity}", batch.withColumn(RUN_ORDER, F.lit(load_id)), load_id)
         csv_sink.append_batch(batch, f"{lake.csv_root}/{entity}", load_id)
@@ -322,12 +343,7 @@ def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = True) -
     # The four entities touch disjoint tables, so their jobs are submitted
     # concurrently and share the cluster instead of queueing behind each other.
     batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES)))
-    load_facts(lake, batches, run_ts, keep_non_null=keep_non_null)
-    for entity in ENTITIES:
-        if lake.store.load_count(FACT_TABLES[entity]) >= COMPACT_AFTER_LOADS:
-            lake.store.compact(FACT_TABLES[entity])
-        if lake.store.load_count(f"silver_{entity}") >= COMPACT_AFTER_LOADS:
-            compact_silver(lake, entity)
+    load_facts(lake, batches, load_id, keep_non_null=keep_non_null)
     new_marks = lake.spark.createDataFrame(
         [(entity, utc(run_ts)) for entity in ENTITIES], schemas.LOAD_MARKS
     )
@@ -355,25 +371,38 @@ def compact_silver(lake: Lake, entity: str) -> DataFrame:
     return silver_table(lake, entity)
 
 
+def compact_tables(lake: Lake) -> None:
+    """Fold the loads of every fact and silver table into one snapshot each; run it apart from the loads."""
+    for entity in ENTITIES:
+        lake.store.compact(FACT_TABLES[entity])
+        compact_silver(lake, entity)
+
+
+def order_dates(orders: DataFrame) -> tuple[date | None, date | None]:
+    """The first and last creation date in an orders table."""
+    day = F.to_date("created_at")
+    return tuple(orders.agg(F.min(day), F.max(day)).first())
+
+
 def full_reload(
     lake: Lake, run_ts: datetime, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Reprocess every raw event into the facts, rebuild the daily summary, write the DQ report.
 
-    Silver tables and marks are untouched. Returns (table_name, row_count) per fact table.
+    The summary covers every date with orders unless a range is given. Silver tables and marks
+    are untouched. Returns (table_name, row_count) per fact table.
     """
-    if start is None and end is None:
-        yesterday = utc(run_ts).date() - timedelta(days=1)
-        start = end = yesterday
     raw = lake.table("raw_events")
-    load_id = load_id_of(run_ts)
+    load_id = load_id_of(run_ts, "reload")
     # Each normalised batch is written once and read by every sink after it,
     # instead of being recomputed from the raw store by each of them.
     def stage(entity: str) -> DataFrame:
         return lake.store.append(f"reload_{entity}", NORMALIZERS[entity](raw, run_ts), load_id)
 
     batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES)))
-    load_facts(lake, batches, run_ts)
+    load_facts(lake, batches, load_id)
+    if start is None and end is None:
+        start, end = order_dates(lake.table("fact_orders"))
     write_daily_summary(lake, start, end, run_ts)
     write_dq_report(lake, run_ts)
     rows = [(table, lake.table(table).count()) for table in FACT_TABLES.values()]
@@ -381,7 +410,9 @@ def full_reload(
 
 
 def write_daily_summary(lake: Lake, start: date | None, end: date | None, run_ts: datetime) -> DataFrame:
-    """Overwrite the summary for exactly the dates in the range; other dates keep their rows."""
+    """Overwrite the summary for exactly the dates in the range (default: yesterday); other dates keep their rows."""
+    if start is None and end is None:
+        start = end = utc(run_ts).date() - timedelta(days=1)
     summary = marts.daily_summary(
         lake.table("fact_orders"), lake.table("fact_refunds"), lake.table("fact_payments"), start, end, run_ts
     )
@@ -398,8 +429,6 @@ def write_daily_summary(lake: Lake, start: date | None, end: date | None, run_ts
 
 def dq_report_row(lake: Lake, run_ts: datetime) -> dict:
     """Run the five checks; a failing check records its error and the others still run."""
-    raw = lake.table("raw_events")
-    orders, payments, refunds = (lake.table(t) for t in ("fact_orders", "fact_payments", "fact_refunds"))
     result: dict = {"generated_at": utc(run_ts), "errors": {}}
 
     def run(name, fn):
@@ -409,20 +438,30 @@ def dq_report_row(lake: Lake, run_ts: datetime) -> dict:
             result[name] = None
             result["errors"][name] = f"{type(exc).__name__}: {exc}"
 
+    def events_by_type() -> dict:
+        counts: dict = {}
+        for r in quality.events_by_type(lake.required("raw_events")).collect():
+            name = "null" if r["event_type"] is None else r["event_type"]
+            counts[name] = counts.get(name, 0) + r["events"]
+        return counts
+
+    def count(check, *tables: str) -> int:
+        return check(*map(lake.required, tables)).count()
+
+    run("events_by_type", events_by_type)
     run(
-        "events_by_type",
-        lambda: {
-            ("null" if r["event_type"] is None else r["event_type"]): r["events"]
-            for r in quality.events_by_type(raw).collect()
-        },
+        "paid_orders_without_payment",
+        lambda: count(quality.paid_orders_without_payment, "fact_orders", "fact_payments"),
     )
-    run("paid_orders_without_payment", lambda: quality.paid_orders_without_payment(orders, payments).count())
-    run("refunds_without_orders", lambda: quality.orphan_refunds(refunds, orders).count())
+    run("refunds_without_orders", lambda: count(quality.orphan_refunds, "fact_refunds", "fact_orders"))
     run(
         "payment_success_rate_by_vendor",
-        lambda: [(r["vendor_id"], r["success_rate_pct"]) for r in quality.payment_success_rate(payments).collect()],
+        lambda: [
+            (r["vendor_id"], r["success_rate_pct"])
+            for r in quality.payment_success_rate(lake.required("fact_payments")).collect()
+        ],
     )
-    run("late_refunds", lambda: quality.late_refunds(refunds, orders).count())
+    run("late_refunds", lambda: count(quality.late_refunds, "fact_refunds", "fact_orders"))
     return result
 
 
@@ -477,7 +516,8 @@ def refresh_dimensions(lake: Lake, orders: DataFrame) -> DataFrame:
     An empty customer or vendor result keeps the previous table and export.
     Returns (dimension, row_count) after the run.
     """
-    dims = build_dimensions(lake.spark, orders)
+    used = orders.select("customer_id", "vendor_id", "created_at")
+    dims = build_dimensions(lake.spark, lake.store.replace("dimension_orders", used))
     rows = []
     for name, df in dims.items():
         written = lake.store.read(name)
@@ -497,15 +537,8 @@ def exported_files(lake: Lake) -> DataFrame:
         path = f"{lake.export_root}/{name}.csv"
         if not path_exists(lake.spark, path):
             continue
-        lines = lake.spark.read.text(path).select(F.col("_metadata.file_path").alias("part"), "value")
-        header = ",".join(f.name for f in DIMENSION_HEADERS_FROM_SCHEMA[name].fields)
-        frames.append(
-            lines.agg(
-                F.lit(f"{name}.csv").alias("file_name"),
-                F.first(F.when(F.col("value") == F.lit(header), F.col("value")), ignorenulls=True).alias("header"),
-                F.count_if(F.col("value") != F.lit(header)).cast("bigint").alias("data_rows"),
-            )
-        )
+        about = csv_sink.first_line_and_rows(lake.spark, path)
+        frames.append(about.select(F.lit(f"{name}.csv").alias("file_name"), "header", "data_rows"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.sinks.fs import list_dirs
@@ -19,12 +20,28 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 _SAFE_ID = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
 
+# Text reads back as it was: outer spaces, quotes, backslashes, line breaks, and empty text apart from null.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file with line breaks in its fields is read by one task.
+RECORDS_PER_FILE = 1_000_000
+
+
+def _reader(spark: SparkSession):
+    return (
+        spark.read.options(**EXACT_TEXT)
+        .option("header", "true")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0001")
+    )
+
+
 def _writer(df: DataFrame):
     return (
-        df.write.option("header", "true")
+        df.write.options(**EXACT_TEXT)
+        .option("header", "true")
         .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
     )
 
 
@@ -51,14 +68,19 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     if not batches:
         return spark.createDataFrame([], schema)
     return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("nullValue", "")
-        .csv(batches)
+        _reader(spark).schema(schema).csv(batches)
     )
 
 
 def replace_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as the CSV export at ``path`` (a folder of parts), replacing the previous export."""
     _writer(df).mode("overwrite").csv(path)
+
+
+def first_line_and_rows(spark: SparkSession, path: str) -> DataFrame:
+    """One row about an export: its header, as the first line of its files has it, and its number of records."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.monotonically_increasing_id().alias("n"), F.col("_metadata.file_block_start").alias("block"), "value"
+    )
+    header = lines.where("block = 0").agg(F.min_by("value", "n").alias("header"))
+    return header.withColumn("data_rows", F.lit(_reader(spark).csv(path).count()).cast("bigint"))

@@ -22,6 +22,7 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.schemas import conform
@@ -39,12 +40,16 @@ def _is_load(path: str, load_id: str) -> bool:
 
 @dataclass
 class Warehouse:
-    """Tables under ``root``; ``seeds`` maps a table name to a read-only Parquet path."""
+    """Tables under ``root``; ``seeds`` maps a table name to a read-only Parquet path.
+
+    ``keys`` names the columns of a table that every written row must have.
+    """
 
     spark: SparkSession
     root: str
     seeds: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
+    keys: dict[str, list[str]] = field(default_factory=dict)
 
     # -- layout ----------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -115,8 +120,13 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------------
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:
+        """Cast to the table's schema; the write fails on a row without one of the table's keys."""
         schema = self.schemas.get(name)
-        return conform(df, schema) if schema is not None else df
+        df = conform(df, schema) if schema is not None else df
+        for key in self.keys.get(name, []):
+            missing = F.raise_error(F.lit(f"{name}: a row has no {key}")).cast(df.schema[key].dataType)
+            df = df.withColumn(key, F.coalesce(F.col(key), missing))
+        return df
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's new snapshot; returns the table read back."""

@@ -9,6 +9,7 @@ of adding to it.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,12 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream with this checkpoint; it outlives restarts."""
+    about = spark.read.text(f"{checkpoint}/metadata").first()["value"]
+    return json.loads(about)["id"]
+
+
 def live_ingest_stream(
     lake: Lake, feed_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
@@ -66,7 +73,7 @@ def live_ingest_stream(
     spark = lake.spark
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_live_feed(lake, batch, _now(), load_id=f"stream-{batch_id:09d}")
+        ingest_live_feed(lake, batch, _now(), load_id=f"stream-{stream_id(spark, checkpoint)}-{batch_id:09d}")
 
     stream = file_stream(spark, feed_path, schemas.FEED_LINE, max_files)
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
@@ -117,7 +124,7 @@ def stream_transform(
         run_ts = _now()
         for entity in entities:
             fresh = normalize_with_doc_id(batch, entity, run_ts)
-            lake.store.append(f"stream_silver_{entity}", fresh, f"batch-{batch_id:09d}")
+            lake.store.append(f"stream_silver_{entity}", fresh, f"batch-{stream_id(spark, checkpoint)}-{batch_id:09d}")
 
     stream = file_stream(spark, raw_path, schemas.RAW_EVENT, max_files)
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)

@@ -182,7 +182,7 @@ def test_anomaly_gate_refuses_a_bad_day(spark):
     assert gate[date(2025, 3, 2)]["lines"] == 3 and gate[date(2025, 3, 2)]["rejected"] == 1
     assert gate[date(2025, 3, 1)]["proceed"] and not gate[date(2025, 3, 2)]["proceed"]
     lake = jobs.Lake(spark, catalog.new_run_dir(spark, "test_gate"))
-    inserted, report = jobs.ingest_live_feed(lake, feed, RUN_TS)
+    inserted, report = jobs.ingest_live_feed(lake, feed, RUN_TS, max_reject_pct=5.0)
     assert {r["event_id"] for r in inserted.collect()} == {"a1", "a2"}
     assert report.refused_days == [date(2025, 3, 2)] and report.rejected == 1
     assert lake.table("quarantine").count() == 1

@@ -114,7 +114,7 @@ def test_full_reload_twice_gives_same_counts(spark):
 def test_daily_summary_rewrite_replaces_only_its_dates(spark):
     folder = data_dir("sf0.001")
     lake = catalog.lake_for(spark, folder, "test_summary")
-    everything = jobs.write_daily_summary(lake, None, None, RUN_TS).count()
+    everything = jobs.write_daily_summary(lake, *jobs.order_dates(lake.table("fact_orders")), RUN_TS).count()
     again = jobs.write_daily_summary(lake, datetime(2025, 1, 1).date(), datetime(2025, 1, 31).date(), RUN_TS)
     assert again.count() == everything
 
