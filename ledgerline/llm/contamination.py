@@ -25,7 +25,7 @@ from ledgerline.llm.words import _BASE, mix, separator_table, word_hashes
 
 MAX_EDITS = 0.2
 WALKS = 8
-KEYS_PER_WALK = 4
+KEYS_PER_WALK = 12
 PLACES_PER_KEY = 2
 BLOCK_WORDS = 1_000_000
 MATCHES = "array<struct<item_id: bigint, edits: int, first_word: int, n_words: int>>"

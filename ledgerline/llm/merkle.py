@@ -78,14 +78,13 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     def differing(pair: Column, number: Column) -> Column:
         lines = F.arrays_zip(pair["a"]["paragraphs"]["hash"].alias("x"), pair["b"]["paragraphs"]["hash"].alias("y"))
         marked = F.transform(
-            lines, lambda line, i: F.struct(number.alias("section"), i.alias("paragraph"), (~line["0"].eqNullSafe(line["1"])).alias("differs"))
+            lines, lambda line, i: F.struct(number.alias("section"), i.alias("paragraph"), (~line["x"].eqNullSafe(line["y"])).alias("differs"))
         )
         return F.when(pair["a"]["hash"].eqNullSafe(pair["b"]["hash"]), F.array().cast(_CHANGES)).otherwise(
             F.filter(marked, lambda m: m["differs"])
         )
 
-    pairs = F.arrays_zip(a.alias("a"), b.alias("b"))
-    return F.flatten(F.transform(F.transform(pairs, lambda p: F.struct(p["0"].alias("a"), p["1"].alias("b"))), differing))
+    return F.flatten(F.transform(F.arrays_zip(a.alias("a"), b.alias("b")), differing))
 
 
 _CHANGES = "array<struct<section:int,paragraph:int,differs:boolean>>"

@@ -110,6 +110,8 @@ def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, language: np.n
         likelihood.astype(np.float32),
         np.zeros(languages),
     )
+    if not toxic.any() or toxic.all():
+        return model
     # Max pooling hands each document's error to a few words; start from what tells the classes apart.
     model.embedding[:, 0] = _log_odds(rows[learns], buckets[learns], toxic) / 2
     for filters in model.filters:
