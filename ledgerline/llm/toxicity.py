@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.labelled import sample
 from ledgerline.llm.words import separator_table, word_hashes
 
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2500
 BUCKETS = 1 << 16
 PREFIX_BYTES = 4
 DIMENSIONS = 8
@@ -82,12 +82,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(scores) if scores else np.empty(0), -30, 30)))
 
 
-def _log_odds(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _log_odds(firsts: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, learned: np.ndarray) -> np.ndarray:
     """For each bucket how much more often toxic documents have it than clean ones, shrunk for rare buckets."""
-    seen = np.unique(rows.astype(np.int64)[:, None] * (2 * BUCKETS) + buckets)
-    bad = toxic[seen // (2 * BUCKETS)]
-    hits = np.bincount(seen[bad] % (2 * BUCKETS), minlength=2 * BUCKETS)
-    misses = np.bincount(seen[~bad] % (2 * BUCKETS), minlength=2 * BUCKETS)
+    misses, hits = np.zeros((2, 2 * BUCKETS))
+    for document in learned:
+        seen = np.unique(buckets[firsts[document] : firsts[document + 1]])
+        (hits if toxic[document] else misses)[seen] += 1
+    toxic = toxic[learned]
     share = max(toxic.sum(), 1) / max((~toxic).sum(), 1)
     return np.log((hits + 2 * share) / (misses * share + 2 * share))
 
@@ -97,9 +98,8 @@ def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, language: np.n
     rng = np.random.default_rng(5)
     count, languages = len(toxic), int(language.max(initial=0)) + 1
     tuning = np.arange(count) % 5 == 4 if count >= 200 else np.zeros(count, bool)
-    learns = ~tuning[rows]
-    words = np.zeros((BUCKETS, languages))
-    np.add.at(words, (buckets[:, 0], language[rows]), 1)
+    words = np.bincount(buckets[:, 0] * languages + language[rows], minlength=BUCKETS * languages)
+    words = words.reshape(BUCKETS, languages)
     likelihood = np.log((words + 0.1) / (words.sum(0) + 0.1 * BUCKETS))
     model = ToxicityModel(
         rng.normal(0, 0.05, (2 * BUCKETS, DIMENSIONS)).astype(np.float32),
@@ -113,11 +113,11 @@ def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, language: np.n
     if not toxic.any() or toxic.all():
         return model
     # Max pooling hands each document's error to a few words; start from what tells the classes apart.
-    model.embedding[:, 0] = _log_odds(rows[learns], buckets[learns], toxic) / 2
-    for filters in model.filters:
-        filters[0, 0] = 0.5
     firsts = np.searchsorted(rows, np.arange(count + 1))
     learned = np.flatnonzero(~tuning)
+    model.embedding[:, 0] = _log_odds(firsts, buckets, toxic, learned) / 2
+    for filters in model.filters:
+        filters[0, 0] = 0.5
     balance = np.where(toxic, (~toxic).sum() / max(toxic.sum(), 1), 1.0)
     balance /= balance.mean()
     for epoch in range(epochs):
@@ -127,8 +127,13 @@ def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, language: np.n
             own = np.repeat(np.arange(len(batch)), firsts[batch + 1] - firsts[batch])
             _step(model, own, buckets[places], toxic[batch], balance[batch], rate)
     checked = tuning if tuning.any() else np.ones(count, bool)
-    logits = model.pooled(rows, buckets, count) @ model.weights + model.offset
-    guessed = model.language(rows, buckets, count)
+    logits, guessed = np.zeros(count), np.zeros(count, int)
+    for begin in range(0, count, 64):  # a few documents at a time, for the memory's sake
+        end = min(begin + 64, count)
+        part = slice(firsts[begin], firsts[end])
+        some = (rows[part] - begin, buckets[part], end - begin)
+        logits[begin:end] = model.pooled(*some) @ model.weights + model.offset
+        guessed[begin:end] = model.language(*some)
     overall = _cut(logits[checked], toxic[checked], 0.0)
     for k in range(languages):
         mine = checked & (guessed == k)
@@ -212,9 +217,9 @@ def train(
     toxic = found["toxic"].to_numpy(zero_copy_only=False).astype(bool)
     order = np.random.default_rng(1).permutation(len(toxic))
     starts = np.cumsum(lengths) - lengths
-    places = [np.arange(starts[d], starts[d] + lengths[d]) for d in order]
-    buckets = buckets[np.concatenate(places)] if len(places) else np.empty((0, 2), np.int32)
-    return fit(np.repeat(np.arange(len(order)), lengths[order]), buckets, toxic[order], language[order])
+    parts = [buckets[starts[d] : starts[d] + lengths[d]] for d in order]
+    buckets = np.concatenate(parts) if parts else np.empty((0, 2), np.int32)
+    return fit(np.repeat(np.arange(len(order), dtype=np.int32), lengths[order]), buckets, toxic[order], language[order])
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
