@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import _BASE, mix, separator_table, word_hashes
+from ledgerline.llm.words import _BASE, in_slices, mix, separator_table, word_hashes
 
 MAX_EDITS = 0.2
 WALKS = 8
@@ -202,10 +202,7 @@ def contaminations(
             kind = pa.list_(
                 pa.struct([("item_id", pa.int64()), *((n, pa.int32()) for n in ("edits", "first_word", "n_words"))])
             )
-            out: list[list[dict]] = []
-            for begin in range(0, len(texts), 1000):
-                out += index.matches(texts.slice(begin, 1000))
-            return pa.array(out, kind)
+            return in_slices(texts, lambda part: pa.array(index.matches(part), kind))
 
         return find(text)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import saved
-from ledgerline.llm.words import WHITE_SPACE, mix, separator_table, shingle_sets
+from ledgerline.llm.words import WHITE_SPACE, in_slices, mix, separator_table, shingle_sets
 
 COORDINATES = 48
 MISSED_LINKS = 1e-5
@@ -68,6 +68,9 @@ def set_hashes(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 def _shingled(text: Column, words: int) -> Column:
     @F.arrow_udf("struct<n: bigint, set_id: bigint, keys: array<bigint>>")
     def shingle(texts: pa.Array) -> pa.Array:
+        return in_slices(texts, shingle_slice)
+
+    def shingle_slice(texts: pa.Array) -> pa.Array:
         rows, codes = shingle_sets(texts, words, _IN_WORD)
         sizes = np.bincount(rows, minlength=len(texts))
         some = np.flatnonzero(sizes)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import sample
-from ledgerline.llm.words import WHITE_SPACE, separator_table, text_bytes, word_hashes
+from ledgerline.llm.words import WHITE_SPACE, in_slices, separator_table, text_bytes, word_hashes
 
 SAMPLE_ROWS = 6000
 HIDDEN = 12
@@ -118,6 +118,9 @@ def fit_nonnegative(good: np.ndarray, unlabelled: np.ndarray, prior: float, step
 def _features(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
+        return in_slices(texts, feature_rows)
+
+    def feature_rows(texts: pa.Array) -> pa.Array:
         found = text_features(texts)
         return pa.ListArray.from_arrays(pa.array(range(0, found.size + 1, FEATURES), pa.int32()), pa.array(found.ravel()))
 
@@ -156,6 +159,6 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(text_features(texts)))
+        return in_slices(texts, lambda part: pa.array(model.scores(text_features(part))))
 
     return score(text)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import sample
-from ledgerline.llm.words import separator_table, word_hashes
+from ledgerline.llm.words import in_slices, separator_table, word_hashes
 
 SAMPLE_ROWS = 2500
 BUCKETS = 1 << 16
@@ -185,6 +185,9 @@ def _cut(logits: np.ndarray, toxic: np.ndarray, default: float) -> float:
 def _buckets(text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def buckets(texts: pa.Array) -> pa.Array:
+        return in_slices(texts, bucket_rows)
+
+    def bucket_rows(texts: pa.Array) -> pa.Array:
         rows, found = word_buckets(texts)
         ends = np.append(0, np.cumsum(2 * np.bincount(rows, minlength=len(texts))))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel()))
@@ -227,6 +230,6 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts))
+        return in_slices(texts, lambda part: pa.array(model.scores(part)))
 
     return score(text)

@@ -6,12 +6,13 @@ into pieces of bounded size at separators, so memory does not grow with the long
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 21
+SLICE_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -45,6 +46,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def in_slices(texts: pa.Array, apply: Callable[[pa.Array], pa.Array], size: int = SLICE_BYTES) -> pa.Array:
+    """``apply`` to a string column in slices of about ``size`` bytes, so its working memory does not grow with batches."""
+    if not len(texts):
+        return apply(texts)
+    offsets = text_bytes(texts)[1]
+    parts, begin = [], 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
+        parts.append(apply(texts.slice(begin, end - begin)))
+        begin = end
+    return pa.concat_arrays(parts)
+
+
 def _pieces(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE_BYTES that end at a row's end or after a separator."""
     begin, total = 0, len(raw)
