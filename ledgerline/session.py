@@ -18,6 +18,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A JSON object that repeats a key counts with the key's last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows can hold whole documents: small batches keep Python workers small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
