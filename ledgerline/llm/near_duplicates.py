@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.key_filter import split_by_keys
 from ledgerline.llm.scratch import saved
 from ledgerline.llm.words import WHITE_SPACE, in_slices, mix, separator_table, shingle_sets
 
@@ -208,8 +209,11 @@ def near_duplicates(
     repeat a key each get a row. A row without a key is linked with equal texts only, and is kept if
     none of them has a key.
     """
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = saved(rows.select("id", _shingled(F.col("text"), words).alias("s")).select("id", "s.*"), "shingle_sets")
+    rows = documents.select(
+        F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text")
+    )
+    sets = rows.select("id", "text_id", _shingled(F.col("text"), words).alias("s")).select("id", "text_id", "s.*")
+    sets = saved(sets, "shingle_sets")
     nodes = sets.where("set_id is not null").select("set_id", "keys").dropDuplicates(["set_id"])
     least = least_matches(percent / 100)
     posts = nodes.select("set_id", F.explode("keys").alias("key"))
@@ -234,15 +238,17 @@ def near_duplicates(
     clusters = saved(connected_components(candidates), "clusters").withColumnRenamed("node", "set_id")
 
     members = (
-        sets.join(clusters, "set_id")
+        sets.where("id is not null")
+        .join(clusters, "set_id")
         .groupBy("set_id", "component")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"))
-        .where("id is not null")
+        .agg(F.min(F.struct("id", "text_id")).alias("one"), F.first("n").alias("n"))
+        .select("set_id", "component", "one.*", "n")
     )
     members = saved(members, "cluster_members")
     weights = members.groupBy("component").agg(F.sum("n").alias("weight"))
-    members = saved(members.join(weights, "component").select("id", "set_id", "component", "weight"), "cluster_weights")
-    texts = _in_blocks(rows.join(members, "id"), "component", F.ceil(F.col("weight") / F.lit(BLOCK_SHINGLES)))
+    members = saved(members.join(weights, "component").drop("n"), "cluster_weights")
+    clustered, _ = split_by_keys(rows, "id", members)
+    texts = _in_blocks(clustered.join(members, ["id", "text_id"]), "component", F.ceil(F.col("weight") / F.lit(BLOCK_SHINGLES)))
     links = texts.select("component", "lo", "hi", "set_id", "text").mapInArrow(
         _by_group(3, _confirmed(words, percent)), EDGES
     )
@@ -271,5 +277,6 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
     groups = near_duplicates(documents, key, text, **how).where(F.col(key).isNotNull())
     counted = groups.groupBy(key).agg(F.count("*").alias("copies"), F.max("kept").alias("kept"))
     odd = saved(counted.where("copies > 1 or not kept"), "repeated_documents")
-    repeated = documents.join(odd.where("kept").select(key), key, "left_semi").dropDuplicates([key])
-    return documents.join(odd.select(key), key, "left_anti").unionByName(repeated)
+    suspects, others = split_by_keys(documents, key, odd)
+    repeated = suspects.join(odd.where("kept").select(key), key, "left_semi").dropDuplicates([key])
+    return others.unionByName(suspects.join(odd.select(key), key, "left_anti")).unionByName(repeated)

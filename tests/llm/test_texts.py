@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import contamination, merkle, near_duplicates, page_text, quality, quotes, toxicity
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.key_filter import split_by_keys
 from ledgerline.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -70,6 +71,23 @@ def test_near_duplicates_leave_one_row_of_each(spark):
     assert near_duplicates.without_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_a_key_keep_their_own_links(spark):
+    rng = random.Random(5)
+    first, second = (" ".join(words(rng, 60)) for _ in range(2))
+    rows = [(5, first), (5, second), (4, first + " end"), (7, second + " end")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(4, 4), (5, 4), (5, 5), (7, 5)]
+
+
+def test_key_filter_loses_no_row_and_no_partner(spark):
+    rows = spark.range(-2000, 2000).select(F.col("id").alias("key"), F.lit("x").alias("bits"))
+    rows = rows.unionByName(spark.createDataFrame([(None, "y")], "key long, bits string"))
+    keys = spark.range(-2000, 2000, 7).select(F.col("id").alias("key"))
+    maybe, apart = (part.collect() for part in split_by_keys(rows, "key", keys))
+    assert len(maybe) + len(apart) == 4001 and {r["key"] for r in maybe} >= set(range(-2000, 2000, 7))
+    assert len(maybe) < 600 and None in {r["key"] for r in apart}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(n, n + 1) for n in range(1, 60)] + [(100, 101), (101, 100), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
