@@ -46,8 +46,10 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
-    """The keys of the windows of ``length`` words at ``starts``; beyond ``ends`` a window reads blanks."""
+def walk_keys(
+    words: np.ndarray, starts: np.ndarray, length: int, firsts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """The keys of the windows of ``length`` words at ``starts``; before ``firsts`` and from ``ends`` on they read blanks."""
     steps = 2 * length
     rng = np.random.default_rng(length)
     places = rng.integers(0, steps, (WALKS, KEYS_PER_WALK, PLACES_PER_KEY))
@@ -57,7 +59,8 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, length: int, ends: np.ndarr
         at = starts.copy()
         seen = np.zeros((steps, len(starts)), np.uint64)
         for step in range(steps):
-            word = np.where(at < last, words[np.minimum(at, len(words) - 1)], np.uint64(0))
+            inside = (at >= firsts) & (at < last)
+            word = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
             seen[step] = word
             coin = mix(word ^ np.uint64((walk * 1_000_003 + step + 1) * 0x9E3779B1 % 2**63)) >> np.uint64(63)
             at += coin.astype(np.int64)
@@ -110,7 +113,8 @@ class ItemIndex:
             self.items.append((item_id, own, allowed))
             length = self.length(kind)
             table = self.keys.setdefault(kind, defaultdict(list))
-            for key in walk_keys(own, np.zeros(1, np.int64), length, np.array([len(own)]))[0].tolist():
+            begin = np.zeros(1, np.int64)
+            for key in walk_keys(own, begin, length, begin, np.array([len(own)]))[0].tolist():
                 table[key].append(number)
         self.parts = {}
         for gram, rows_ in parts.items():
@@ -124,7 +128,10 @@ class ItemIndex:
         return max(1, int(np.ceil(1.25**kind - 1e-6)))
 
     def windows(self, rows: np.ndarray, words: np.ndarray) -> dict[int, np.ndarray]:
-        """For each class of lengths the places where a window may match."""
+        """For each class of lengths the windows that may match, as pairs of text and place.
+
+        A window belongs to the text that has the part, and begins before it if the text lacks the item's first words.
+        """
         found: dict[int, list[np.ndarray]] = defaultdict(list)
         for gram, (hashes, kinds, offsets) in self.parts.items():
             here = _grams(words, gram)
@@ -133,20 +140,20 @@ class ItemIndex:
             at = np.flatnonzero(right > left)
             counts = right[at] - left[at]
             entry = np.repeat(left[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            start = np.repeat(at, counts) - offsets[entry]
+            at = np.repeat(at, counts)
+            window = np.stack([rows[at], at - offsets[entry]], 1)
             for kind in np.unique(kinds[entry]):
-                found[int(kind)].append(start[kinds[entry] == kind])
-        return {kind: np.unique(np.concatenate(starts)) for kind, starts in found.items()}
+                found[int(kind)].append(window[kinds[entry] == kind])
+        return {kind: np.unique(np.concatenate(windows), axis=0) for kind, windows in found.items()}
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items found in it, each with its closest place."""
         rows, words = word_hashes(texts, _IN_WORD)
         firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for kind, starts in self.windows(rows, words).items():
-            starts = np.unique(np.maximum(starts, 0))
-            row = rows[starts]
-            keys = walk_keys(words, starts, self.length(kind), firsts[row + 1])
+        for kind, windows in self.windows(rows, words).items():
+            row, starts = windows.T
+            keys = walk_keys(words, starts, self.length(kind), firsts[row], firsts[row + 1])
             known = self.known[kind]
             hit = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
             pairs = {

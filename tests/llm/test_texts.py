@@ -114,6 +114,16 @@ def test_benchmark_items_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert {r["n"] for r in nothing.collect()} == {0}
 
 
+def test_an_item_without_its_first_words_is_found_where_a_text_begins():
+    rng = random.Random(8)
+    items = [words(rng, 20) for _ in range(20)]
+    index = contamination.ItemIndex([(n, " ".join(item)) for n, item in enumerate(items)])
+    for missing in (1, 3):
+        texts = [" ".join(part) for item in items for part in (words(rng, 30), item[missing:])]
+        found = [[(m["item_id"], m["edits"], m["first_word"]) for m in row] for row in index.matches(pa.array(texts))]
+        assert found == [row for n in range(20) for row in ([], [(n, missing, 0)])]
+
+
 def test_edit_distance_takes_the_closest_run():
     item = np.array([1, 2, 3, 4], np.uint64)
     assert contamination.edit_distance(item, np.array([9, 1, 2, 4, 9], np.uint64)) == (1, 1, 4)
