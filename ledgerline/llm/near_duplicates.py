@@ -197,18 +197,8 @@ def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
     )
 
 
-def near_duplicates(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Group documents whose shingle sets are linked by 100 * intersection >= percent * union.
-
-    Returns a row per document: the key, n_shingles, component_id (the smallest key that can be
-    reached over links, its own included) and kept (whether that is its own key). Words are runs
-    between ASCII white space with A-Z as a-z. A text of fewer than ``words`` words is one
-    shingle; a null text or one without words has none and is linked with nothing. Rows that
-    repeat a key each get a row. A row without a key is linked with equal texts only, and is kept if
-    none of them has a key.
-    """
+def _labelled(documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """A row per document: id, text_id (a hash of its text), n shingles and the label of its component, null without words."""
     rows = documents.select(
         F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text")
     )
@@ -253,12 +243,27 @@ def near_duplicates(
         _by_group(3, _confirmed(words, percent)), EDGES
     )
     found = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = saved(
-        sets.select("id", "n", "set_id")
+    return saved(
+        sets.select("id", "text_id", "n", "set_id")
         .join(found, "set_id", "left")
-        .select("id", "n", F.coalesce("component", "set_id").alias("label")),
+        .select("id", "text_id", "n", F.coalesce("component", "set_id").alias("label")),
         "labels",
     )
+
+
+def near_duplicates(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Group documents whose shingle sets are linked by 100 * intersection >= percent * union.
+
+    Returns a row per document: the key, n_shingles, component_id (the smallest key that can be
+    reached over links, its own included) and kept (whether that is its own key). Words are runs
+    between ASCII white space with A-Z as a-z. A text of fewer than ``words`` words is one
+    shingle; a null text or one without words has none and is linked with nothing. Rows that
+    repeat a key each get a row. A row without a key is linked with equal texts only, and is kept if
+    none of them has a key.
+    """
+    labelled = _labelled(documents, key, text, words, percent)
     lowest = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
     component = F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return labelled.join(lowest, "label", "left").select(
@@ -269,14 +274,24 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
-    """Leave one document of each component, that with the smallest key; ``how`` goes to near_duplicates.
+def without_near_duplicates(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Leave one document of each component of near_duplicates, that with the smallest key.
 
-    Of rows that repeat a key one is left. Rows without a key stay.
+    Rows that repeat a key are told apart by their texts: each stays unless its own text has another
+    representative. Of rows that repeat both key and text one is left. Rows without a key stay.
     """
-    groups = near_duplicates(documents, key, text, **how).where(F.col(key).isNotNull())
-    counted = groups.groupBy(key).agg(F.count("*").alias("copies"), F.max("kept").alias("kept"))
-    odd = saved(counted.where("copies > 1 or not kept"), "repeated_documents")
+    labelled = _labelled(documents, key, text, words, percent).where("id is not null")
+    own = F.struct("id", "text_id")
+    first = labelled.where("label is not null").groupBy("label").agg(F.min(own).alias("first"))
+    counted = labelled.groupBy("id", "text_id", "label").agg(F.count("*").alias("copies")).join(first, "label", "left")
+    counted = counted.withColumn("kept", F.col("label").isNull() | (F.col("first") == own))
+    odd = counted.where("copies > 1 or not kept").select(F.col("id").alias(key), F.col("text_id").alias("_text_id"), "kept")
+    odd = saved(odd, "repeated_documents")
     suspects, others = split_by_keys(documents, key, odd)
-    repeated = suspects.join(odd.where("kept").select(key), key, "left_semi").dropDuplicates([key])
-    return others.unionByName(suspects.join(odd.select(key), key, "left_anti")).unionByName(repeated)
+    suspects = suspects.withColumn("_text_id", F.xxhash64(text))
+    both = [key, "_text_id"]
+    repeated = suspects.join(odd.where("kept").select(both), both, "left_semi").dropDuplicates(both)
+    left = suspects.join(odd.select(both), both, "left_anti").unionByName(repeated)
+    return others.unionByName(left.drop("_text_id"))

@@ -79,6 +79,15 @@ def test_rows_that_repeat_a_key_keep_their_own_links(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(4, 4), (5, 4), (5, 5), (7, 5)]
 
 
+def test_rows_that_repeat_a_key_are_removed_by_their_own_text(spark):
+    rng = random.Random(6)
+    first, second, third, fourth = (" ".join(words(rng, 60)) for _ in range(4))
+    rows = [(5, first), (5, second), (4, first + " end"), (7, second + " end"), (8, third), (8, fourth), (8, fourth), (9, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(tuple(r) for r in near_duplicates.without_near_duplicates(documents).collect() if r["text"])
+    assert left == sorted([(4, first + " end"), (5, second), (8, third), (8, fourth)])
+
+
 def test_key_filter_loses_no_row_and_no_partner(spark):
     rows = spark.range(-2000, 2000).select(F.col("id").alias("key"), F.lit("x").alias("bits"))
     rows = rows.unionByName(spark.createDataFrame([(None, "y")], "key long, bits string"))
