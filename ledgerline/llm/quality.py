@@ -135,18 +135,18 @@ def _matrix(rows: DataFrame, text: str) -> np.ndarray:
 def train(
     documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS
 ) -> QualityModel:
-    """Fit on at most ``rows`` trusted good documents and as many without a label.
+    """Fit on at most ``rows`` trusted good documents and as many drawn from all documents.
 
-    ``labels`` has the key and quality (1: good). The class prior is the share of good ones among
-    the labels given, kept between 0.05 and 0.95. If there are no good or no other documents to
-    learn from, the model gives every text the prior.
+    ``labels`` has the key and quality (1: good). The draw from all documents does not look at
+    labels, so it has good and bad ones in their true shares even if every document is labelled.
+    The class prior is the share of good ones among the labels given, kept between 0.05 and 0.95.
+    If there are no good documents to learn from, the model gives every text the prior.
     """
     known = labels.where("quality is not null").select(key, "quality").dropDuplicates([key])
     share = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     prior = min(0.95, max(0.05, share if share is not None else 0.5))
     good = _matrix(sample(documents.select(key, text), known.where("quality = 1").select(key), key, rows), text)
-    others = documents.select(key).join(labels.select(key), key, "left_anti")
-    unlabelled = _matrix(sample(documents.select(key, text), others, key, rows), text)
+    unlabelled = _matrix(sample(documents.select(key, text), documents.select(key), key, rows), text)
     if not len(good) or not len(unlabelled):
         flat = np.zeros(FEATURES)
         bias = float(np.log(prior / (1 - prior)))

@@ -151,6 +151,15 @@ def test_quality_is_learned_from_good_and_unlabelled_texts():
     assert len(odd) == len(ODD_TEXTS) and np.isfinite(odd).all()
 
 
+def test_quality_is_learned_if_every_document_has_a_label(spark):
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, 60)).capitalize() + "." if n % 2 else "!! ".join(words(rng, 60)).upper() for n in range(400)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.train(documents, documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")))
+    good = model.scores(quality.text_features(pa.array(texts))) >= 0.5
+    assert (good == (np.arange(400) % 2 == 1)).mean() > 0.97
+
+
 def test_toxicity_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
