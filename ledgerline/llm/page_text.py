@@ -1,11 +1,11 @@
-"""Main text of web pages: what a host repeats from page to page is found with suffix arrays and left out.
+"""Main text of web pages: passages that a host repeats from page to page are found and left out.
 
-The pages of a host are laid end to end as streams of tokens, a mark for each container before its
-words. Sorting all suffixes brings equal passages together; tokens in a long passage that distinct
-pages share are covered. A container whose words are mostly covered (a menu, an advert slot, a
-footer) is boilerplate on that host, and the rest of each page is its text. What the markup states
+A page is a stream of tokens, a mark for each container before its words. A run of PASSAGE_TOKENS
+tokens that two pages of a host have is repeated, and so are its tokens. They are taken out of each
+page's text, and what only that page says stays, whatever container it is in. What the markup states
 outright is taken at its word: an article is never boilerplate, even if another page repeats it, and
-scripts, menus, forms and the like are never text, even on a host with a single page.
+scripts, menus, forms and the like are never text, even on a host with a single page. So repeats are
+searched among all pages of a host, but only for blocks on which the markup is silent.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.key_filter import split_by_keys
 from ledgerline.llm.scratch import saved
-from ledgerline.llm.words import WHITE_SPACE, separator_table, word_hashes
+from ledgerline.llm.words import _BASE, WHITE_SPACE, mix, separator_table, word_hashes
 
 PASSAGE_TOKENS = 8
-COVERED_SHARE = 0.5
-SHARD_BYTES = 4_000_000
 _IN_WORD = separator_table(WHITE_SPACE)
 
 #: Elements whose content is never text.
@@ -61,6 +60,11 @@ class Block:
     aside: bool
     text: str
 
+    @property
+    def undecided(self) -> bool:
+        """Whether the markup leaves open if this is text."""
+        return not self.main and not self.aside
+
 
 def page_blocks(page: str) -> Iterator[Block]:
     """The blocks of a page in order, character references decoded and white space made single."""
@@ -106,85 +110,62 @@ def page_blocks(page: str) -> Iterator[Block]:
     yield from block()
 
 
-def covered_tokens(tokens: np.ndarray, pages: np.ndarray, length: int = PASSAGE_TOKENS) -> np.ndarray:
-    """Which tokens lie in a passage of at least ``length`` tokens that two distinct pages have.
+def page_passages(pages: list[list[Block]], undecided: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of PASSAGE_TOKENS tokens of each page: page index, place of the first token, and hash.
 
-    Builds the suffix array of the stream, as far as the first ``length`` tokens order it, by
-    doubling; suffixes that agree in them are neighbours.
+    With ``undecided``, only runs that reach into an undecided block.
     """
-    n = len(tokens)
-    covered = np.zeros(n, bool)
-    if n < length:
-        return covered
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64) + 1
-    depth = 1
-    while depth < length:
-        step = min(depth, length - depth)
-        ahead = np.zeros(n, np.int64)
-        ahead[:-step] = rank[step:]
-        pair = rank * (n + 2) + ahead
-        order = np.argsort(pair, kind="stable")
-        new = np.concatenate([[0], np.cumsum(pair[order[1:]] != pair[order[:-1]])])
-        rank = np.empty(n, np.int64)
-        rank[order] = new + 1
-        depth += step
-    order = order[(order + length <= n)]
-    order = order[pages[order] == pages[order + length - 1]]
-    if not len(order):
-        return covered
-    starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    lowest, highest = (f.reduceat(pages[order], starts) for f in (np.minimum, np.maximum))
-    shared = np.repeat(lowest < highest, np.diff(starts, append=len(order)))
-    edges = np.zeros(n + 1, np.int64)
-    np.add.at(edges, order[shared], 1)
-    np.add.at(edges, order[shared] + length, -1)
-    return np.cumsum(edges[:-1]) > 0
-
-
-def _streams(page: Column) -> Column:
-    """Each page as 16-bit tokens, and its containers with the number of tokens of each block."""
-
-    @F.arrow_udf("struct<tokens: binary, containers: array<string>, sizes: array<int>>")
-    def streams(pages: pa.Array) -> pa.Array:
-        found = [list(page_blocks(p.as_py() or "")) for p in pages]
-        blocks = [b for page in found for b in page]
-        rows, words = word_hashes(pa.array([f"<{b.container.replace(' ', '.')}> {b.text}" for b in blocks], pa.string()), _IN_WORD)
-        sizes = np.bincount(rows, minlength=len(blocks)).astype(np.int32)
-        ends = np.append(0, np.cumsum([len(page) for page in found])).astype(np.int32)
-        bytes_at = 2 * np.append(0, np.cumsum(sizes, dtype=np.int64))[ends]
-        data = (words >> np.uint64(48)).astype("<u2").tobytes()
-        offsets = pa.array(ends)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array([data[a:b] for a, b in zip(bytes_at[:-1], bytes_at[1:], strict=True)], pa.binary()),
-                pa.ListArray.from_arrays(offsets, pa.array([b.container for b in blocks], pa.string())),
-                pa.ListArray.from_arrays(offsets, pa.array(sizes)),
-            ],
-            ["tokens", "containers", "sizes"],
-        )
-
-    return streams(page)
-
-
-def _coverage(rows: pa.Table) -> pa.Table:
-    """For one shard of a host: the tokens of each container and how many of them are covered."""
-    streams = [np.frombuffer(t, "<u2") for t in rows["tokens"].to_pylist()]
-    tokens = np.concatenate(streams)
-    pages = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
-    sizes = np.concatenate([rows["sizes"].combine_chunks().flatten().to_numpy(), np.zeros(0, np.int32)])
-    names, number = np.unique(
-        rows["containers"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(str), return_inverse=True
-    )
-    owner = np.repeat(number, sizes)
-    covered = covered_tokens(tokens, pages)
-    return pa.table(
-        {
-            "host": pa.array([rows["host"][0].as_py()] * len(names), pa.string()),
-            "container": pa.array(names.tolist(), pa.string()),
-            "tokens": pa.array(np.bincount(owner, minlength=len(names)), pa.int64()),
-            "covered": pa.array(np.bincount(owner[covered], minlength=len(names)), pa.int64()),
-        }
-    )
+    blocks = [(n, b) for n, page in enumerate(pages) for b in page]
+    none = np.empty(0, np.int64)
+    if not blocks:
+        return none, none, none.view(np.uint64)
+    texts = [f"<{'.'.join(b.container.split())}> {b.text}" for _, b in blocks]
+    rows, words = word_hashes(pa.array(texts, pa.string()), _IN_WORD)
+    page = np.array([n for n, _ in blocks])[rows]
+    count = max(len(words) - PASSAGE_TOKENS + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for k in range(PASSAGE_TOKENS):
+        hashes = mix(hashes * _BASE + words[k : k + count])
+    wanted = page[:count] == page[len(page) - count :]
+    if undecided:
+        before = np.append(0, np.cumsum(np.array([b.undecided for _, b in blocks])[rows]))
+        wanted &= before[len(before) - count :] > before[:count]
+    at = np.flatnonzero(wanted)
+    return page[at], at - np.searchsorted(page, page[at]), hashes[at]
+
+
+def _listed(page: np.ndarray, count: int, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(page, np.arange(count + 1)), pa.int32()), values)
+
+
+def _undecided_passages(page: Column, host_id: Column) -> Column:
+    """Where each page has passages that are left out if its host repeats them."""
+
+    @F.arrow_udf("array<struct<place: int, passage: bigint>>")
+    def undecided(bodies: pa.Array, hosts: pa.Array) -> pa.Array:
+        pages = [list(page_blocks(b.as_py() or "")) for b in bodies]
+        page, place, hashes = page_passages([p if any(b.undecided for b in p) else [] for p in pages], True)
+        passage = mix(hashes ^ hosts.to_numpy(zero_copy_only=False).view(np.uint64)[page]).view(np.int64)
+        both = pa.StructArray.from_arrays([pa.array(place, pa.int32()), pa.array(passage)], ["place", "passage"])
+        return _listed(page, len(bodies), both)
+
+    return undecided(page, host_id)
+
+
+def _distinct_passages(page: Column, host_id: Column) -> Column:
+    """All passages of each page, each once."""
+
+    @F.arrow_udf("array<bigint>")
+    def distinct(bodies: pa.Array, hosts: pa.Array) -> pa.Array:
+        page, _, hashes = page_passages([list(page_blocks(b.as_py() or "")) for b in bodies], False)
+        passage = mix(hashes ^ hosts.to_numpy(zero_copy_only=False).view(np.uint64)[page])
+        order = np.lexsort((passage, page))
+        page, passage = page[order], passage[order]
+        new = np.ones(len(page), bool)
+        new[1:] = (page[1:] != page[:-1]) | (passage[1:] != passage[:-1])
+        return _listed(page[new], len(bodies), pa.array(passage[new].view(np.int64)))
+
+    return distinct(page, host_id)
 
 
 def host_of(url: Column) -> Column:
@@ -192,33 +173,52 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def host_boilerplate(pages: DataFrame) -> DataFrame:
-    """For each host the containers that hold mostly repeated passages; takes columns host and html.
+def repeated_places(pages: DataFrame) -> DataFrame:
+    """Where pages have passages that another page of their host has too, in undecided blocks.
 
-    Large hosts are dealt into shards by page, each with a suffix array of its own; a container's
-    share is taken over all of them.
+    Takes the columns host_id, body_id (hashes of the host and of the page) and html. Returns host_id,
+    body_id and places, the first tokens of the passages. Equal pages share a row, and repeat each other.
     """
-    weights = pages.groupBy("host").agg(F.sum(F.length("html")).alias("weight"))
-    weights = saved(weights.where("weight is not null"), "host_weights")
-    shards = F.ceil(F.col("weight") / F.lit(SHARD_BYTES))
-    return (
-        pages.join(weights, "host")
-        .select("host", F.pmod(F.xxhash64("html"), F.greatest(shards, F.lit(1))).alias("shard"), _streams(F.col("html")).alias("s"))
-        .select("host", "shard", "s.*")
-        .groupBy("host", "shard")
-        .applyInArrow(_coverage, "host string, container string, tokens long, covered long")
-        .groupBy("host", "container")
-        .agg(F.sum("tokens").alias("tokens"), F.sum("covered").alias("covered"))
-        .where(F.col("covered") >= COVERED_SHARE * F.col("tokens"))
-        .groupBy("host")
-        .agg(F.collect_set("container").alias("boilerplate"))
+    asked = saved(
+        pages.select("host_id", "body_id", _undecided_passages(F.col("html"), F.col("host_id")).alias("found")).where(F.size("found") > 0),
+        "undecided_passages",
     )
+    places = asked.dropDuplicates(["host_id", "body_id"]).select("host_id", "body_id", F.inline("found"))
+    near, _ = split_by_keys(pages, "host_id", asked.select("host_id"))
+    had = near.select(F.explode(_distinct_passages(F.col("html"), F.col("host_id"))).alias("passage"))
+    had, _ = split_by_keys(had, "passage", asked.select(F.explode("found.passage").alias("passage")))
+    shared = saved(had.groupBy("passage").agg(F.count("*").alias("pages")).where("pages > 1").select("passage"), "repeated_passages")
+    return places.join(shared, "passage").groupBy("host_id", "body_id").agg(F.collect_set("place").alias("places"))
 
 
-def main_text(page: str, boilerplate: set[str]) -> str:
-    """The blocks of a page that are its own, joined by empty lines."""
-    kept = (b.text for b in page_blocks(page) if not b.aside and (b.main or b.container not in boilerplate))
-    return "\n\n".join(kept)
+def own_words(words: list[str], repeated: np.ndarray) -> str:
+    """The words of a block without repeated runs.
+
+    A shorter run than PASSAGE_TOKENS stays unless it is the whole block: it only happens to border on a passage.
+    """
+    edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0))
+    keep = np.ones(len(words), bool)
+    for begin, end in edges.reshape(-1, 2):
+        if end - begin >= min(PASSAGE_TOKENS, len(words)):
+            keep[begin:end] = False
+    return " ".join(word for word, own in zip(words, keep, strict=True) if own)
+
+
+def main_text(page: str, places: list[int]) -> str:
+    """The blocks of a page without what its host repeats at ``places``, joined by empty lines."""
+    blocks = list(page_blocks(page))
+    if not places:
+        return "\n\n".join(b.text for b in blocks if not b.aside)
+    split = [b.text.split(" ") for b in blocks]
+    repeated = np.zeros(sum(len(words) + 1 for words in split), bool)
+    for place in places:
+        repeated[place : place + PASSAGE_TOKENS] = True
+    kept, at = [], 0
+    for block, words in zip(blocks, split, strict=True):
+        if not block.aside:
+            kept.append(own_words(words, repeated[at + 1 : at + 1 + len(words)]) if block.undecided else block.text)
+        at += len(words) + 1
+    return "\n\n".join(text for text in kept if text)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", out: str = "main_text") -> DataFrame:
@@ -226,14 +226,17 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", ou
 
     Other columns stay as they are, and one of the name ``out`` is replaced.
     """
-    pages = pages.withColumn("_host", host_of(F.col(url)))
-    known = saved(host_boilerplate(pages.select(F.col("_host").alias("host"), F.col(page).alias("html"))), "host_layouts")
+    pages = pages.withColumn("_host_id", F.xxhash64(host_of(F.col(url)))).withColumn("_body_id", F.xxhash64(page))
+    ids = [F.col("_host_id").alias("host_id"), F.col("_body_id").alias("body_id")]
+    found = repeated_places(pages.select(*ids, F.col(page).alias("html")))
+    found = saved(found.withColumnsRenamed({"host_id": "_host_id", "body_id": "_body_id", "places": "_places"}), "repeated_places")
 
     @F.arrow_udf("string")
-    def text(bodies: pa.Array, boilerplate: pa.Array) -> pa.Array:
-        rows = zip(bodies, boilerplate, strict=True)
-        return pa.array([main_text(b.as_py() or "", set(names.as_py() or ())) for b, names in rows], pa.string())
-
-    known = known.select(F.col("host").alias("_known"), F.col("boilerplate").alias("_boilerplate"))
-    joined = pages.join(known, pages["_host"] == known["_known"], "left")
-    return joined.withColumn(out, text(F.col(page), F.col("_boilerplate"))).drop("_host", "_known", "_boilerplate")
+    def text(bodies: pa.Array, places: pa.Array) -> pa.Array:
+        rows = zip(bodies, places, strict=True)
+        return pa.array([main_text(b.as_py() or "", at.as_py() or []) for b, at in rows], pa.string())
+
+    some, others = split_by_keys(pages, "_body_id", found)
+    joined = some.join(found, ["_host_id", "_body_id"], "left")
+    rows = joined.unionByName(others.withColumn("_places", F.lit(None).cast("array<int>")))
+    return rows.withColumn(out, text(F.col(page), F.col("_places"))).drop("_host_id", "_body_id", "_places")

@@ -197,20 +197,39 @@ def test_page_text_keeps_what_is_the_pages_own(spark):
     assert found[98] == "" and found[99] == "<p" and len(found) == len(rows)
 
 
-def test_covered_tokens_equal_a_search_of_all_windows():
-    rng = np.random.default_rng(4)
-    tokens = rng.integers(0, 3, 300)
-    pages = np.sort(rng.integers(0, 12, 300))
-    places = {}
-    for at in range(300 - 5 + 1):
-        if pages[at] == pages[at + 4]:
-            places.setdefault(tuple(tokens[at : at + 5]), []).append(at)
-    want = np.zeros(300, bool)
-    for starts in places.values():
-        if len({pages[at] for at in starts}) > 1:
-            for at in starts:
-                want[at : at + 5] = True
-    assert (page_text.covered_tokens(tokens, pages, 5) == want).all()
+def test_repeated_places_equal_a_search_of_all_windows(spark):
+    rng, size = random.Random(4), page_text.PASSAGE_TOKENS
+    bodies = [" ".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(12)] + ["b a b b a a a b b b a b a b"] * 2
+    rows = [(n % 2, n if n < 12 else 12, f"<p>{body}</p>") for n, body in enumerate(bodies)] + [(0, 12, f"<p>{bodies[12]}</p>")]
+    having = {}
+    for number, (host, _, page) in enumerate(rows):
+        tokens = ["<body>", *page[3:-4].split()]
+        for at in range(len(tokens) - size + 1):
+            having.setdefault((host, *tokens[at : at + size]), []).append((number, at))
+    want = {}
+    for places in having.values():
+        if len({number for number, _ in places}) > 1:
+            for number, at in places:
+                want.setdefault(rows[number][:2], set()).add(at)
+    pages = spark.createDataFrame(rows, "host_id long, body_id long, html string")
+    found = {(r["host_id"], r["body_id"]): set(r["places"]) for r in page_text.repeated_places(pages).collect()}
+    assert found == want and len(want) > 5
+
+
+def test_repeats_are_left_out_and_unique_text_stays_on_a_host_of_any_size(spark):
+    rng = random.Random(7)
+    notice, filler = " ".join(words(rng, 20)), "<!--" + "x" * 300_000 + "-->"
+    own = [" ".join(words(rng, 12)) for _ in range(40)]
+    copied = " ".join(words(rng, 400))
+    bodies = [f"<div class='story'><p>{text}</p><p>{copied if n > 20 else text[::-1]}</p></div>" for n, text in enumerate(own)]
+    bodies[3] += f"<div class='end'>{notice}</div>"
+    bodies[17] += f"<div class='other'>{own[17][::-1]} {notice}</div>"
+    rows = [(n, f"https://big.example/{n}", body + filler) for n, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["main_text"] for r in page_text.extract_main_text(pages).collect()}
+    assert found[3] == f"{own[3]}\n\n{own[3][::-1]}"
+    assert found[17] == f"{own[17]}\n\n{own[17][::-1]}\n\n{own[17][::-1]}"
+    assert all(found[n] == own[n] for n in range(21, 40))
 
 
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
