@@ -279,3 +279,32 @@ def test_messages_are_ordered_by_what_they_quote(spark):
         "e": ("e", None, 0), "f": ("f", None, 0), None: (None, None, 0),
     }
     assert found["b"]["own_text"] == "I am." and found["c"]["own_text"] == "Me too" and found["c"]["levels"] == 2
+
+
+def test_quotes_link_to_the_latest_writer_wrapped_anew_or_deeper(spark):
+    # Made-up mail: a frequent line, a quote with other line ends, and a reply to a message that is missing.
+    messages = [
+        ("a", 1, "Thanks"),
+        ("b", 2, "Thanks"),
+        ("c", 3, "> Thanks\nWelcome"),
+        ("d", 4, "The meeting is moved to\nThursday at nine."),
+        ("e", 5, "> The meeting is\n> moved to Thursday\n> at nine.\n\nFine"),
+        ("f", 6, "> Nobody has this\n> > Fine\n> > > Thanks\nLate"),
+    ]
+    rows = spark.createDataFrame(messages, "message_id string, sent long, text string").withColumn("channel", F.lit("list"))
+    found = {r["message_id"]: r["reply_to"] for r in quotes.conversations(rows).collect()}
+    assert found == {"a": None, "b": None, "c": "b", "d": None, "e": "d", "f": "e"}
+
+
+def test_sources_of_frequent_passages_are_the_same_in_slices(spark):
+    rng = random.Random(9)
+    rows = [(n, rng.randrange(150), int(rng.random() < 0.9), rng.choice([1, 1, 1, 2]), 1) for n in range(400)]
+    want = {}
+    for n, sent, level, passage, _ in rows:
+        writers = [(s, i) for i, s, own, p, _ in rows if own == 0 and p == passage and s < sent]
+        if level and writers:
+            want[n] = max(writers)
+    passages = spark.createDataFrame(rows, "id long, sent long, level int, passage long, size int")
+    for slice_rows in (7, 10_000):
+        found = quotes.with_sources(passages, slice_rows, 1).collect()
+        assert {r["id"]: tuple(r["source"]) for r in found} == want and len(found) == len(want)
