@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import merkle, near_duplicates, quality, toxicity, warc
+from ledgerline.llm import licenses, merkle, near_duplicates, quality, toxicity, warc
 from ledgerline.llm.byte_bpe import decoded_bytes, token_ids
 from ledgerline.llm.contamination import contaminations
 from ledgerline.llm.labelled import held_out
+from ledgerline.llm.lexical_search import rank_documents
 from ledgerline.llm.page_text import extract_main_text
 from ledgerline.llm.token_files import token_file_index, write_token_files
 from ledgerline.session import new_run_dir
@@ -112,3 +113,34 @@ def merkle_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         merkle.likeness(F.col("leaves"), merkle.leaves(F.col("tree"))).alias("near_edited"),
         merkle.likeness(F.col("leaves"), F.coalesce("next_leaves", F.array().cast("array<bigint>"))).alias("near_next"),
     )
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence names and wordings in every document; the score is the share of its words that stand in them."""
+    templates = {label: [phrase] for label, phrase in licenses.NAMES.items()} | licenses.WORDINGS
+    scanned = read_table(spark, root, "documents").select(
+        "doc_id", licenses.license_matches(F.col("text"), templates).alias("scan")
+    )
+    matches = F.col("scan.matches")
+    named = F.filter(matches, lambda m: m["label"].isin(*licenses.NAMES))
+    places = F.transform(named, lambda m: m["first_word"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda m: m["label"]))), ",")
+
+    covered = licenses.covered_words(matches) / F.greatest(F.col("scan.n_words"), F.lit(1))
+    return scanned.select(
+        "doc_id",
+        F.col("scan.n_words").alias("n_words"),
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(matches).alias("labels"),
+        covered.alias("score"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -46,17 +46,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A string column in slices of about ``size`` bytes, one row at least."""
+    offsets, begin = text_bytes(texts)[1], 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
+        yield texts.slice(begin, end - begin)
+        begin = end
+
+
 def in_slices(texts: pa.Array, apply: Callable[[pa.Array], pa.Array], size: int = SLICE_BYTES) -> pa.Array:
     """``apply`` to a string column in slices of about ``size`` bytes, so its working memory does not grow with batches."""
     if not len(texts):
         return apply(texts)
-    offsets = text_bytes(texts)[1]
-    parts, begin = [], 0
-    while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
-        parts.append(apply(texts.slice(begin, end - begin)))
-        begin = end
-    return pa.concat_arrays(parts)
+    return pa.concat_arrays([apply(part) for part in slices(texts, size)])
 
 
 def _pieces(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Iterator[tuple[int, int]]:
