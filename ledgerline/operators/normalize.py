@@ -44,9 +44,14 @@ from ledgerline.specs import (
 DOC = "_doc"
 
 
+def names_entity(event_type: Column, word: str) -> Column:
+    """Whether an event type contains an entity's word, ignoring case."""
+    return F.lower(event_type).contains(word.lower())
+
+
 def route_by_entity(raw: DataFrame, word: str) -> DataFrame:
     """Raw events whose event_type contains ``word``, ignoring case; null types never match."""
-    return raw.where(F.lower(F.col("event_type")).contains(word.lower()))
+    return raw.where(names_entity(F.col("event_type"), word))
 
 
 def with_parsed_payload(events: DataFrame) -> DataFrame:

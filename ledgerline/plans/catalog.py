@@ -8,8 +8,7 @@ fresh folder below the cluster's checkpoint directory and return what they
 wrote, read back from storage; the input folder is never modified.
 
 Run times and date ranges are parameters; when a caller gives none, the
-functions use ``DEFAULT_RUN_TS`` (a fixed processing time, so that repeated
-runs give identical output) and the whole date range of the data.
+functions run as of now and over the whole date range of the data.
 """
 
 from __future__ import annotations
@@ -24,15 +23,12 @@ from ledgerline.operators import analysis, dimensions, ingest, marts, normalize,
 from ledgerline.operators.merge import merge_orders as merge_orders_plan
 from ledgerline.operators.merge import new_by_key, upsert, upsert_counts
 from ledgerline.plans import jobs
+from ledgerline.run_time import run_time
 from ledgerline.session import new_run_dir
 from ledgerline.sources.feed import classify_lines, quarantine, staged_lines
 from ledgerline.sources.files import with_file_name
 from ledgerline.sources.tables import read_table, table_path
 
-# Processing time used when the caller names none: the midnight after the
-# newest feed day, so that every stored event counts as received.
-DEFAULT_RUN_TS = datetime(2025, 3, 17, tzinfo=timezone.utc)
-
 SEEDED_TABLES = ["raw_events", "fact_orders", "fact_payments", "fact_refunds", "fact_shipments", "load_marks"]
 
 
@@ -57,8 +53,9 @@ def _batch(spark: SparkSession, root: str, entity: str, run_ts: datetime) -> Dat
 # -- sources and admission -------------------------------------------------------------------
 
 
-def admit_live_events(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def admit_live_events(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Feed lines as admitted raw events (repeats kept), restamped with the run time; rejects go to quarantine."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "admit_live_events")
     lines = lake.store.append("feed_staging", staged_lines(_t(spark, root, "feed_lines"), run_ts), "admission")
     rejects = lines.where(F.col("verdict") != "admitted").withColumn("reason", F.col("verdict"))
@@ -75,19 +72,21 @@ def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return lake.store.append("quarantine", rejects, "inspection")
 
 
-def anomaly_gate(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def anomaly_gate(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Load the feed days with at most 5% bad lines; returns each day's share and whether it was loaded."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "anomaly_gate")
     jobs.ingest_live_feed(lake, _t(spark, root, "feed_lines"), run_ts, max_reject_pct=5.0)
     return quality.anomaly_gate(_t(spark, root, "feed_lines"))
 
 
-def raw_insert_if_absent(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def raw_insert_if_absent(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Per admitted feed line: inserted, already_stored or repeat_in_batch; the inserted events are stored.
 
     The outcomes are judged against the store as it was before this load and
     written first; the load then appends exactly the lines marked inserted.
     """
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "raw_insert_if_absent")
     feed = _t(spark, root, "feed_lines")
     outcomes = lake.store.append(
@@ -99,8 +98,9 @@ def raw_insert_if_absent(spark: SparkSession, root: str, run_ts: datetime = DEFA
     return outcomes
 
 
-def live_ingest(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def live_ingest(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Ingest the feed into a copy-on-write raw store; returns the inserted events."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "live_ingest")
     inserted, _ = jobs.ingest_live_feed(lake, _t(spark, root, "feed_lines"), run_ts)
     return inserted
@@ -112,8 +112,9 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backfill_by_day(lake, _t(spark, root, "feed_lines"))
 
 
-def bootstrap_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def bootstrap_load(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Load historical export records into the raw store; returns the inserted events."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "bootstrap_load")
     inserted, _ = jobs.load_historical(lake, _t(spark, root, "bootstrap_records"), run_ts)
     return inserted
@@ -142,8 +143,9 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
 # -- historical records --------------------------------------------------------------------------
 
 
-def wrap_historical(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def wrap_historical(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Every historical export record in the six-field raw envelope, with its content-derived event id."""
+    run_ts = run_time(run_ts)
     return ingest.wrap_historical(_t(spark, root, "bootstrap_records"), run_ts)
 
 
@@ -158,8 +160,9 @@ def event_type_from_file(spark: SparkSession, root: str) -> DataFrame:
     return files.select("export_file", ingest.event_type_from_file(F.col("file_name")).alias("event_type"))
 
 
-def infer_event_time(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def infer_event_time(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Each historical record's event time: the first time-like key present, else the run time."""
+    run_ts = run_time(run_ts)
     return wrap_historical(spark, root, run_ts).select("export_file", "position", "event_time")
 
 
@@ -191,43 +194,49 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return normalize.parse_event_times(_t(spark, root, "raw_events"))
 
 
-def normalize_orders(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_orders(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Silver orders: one current row per order id, columns resolved from the vendors' key names."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "normalize_orders")
     batch = normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts)
     return jobs.write_silver(lake, "orders", batch, run_ts)
 
 
-def normalize_payments(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_payments(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Silver payments: one row per payment id; status kept as received."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "normalize_payments")
     batch = normalize.normalize_payments(_t(spark, root, "raw_events"), run_ts)
     return jobs.write_silver(lake, "payments", batch, run_ts)
 
 
-def normalize_refunds(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_refunds(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Silver refunds: one row per refund id, with a stable surrogate id where the source has none."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "normalize_refunds")
     batch = normalize.normalize_refunds(_t(spark, root, "raw_events"), run_ts)
     return jobs.write_silver(lake, "refunds", batch, run_ts)
 
 
-def normalize_shipments(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_shipments(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Silver shipments: one row per shipment id with last status and dispatch/delivery milestones."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "normalize_shipments")
     batch = normalize.normalize_shipments(_t(spark, root, "raw_events"), run_ts)
     return jobs.write_silver(lake, "shipments", batch, run_ts)
 
 
-def normalize_orders_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_orders_batch_mode(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Orders by the legacy batch-wide rule: one alias per column for the whole batch."""
+    run_ts = run_time(run_ts)
     return normalize.normalize_orders_batch_mode(_t(spark, root, "raw_events"), run_ts)
 
 
 def normalize_orders_keep_non_null(
-    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession, root: str, run_ts: datetime | None = None
 ) -> DataFrame:
     """Orders where a sparse update cannot erase known values: latest known changing fields, first known fixed ones."""
+    run_ts = run_time(run_ts)
     return normalize.normalize_orders_keep_non_null(_t(spark, root, "raw_events"), run_ts)
 
 
@@ -248,14 +257,16 @@ def shipment_last_status(spark: SparkSession, root: str) -> DataFrame:
     return normalize.shipment_update_rows(_t(spark, root, "raw_events")).select("doc_id", "status")
 
 
-def incremental_extract(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def incremental_extract(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Per entity, the raw events after its high-water mark and up to the run time."""
+    run_ts = run_time(run_ts)
     batches = jobs.extract_batches(_t(spark, root, "raw_events"), _marks(spark, root), run_ts)
     return batches.select("entity", "doc_id")
 
 
-def dates_to_refresh(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def dates_to_refresh(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Summary dates an incremental batch can change (late events included), with the entities that touch each."""
+    run_ts = run_time(run_ts)
     batches = {e: _batch(spark, root, e, run_ts) for e in ("orders", "payments", "refunds")}
     return analysis.dates_to_refresh(batches)
 
@@ -263,8 +274,9 @@ def dates_to_refresh(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_
 # -- warehouse tables and jobs ------------------------------------------------------------------------
 
 
-def silver_upsert(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def silver_upsert(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Upsert the incremental orders batch into a silver table that starts as fact_orders."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "silver_upsert")
     batch = lake.store.append("batch_orders", _batch(spark, root, "orders", run_ts), jobs.load_id_of(run_ts))
     target = lake.table("fact_orders")
@@ -278,22 +290,25 @@ def silver_upsert(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN
 
 
 def merge_orders(
-    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, keep_non_null: bool = False
+    spark: SparkSession, root: str, run_ts: datetime | None = None, keep_non_null: bool = False
 ) -> DataFrame:
     """Merge the incremental orders batch into fact_orders; returns fact_orders after the merge."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "merge_orders")
     batch = jobs.entity_batch(_t(spark, root, "raw_events"), _marks(spark, root), "orders", run_ts, keep_non_null)
     batch = lake.store.append("batch_orders", batch, jobs.load_id_of(run_ts))
     return lake.store.replace("fact_orders", merge_orders_plan(lake.table("fact_orders"), batch, keep_non_null))
 
 
-def merge_orders_keep_non_null(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def merge_orders_keep_non_null(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Merge the incremental orders batch so that no known value is lost and late creation events fill gaps."""
+    run_ts = run_time(run_ts)
     return merge_orders(spark, root, run_ts, keep_non_null=True)
 
 
-def append_new_facts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def append_new_facts(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Append the incremental payments batch to fact_payments where the id is new; returns the appended rows."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "append_new_facts")
     batch = _batch(spark, root, "payments", run_ts)
     load_id = jobs.load_id_of(run_ts)
@@ -302,9 +317,10 @@ def append_new_facts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_
 
 
 def table_load(
-    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, mode: str = "append"
+    spark: SparkSession, root: str, run_ts: datetime | None = None, mode: str = "append"
 ) -> DataFrame:
     """Load the incremental refunds batch into fact_refunds by append or truncate."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "table_load")
     batch = _batch(spark, root, "refunds", run_ts)
     if batch.isEmpty():
@@ -317,8 +333,9 @@ def table_load(
     return lake.table("fact_refunds")
 
 
-def incremental_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def incremental_load(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Run one incremental load; returns the new marks."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "incremental_load")
     return jobs.incremental_load(lake, run_ts)
 
@@ -326,23 +343,26 @@ def incremental_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_
 def full_reload(
     spark: SparkSession,
     root: str,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Reprocess all raw events into the facts, rebuild the summary and the DQ report."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "full_reload")
     return jobs.full_reload(lake, run_ts, start, end)
 
 
-def refresh_dimensions(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def refresh_dimensions(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Rebuild, replace and export the four dimensions from normalised orders; returns row counts."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "refresh_dimensions")
     return jobs.refresh_dimensions(lake, normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts))
 
 
-def dimension_csv_export(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def dimension_csv_export(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Export the dimensions as CSV with headers; returns each file's header and data row count."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "dimension_csv_export")
     jobs.refresh_dimensions(lake, normalize.normalize_orders(_t(spark, root, "raw_events"), run_ts))
     return jobs.exported_files(lake)
@@ -354,8 +374,9 @@ def warehouse_schema(spark: SparkSession, root: str) -> DataFrame:
     return jobs.create_warehouse_schema(lake)
 
 
-def dq_report(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def dq_report(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Write the dated data-quality report and return it as one row."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "dq_report")
     return jobs.write_dq_report(lake, run_ts)
 
@@ -405,9 +426,10 @@ def daily_summary(
     root: str,
     start: date | None = None,
     end: date | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Daily revenue per vendor: orders, gross, refunds, net, successful and failed payments; all dates by default."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "daily_summary")
     if start is None and end is None:
         start, end = jobs.order_dates(lake.table("fact_orders"))
@@ -420,7 +442,8 @@ def daily_summary_rerun(spark: SparkSession, root: str) -> DataFrame:
     lake = lake_for(spark, root, "daily_summary_rerun")
     first, last = jobs.order_dates(lake.table("fact_orders"))
     written = lake.store.replace("fact_order_daily", spark.createDataFrame([], schemas.DAILY_SUMMARY))
-    nights = [(first, date(2025, 2, 15), DEFAULT_RUN_TS), (date(2025, 2, 1), last, DEFAULT_RUN_TS + timedelta(days=1))]
+    night = datetime(2025, 3, 17, tzinfo=timezone.utc)
+    nights = [(first, date(2025, 2, 15), night), (date(2025, 2, 1), last, night + timedelta(days=1))]
     for start, end, run_ts in nights:
         if start and end and start <= end:
             written = jobs.write_daily_summary(lake, start, end, run_ts)
@@ -432,9 +455,10 @@ def daily_summary_ngn(
     root: str,
     start: date | None = None,
     end: date | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """The daily summary with USD amounts converted to NGN at each day's carried-forward rate."""
+    run_ts = run_time(run_ts)
     return marts.daily_summary_ngn(
         _t(spark, root, "fact_orders"), _t(spark, root, "fact_refunds"), _t(spark, root, "fact_payments"),
         _t(spark, root, "fx_rates"), start, end, run_ts,
@@ -582,8 +606,9 @@ def stream_transform(spark: SparkSession, root: str) -> DataFrame:
 # -- exports and raw files ---------------------------------------------------------------------------
 
 
-def csv_append_batch(spark: SparkSession, root: str, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def csv_append_batch(spark: SparkSession, root: str, folder: str, run_ts: datetime | None = None) -> DataFrame:
     """Append the incremental payments batch to the payments CSV folder; returns the folder read back."""
+    run_ts = run_time(run_ts)
     from ledgerline.sinks import csv as csv_sink
 
     batch = _batch(spark, root, "payments", run_ts)
@@ -591,8 +616,9 @@ def csv_append_batch(spark: SparkSession, root: str, folder: str, run_ts: dateti
     return csv_sink.read_folder(spark, folder, schemas.PAYMENTS)
 
 
-def ingest_counts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def ingest_counts(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """One live-feed load's report: lines read, rejected, duplicates (admitted but not new) and inserted."""
+    run_ts = run_time(run_ts)
     lake = lake_for(spark, root, "ingest_counts")
     _, report = jobs.ingest_live_feed(lake, _t(spark, root, "feed_lines"), run_ts)
     return spark.createDataFrame(
@@ -601,18 +627,21 @@ def ingest_counts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN
     )
 
 
-def normalize_payments_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_payments_batch_mode(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Payments by the legacy batch-wide alias rule."""
+    run_ts = run_time(run_ts)
     return normalize.normalize_batch_mode(_t(spark, root, "raw_events"), "payments", run_ts)
 
 
-def normalize_refunds_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_refunds_batch_mode(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Refunds by the legacy rule: surrogate ids only when no refund of the batch has an id."""
+    run_ts = run_time(run_ts)
     return normalize.normalize_batch_mode(_t(spark, root, "raw_events"), "refunds", run_ts)
 
 
-def normalize_shipments_batch_mode(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def normalize_shipments_batch_mode(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Shipments by the legacy rule: one row with an update history switches the whole batch to histories."""
+    run_ts = run_time(run_ts)
     return normalize.normalize_batch_mode(_t(spark, root, "raw_events"), "shipments", run_ts)
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,11 +26,18 @@ from ledgerline.operators.ingest import (
     RAW_COLUMNS,
     admitted_to_insert,
     historical_events_to_insert,
-    next_load_number,
+    next_epoch,
     with_doc_ids,
+    wrap_historical,
 )
 from ledgerline.operators.merge import merge_orders, new_by_key
-from ledgerline.operators.normalize import NORMALIZERS, keep_last, normalize_orders_keep_non_null, route_by_entity
+from ledgerline.operators.normalize import (
+    NORMALIZERS,
+    keep_last,
+    names_entity,
+    normalize_orders_keep_non_null,
+    route_by_entity,
+)
 from ledgerline.session import configure
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks.fs import path_exists
@@ -59,7 +67,6 @@ TABLE_SCHEMAS = {
     "raw_events": schemas.RAW_EVENT,
     "load_marks": schemas.LOAD_MARKS,
     "quarantine": schemas.QUARANTINE,
-    "feed_staging": schemas.FEED_STAGING,
     **{f"silver_{entity}": schema for entity, schema in SILVER_SCHEMAS.items()},
     **{name: schema for name, (schema, _) in schemas.WAREHOUSE.items()},
 }
@@ -71,11 +78,14 @@ def load_id_of(run_ts: datetime, job: str = "", source: str = "") -> str:
     return "-".join(part for part in (utc(run_ts).strftime("%Y%m%dT%H%M%S%fZ"), job, source) if part)
 
 
-def content_token(rows: DataFrame) -> str:
-    """A short name for the contents of an input, whatever order its rows come in."""
-    columns = [F.col(c) for c in rows.columns]
-    found = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
-    return hashlib.md5(f"{found[0]} {found[1]}".encode()).hexdigest()[:16]
+def content_sum(columns: list[str]) -> Column:
+    """An aggregate over rows' contents that doesn't depend on their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
+def content_token(*found: object) -> str:
+    """A short name for an input whose counts and content sum were found."""
+    return hashlib.md5(repr(found).encode()).hexdigest()[:16]
 
 
 @dataclass
@@ -154,6 +164,7 @@ class IngestReport:
     rejected: int
     duplicates: int
     inserted: int
+    load_id: str
     refused_days: list = field(default_factory=list)
 
 
@@ -166,10 +177,10 @@ def ingest_live_feed(
 ) -> tuple[DataFrame, IngestReport]:
     """Admit feed lines into the raw store; each event id is inserted once, ever.
 
-    The lines are parsed once and written as this load's staging table;
-    quarantine, inserts and counts are all derived from it. Rejected lines go
-    to the quarantine table with their reason. Returns the inserted events
-    (with source_file and line_no) and the read, rejected, duplicate and
+    The lines are parsed once into a staged copy, from which quarantine,
+    inserts and counts are derived and which is removed afterwards. Rejected
+    lines go to the quarantine table with their reason. Returns the inserted
+    events (with source_file and line_no) and the read, rejected, duplicate and
     inserted counts. ``load_id`` (default: from the run time and the lines)
     keys the writes, so repeating a load replaces it and no other load does.
 
@@ -177,40 +188,32 @@ def ingest_live_feed(
     it is left out (its rejects are quarantined all the same). Nothing of it
     is remembered as loaded, so a later load can take the day in.
     """
-    load_id = load_id or load_id_of(run_ts, "live", content_token(feed))
-    store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
-    lines = lake.store.append("feed_staging", stage_feed_lines(feed, run_ts), load_id)
-    admitted = lines.where(F.col("verdict") == "admitted")
-    lake.store.append(
-        "quarantine",
-        lines.where(F.col("verdict") != "admitted").select(
-            "source_file", "line_no", "feed_date", "line", F.col("verdict").alias("reason")
-        ),
-        load_id,
-    )
-    refused_days: list = []
-    if max_reject_pct is not None:
-        per_day = lines.groupBy("feed_date").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("verdict") != "admitted").alias("rejected")
-        )
-        refused = per_day.where(F.lit(100.0) * F.col("rejected") / F.col("lines") > F.lit(max_reject_pct))
-        # One row per feed day: a calendar-sized list.
-        refused_days = [r["feed_date"] for r in refused.select("feed_date").collect()]
+    origin = ["source_file", "line_no", "feed_date"]
+    with lake.store.staged(stage_feed_lines(feed, run_ts)) as lines:
+        rejected = F.col("verdict") != "admitted"
+        contents = content_sum([c for c in lines.columns if c != "ingested_at"])
+        read, bad, contents = lines.agg(F.count(F.lit(1)), F.count_if(rejected), contents).first()
+        load_id = load_id or load_id_of(run_ts, "live", content_token(read, contents))
+        store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
+        quarantined = lines.where(rejected).select(*origin, "line", F.col("verdict").alias("reason"))
+        lake.store.append("quarantine", quarantined, load_id)
+        admitted, taken = lines.where(~rejected), read - bad
+        refused_days: list = []
+        if max_reject_pct is not None:
+            per_day = lines.groupBy("feed_date").agg(F.count(F.lit(1)).alias("lines"), F.count_if(rejected).alias("bad"))
+            refused = per_day.where(F.lit(100.0) * F.col("bad") / F.col("lines") > F.lit(max_reject_pct)).collect()
+            # One row per feed day: a calendar-sized list.
+            refused_days = [r["feed_date"] for r in refused]
+            taken -= sum(r["lines"] - r["bad"] for r in refused)
         if refused_days:
             log.warning("anomaly gate: not loading feed days %s", refused_days)
             admitted = admitted.where(~F.col("feed_date").isin(refused_days))
-    to_insert = admitted_to_insert(admitted, store)
-    staged = lake.store.append(
-        "live_inserts",
-        with_doc_ids(to_insert, ["feed_date", "source_file", "line_no"], next_load_number(store, run_ts)),
-        load_id,
-    )
-    lake.store.append("raw_events", staged.select("doc_id", *RAW_COLUMNS), load_id)
-    read, rejected = lines.agg(F.count(F.lit(1)), F.count_if(F.col("verdict") != "admitted")).first()
-    inserted = staged.count()
-    report = IngestReport(read, rejected, admitted.count() - inserted, inserted, refused_days)
+        events = with_doc_ids(admitted_to_insert(admitted, store), ["feed_date", "source_file", "line_no"], next_epoch(store, run_ts))
+        written = lake.store.append("raw_events", events, load_id, extra=origin)
+    inserted = written.count()
+    report = IngestReport(read, bad, taken - inserted, inserted, load_id, refused_days)
     log.info("live ingest %s: %s", load_id, report)
-    return staged.drop("doc_id", "feed_date"), report
+    return written.select(*RAW_COLUMNS, "source_file", "line_no"), report
 
 
 def backfill_by_day(lake: Lake, feed: DataFrame) -> DataFrame:
@@ -220,35 +223,53 @@ def backfill_by_day(lake: Lake, feed: DataFrame) -> DataFrame:
     sees every id an earlier day stored. Returns the union of inserted rows.
     """
     days = [r["feed_date"] for r in feed.select("feed_date").distinct().orderBy("feed_date").collect()]
-    inserted = []
+    load_ids = []
     for day in days:
         run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1)
-        rows, _ = ingest_live_feed(lake, feed.where(F.col("feed_date") == F.lit(day)), run_ts)
-        inserted.append(rows.withColumn("feed_date", F.lit(day)))
-    if not inserted:
-        return lake.spark.createDataFrame([], schemas.RAW_EVENT).drop("doc_id").withColumn(
-            "feed_date", F.lit(None).cast("date")
-        )
-    out = inserted[0]
-    for df in inserted[1:]:
-        out = out.unionByName(df)
-    return out.select(*RAW_COLUMNS, "feed_date")
+        _, report = ingest_live_feed(lake, feed.where(F.col("feed_date") == F.lit(day)), run_ts)
+        load_ids.append(report.load_id)
+    inserted = lake.store.read_loads("raw_events", load_ids)
+    if inserted is None:
+        inserted = lake.spark.createDataFrame([], schemas.RAW_EVENT).withColumn("feed_date", F.lit(None).cast("date"))
+    return inserted.select(*RAW_COLUMNS, "feed_date")
 
 
 def load_historical(lake: Lake, records: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict]:
     """Envelope historical export records and insert those whose event id the store lacks."""
-    load_id = load_id_of(run_ts, "historical", content_token(records))
-    store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
-    to_insert = historical_events_to_insert(records, store, run_ts)
-    events = with_doc_ids(to_insert, ["export_file", "position"], next_load_number(store, run_ts))
-    written = lake.store.append("raw_events", events.select("doc_id", *RAW_COLUMNS), load_id)
+    with lake.store.staged(wrap_historical(records, run_ts)) as events:
+        contents = content_sum(["export_file", "position", "event_id"])
+        total, contents = events.agg(F.count(F.lit(1)), contents).first()
+        load_id = load_id_of(run_ts, "historical", content_token(total, contents))
+        store = lake.store.read_or_empty("raw_events", exclude_load=load_id)
+        fresh = historical_events_to_insert(events, store)
+        fresh = with_doc_ids(fresh, ["export_file", "position"], next_epoch(store, run_ts))
+        written = lake.store.append("raw_events", fresh, load_id)
     inserted = written.count()
-    total = records.count()
-    counts = {"records": total, "inserted": inserted, "skipped": total - inserted}
+    counts = {"records": total, "inserted": inserted, "skipped": total - inserted, "load_id": load_id}
     log.info("bootstrap %s: %s", load_id, counts)
     return written.select(*RAW_COLUMNS), counts
 
 
+def load_all_sources(lake: Lake, records: DataFrame, feed: DataFrame, run_ts: datetime) -> DataFrame:
+    """Load historical exports, then the live feed, into the raw store; each adds only ids that it lacks by then.
+
+    Returns the whole store, with ``load`` telling rows of earlier loads
+    (stored) from those of this run (historical, live).
+    """
+    _, historical = load_historical(lake, records, run_ts)
+    _, live = ingest_live_feed(lake, feed, run_ts)
+    log.info(
+        "all sources: historical %s inserted, %s skipped; live %s inserted, %s duplicates, %s rejected",
+        historical["inserted"], historical["skipped"], live.inserted, live.duplicates, live.rejected,
+    )
+    loads = {"historical": historical["load_id"], "live": live.load_id}
+    found = lake.store.read_or_empty("raw_events", exclude_load=loads.values()).withColumn("load", F.lit("stored"))
+    for name, load_id in loads.items():
+        rows = lake.store.read_loads("raw_events", [load_id])
+        found = found.unionByName(rows.select(*schemas.RAW_EVENT.fieldNames(), F.lit(name).alias("load")))
+    return found
+
+
 # -- incremental and full loads -------------------------------------------------------------------
 
 
@@ -260,22 +281,27 @@ def read_marks(lake: Lake) -> dict[str, datetime]:
     return {r["entity"]: r["high_water"] for r in marks.collect()}
 
 
-def extract_batches(raw: DataFrame, marks: dict[str, datetime], run_ts: datetime) -> DataFrame:
-    """(entity, raw event columns) for events with mark < ingested_at <= run_ts, per entity.
+def extract_batches(raw: DataFrame, marks: dict[str, datetime], run_ts: datetime | None = None) -> DataFrame:
+    """(entity, raw event columns) for events with mark < ingested_at <= run_ts, per entity, in one scan.
 
     Comparisons are on timestamps, so events arriving during a run wait for
-    the next run instead of being read twice.
+    the next run instead of being read twice. An event whose type names
+    several entities belongs to each of them.
     """
-    parts = []
+    arrived = F.col("ingested_at")
+    if run_ts is not None:
+        raw = raw.where(arrived <= timestamp_literal(run_ts))
+    known = [marks.get(entity) for entity in ENTITY_WORDS]
+    if None not in known:
+        # The least mark reaches the Parquet scan, which then skips older row groups.
+        raw = raw.where(arrived > timestamp_literal(min(known)))
+    belongs = []
     for entity, word in ENTITY_WORDS.items():
-        cond = F.col("ingested_at") <= timestamp_literal(run_ts)
-        if entity in marks and marks[entity] is not None:
-            cond = cond & (F.col("ingested_at") > timestamp_literal(marks[entity]))
-        parts.append(route_by_entity(raw, word).where(cond).withColumn("entity", F.lit(entity)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        due = names_entity(F.col("event_type"), word)
+        if marks.get(entity) is not None:
+            due &= arrived > timestamp_literal(marks[entity])
+        belongs.append(F.when(due, F.lit(entity)))
+    return raw.withColumn("entity", F.explode(F.array_compact(F.array(*belongs))))
 
 
 def entity_batch(
@@ -286,8 +312,12 @@ def entity_batch(
     cond = F.col("ingested_at") <= timestamp_literal(run_ts)
     if marks.get(entity) is not None:
         cond = cond & (F.col("ingested_at") > timestamp_literal(marks[entity]))
-    normalizer = normalize_orders_keep_non_null if keep_non_null and entity == "orders" else NORMALIZERS[entity]
-    return normalizer(route_by_entity(raw, word).where(cond), run_ts)
+    return batch_normalizer(entity, keep_non_null)(route_by_entity(raw, word).where(cond), run_ts)
+
+
+def batch_normalizer(entity: str, keep_non_null: bool) -> Callable[[DataFrame, datetime], DataFrame]:
+    """The function that turns an entity's raw events into its batch."""
+    return normalize_orders_keep_non_null if keep_non_null and entity == "orders" else NORMALIZERS[entity]
 
 
 def load_facts(lake: Lake, batches: dict[str, DataFrame], load_id: str, keep_non_null: bool = False) -> None:
@@ -316,38 +346,46 @@ def run_concurrently(fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
-def incremental_load(lake: Lake, run_ts: datetime, keep_non_null: bool = False) -> DataFrame:
+def incremental_load(
+    lake: Lake,
+    run_ts: datetime,
+    keep_non_null: bool = False,
+    entities: Sequence[str] = tuple(ENTITIES),
+    before_marks: Callable[[dict[str, DataFrame]], None] | None = None,
+) -> DataFrame:
     """One incremental run: batches since each mark -> silver, CSV, facts; marks last.
 
     With ``keep_non_null`` a sparse update keeps an order's known values, both
     within the batch and in fact_orders, so the table does not depend on how
-    events are split into runs.
+    events are split into runs. Only ``entities`` are loaded; the others keep
+    their marks, so a later run takes their events in. ``before_marks`` is
+    called with the batches once the facts are written.
 
-    Each entity's batch is materialised once into the work area, so every
-    sink reads the same rows and the raw store is scanned once per entity.
-    Returns the new marks (every entity, empty batches included).
+    The raw store is scanned once: the new events are staged by entity, and
+    each entity's batch is written once, so every sink reads the same rows.
+    Returns the new marks (of empty batches too).
     """
-    raw = lake.table("raw_events")
     marks = read_marks(lake)
     since = hashlib.md5(repr(sorted(marks.items())).encode()).hexdigest()[:16]
     load_id = load_id_of(run_ts, "incremental", since)
 
     def stage(entity: str) -> DataFrame:
-        rows = entity_batch(raw, marks, entity, run_ts, keep_non_null)
+        rows = batch_normalizer(entity, keep_non_null)(events.where(F.col("entity") == entity), run_ts)
         batch = lake.store.append(f"batch_{entity}", rows, load_id)
         # Upsert by appending: the batch's rows win over earlier runs' rows on read.
         lake.store.append(f"silver_{entity}", batch.withColumn(RUN_ORDER, F.lit(load_id)), load_id)
         csv_sink.append_batch(batch, f"{lake.csv_root}/{entity}", load_id)
         return batch
 
-    # The four entities touch disjoint tables, so their jobs are submitted
-    # concurrently and share the cluster instead of queueing behind each other.
-    batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES)))
+    with lake.store.staged(extract_batches(lake.table("raw_events"), marks, run_ts), "entity") as events:
+        # The four entities touch disjoint tables, so their jobs are submitted
+        # concurrently and share the cluster instead of queueing behind each other.
+        batches = dict(zip(entities, run_concurrently(stage, list(entities)), strict=True))
     load_facts(lake, batches, load_id, keep_non_null=keep_non_null)
-    new_marks = lake.spark.createDataFrame(
-        [(entity, utc(run_ts)) for entity in ENTITIES], schemas.LOAD_MARKS
-    )
-    return lake.store.replace("load_marks", new_marks)
+    if before_marks is not None:
+        before_marks(batches)
+    new_marks = marks | {entity: utc(run_ts) for entity in entities}
+    return lake.store.replace("load_marks", lake.spark.createDataFrame(list(new_marks.items()), schemas.LOAD_MARKS))
 
 
 def write_silver(lake: Lake, entity: str, batch: DataFrame, run_ts: datetime) -> DataFrame:
@@ -392,14 +430,16 @@ def full_reload(
     The summary covers every date with orders unless a range is given. Silver tables and marks
     are untouched. Returns (table_name, row_count) per fact table.
     """
-    raw = lake.table("raw_events")
     load_id = load_id_of(run_ts, "reload")
+
     # Each normalised batch is written once and read by every sink after it,
     # instead of being recomputed from the raw store by each of them.
     def stage(entity: str) -> DataFrame:
-        return lake.store.append(f"reload_{entity}", NORMALIZERS[entity](raw, run_ts), load_id)
+        rows = NORMALIZERS[entity](events.where(F.col("entity") == entity), run_ts)
+        return lake.store.append(f"reload_{entity}", rows, load_id)
 
-    batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES)))
+    with lake.store.staged(extract_batches(lake.table("raw_events"), {}), "entity") as events:
+        batches = dict(zip(ENTITIES, run_concurrently(stage, ENTITIES), strict=True))
     load_facts(lake, batches, load_id)
     if start is None and end is None:
         start, end = order_dates(lake.table("fact_orders"))

@@ -51,3 +51,8 @@ def committed_dirs(spark: SparkSession, path: str) -> set[str]:
         return set()
     return {str(status.getPath().getParent().getName()) for status in found}
 
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself in this run."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    fs.delete(hadoop_path, True)

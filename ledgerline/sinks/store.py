@@ -19,6 +19,9 @@ folder instead of adding rows, so a rerun after a crash repeats nothing.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.schemas import conform
-from ledgerline.sinks.fs import committed_dirs, path_exists
+from ledgerline.sinks.fs import committed_dirs, path_exists, remove
 
 _SNAP = re.compile(r"^snap-(\d{6})$")
 _LOAD = re.compile(r"^load-(\d{6})-(.+)$")
 _SAFE_ID = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
 
-def _is_load(path: str, load_id: str) -> bool:
+def _load_of(path: str) -> str | None:
+    """The load id of a load's folder."""
     m = _LOAD.match(path.rstrip("/").rsplit("/", 1)[-1])
-    return bool(m) and m.group(2) == load_id
+    return m.group(2) if m else None
 
 
 @dataclass
@@ -83,15 +87,14 @@ class Warehouse:
         current, paths = self._state(name)
         return current > 0 or bool(paths)
 
-    def read(self, name: str, exclude_load: str | None = None) -> DataFrame | None:
+    def read(self, name: str, exclude_load: str | Collection[str] = ()) -> DataFrame | None:
         """Current contents, or None when the table does not exist.
 
-        ``exclude_load`` leaves out one load's folder, so a load can be
-        recomputed against the state before it.
+        ``exclude_load`` leaves out the folders of one or several loads, so a
+        load can be recomputed against the state before it.
         """
-        _, paths = self._state(name)
-        if exclude_load is not None:
-            paths = [p for p in paths if not _is_load(p, exclude_load)]
+        left_out = {exclude_load} if isinstance(exclude_load, str) else set(exclude_load)
+        paths = [p for p in self._state(name)[1] if _load_of(p) not in left_out]
         if not paths:
             return None
         schema = self.schemas.get(name)
@@ -101,7 +104,7 @@ class Warehouse:
         df = reader.parquet(*paths)
         return conform(df, schema) if schema is not None else df
 
-    def read_or_empty(self, name: str, exclude_load: str | None = None) -> DataFrame:
+    def read_or_empty(self, name: str, exclude_load: str | Collection[str] = ()) -> DataFrame:
         df = self.read(name, exclude_load)
         if df is not None:
             return df
@@ -110,19 +113,21 @@ class Warehouse:
             raise KeyError(f"table {name} does not exist and has no declared schema")
         return self.spark.createDataFrame([], schema)
 
-    def read_load(self, name: str, load_id: str) -> DataFrame | None:
-        """Rows written by one committed load on top of the current snapshot."""
-        current, _ = self._state(name)
-        path = f"{self._table_dir(name)}/load-{current:06d}-{load_id}"
-        if not self._committed(path):
-            return None
-        return self.spark.read.parquet(path)
+    def loads(self, name: str) -> list[str]:
+        """Ids of the committed loads on top of the current snapshot."""
+        return [load for p in self._state(name)[1] if (load := _load_of(p))]
+
+    def read_loads(self, name: str, load_ids: Collection[str]) -> DataFrame | None:
+        """Rows of some loads on top of the current snapshot, with every column that they were written with."""
+        paths = [p for p in self._state(name)[1] if _load_of(p) in load_ids]
+        return self.spark.read.parquet(*paths) if paths else None
 
     # -- writes ----------------------------------------------------------------
-    def _prepare(self, name: str, df: DataFrame) -> DataFrame:
+    def _prepare(self, name: str, df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Cast to the table's schema; the write fails on a row without one of the table's keys."""
         schema = self.schemas.get(name)
-        df = conform(df, schema) if schema is not None else df
+        if schema is not None:
+            df = conform(df, StructType(schema.fields + [df.schema[c] for c in extra]))
         for key in self.keys.get(name, []):
             missing = F.raise_error(F.lit(f"{name}: a row has no {key}")).cast(df.schema[key].dataType)
             df = df.withColumn(key, F.coalesce(F.col(key), missing))
@@ -135,24 +140,35 @@ class Warehouse:
         self._prepare(name, df).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def append(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
+    def append(self, name: str, df: DataFrame, load_id: str, extra: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as load ``load_id`` on top of the current snapshot.
 
-        Writing the same load id again replaces that load's rows. Returns the
+        Writing the same load id again replaces that load's rows. ``extra``
+        names columns beyond the table's own to keep with this load, such as
+        where a row came from; only ``read_loads`` gives them. Returns the
         rows of this load read back from storage.
         """
         if not _SAFE_ID.match(load_id):
             raise ValueError(f"load id must be a plain token: {load_id!r}")
         current, _ = self._state(name)
         path = f"{self._table_dir(name)}/load-{current:06d}-{load_id}"
-        self._prepare(name, df).write.mode("overwrite").parquet(path)
+        self._prepare(name, df, extra).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @contextmanager
+    def staged(self, df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+        """Write ``df`` once for several readers; the copy is removed when the ``with`` block ends."""
+        path = f"{self.root.rstrip('/')}/_staged/{uuid.uuid4().hex}"
+        try:
+            df.write.partitionBy(*partition_by).parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            remove(self.spark, path)
+
     # -- maintenance -----------------------------------------------------------
     def load_count(self, name: str) -> int:
         """Committed loads on top of the current snapshot (each is one folder a read must list)."""
-        current, paths = self._state(name)
-        return sum(1 for p in paths if _LOAD.match(p.rsplit("/", 1)[-1]))
+        return len(self.loads(name))
 
     def compact(self, name: str) -> DataFrame | None:
         """Fold the current snapshot and its loads into one new snapshot; contents are unchanged."""

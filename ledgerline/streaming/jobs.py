@@ -63,7 +63,7 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 def live_ingest_stream(
     lake: Lake, feed_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Ingest feed files as a restartable stream into the raw store; returns every inserted event.
+    """Ingest feed files as a restartable stream into the raw store; returns the events that this stream inserted.
 
     Each micro-batch runs the batch admission rules at its own processing
     time. The duplicate check is an anti-join against the whole store (no
@@ -72,12 +72,16 @@ def live_ingest_stream(
     """
     spark = lake.spark
 
+    def load_prefix() -> str:
+        return f"stream-{stream_id(spark, checkpoint)}-"
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_live_feed(lake, batch, _now(), load_id=f"stream-{stream_id(spark, checkpoint)}-{batch_id:09d}")
+        ingest_live_feed(lake, batch, _now(), load_id=f"{load_prefix()}{batch_id:09d}")
 
     stream = file_stream(spark, feed_path, schemas.FEED_LINE, max_files)
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
-    inserted = lake.store.read("live_inserts")
+    own = [load for load in lake.store.loads("raw_events") if load.startswith(load_prefix())]
+    inserted = lake.store.read_loads("raw_events", own)
     if inserted is None:
         return spark.createDataFrame([], LIVE_INSERT_SCHEMA)
     return inserted.select(*LIVE_INSERT_SCHEMA.fieldNames())

@@ -1,11 +1,14 @@
 import os
 import sys
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+RUN_TS = datetime(2025, 3, 17, tzinfo=timezone.utc)
+
 
 def data_dir(name: str) -> str:
     """A test data folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
@@ -17,8 +20,10 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    from ledgerline.run_time import hold_run_time
     from ledgerline.session import configure, has_checkpoint_root
 
+    hold_run_time(RUN_TS)
     session = (
         SparkSession.builder.master("local[*]")
         .appName("ledgerline-tests")

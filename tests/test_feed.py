@@ -6,6 +6,7 @@ import pandas as pd
 from ledgerline.operators import ingest, quality
 from ledgerline.plans import catalog, jobs
 from ledgerline.sources.feed import admitted_events, classify_lines, quarantine
+from ledgerline.sources.files import scan_json_array
 from ledgerline.sources.tables import read_table
 from tests import row_statements as ref
 
@@ -186,3 +187,10 @@ def test_anomaly_gate_refuses_a_bad_day(spark):
     assert {r["event_id"] for r in inserted.collect()} == {"a1", "a2"}
     assert report.refused_days == [date(2025, 3, 2)] and report.rejected == 1
     assert lake.table("quarantine").count() == 1
+
+
+def test_elements_of_any_kind_parse_to_their_value(spark, tmp_path):
+    elements = [{"b": 1.50, "a": [None, "x"]}, "a", "1", 'q"\\\n', 1, 2.5, True, None, [], {}]  # made up for the test
+    (tmp_path / "orders_2023.json").write_text(json.dumps(elements))
+    found = scan_json_array(spark, [f"{tmp_path}/orders_2023.json"]).orderBy("position").collect()
+    assert [json.loads(r["record"]) for r in found] == elements

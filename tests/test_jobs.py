@@ -164,7 +164,7 @@ def test_dq_report_records_failing_check_and_continues(spark, monkeypatch):
 
 def test_table_load_modes(spark):
     folder = data_dir("sf0.001")
-    batch = catalog._batch(spark, folder, "refunds", catalog.DEFAULT_RUN_TS).count()
+    batch = catalog._batch(spark, folder, "refunds", RUN_TS).count()
     stored = read_table(spark, folder, "fact_refunds").count()
     assert catalog.table_load(spark, folder, mode="append").count() == stored + batch
     assert catalog.table_load(spark, folder, mode="truncate").count() == (batch if batch else stored)
@@ -201,7 +201,7 @@ def test_silver_upsert_query_replaces_matched_rows_whole(spark):
     out = catalog.silver_upsert(spark, folder)
     assert out.columns == schemas.ORDERS.fieldNames()
     assert out.count() == out.select("order_id").distinct().count()
-    batch = catalog._batch(spark, folder, "orders", catalog.DEFAULT_RUN_TS)
+    batch = catalog._batch(spark, folder, "orders", RUN_TS)
     assert batch.exceptAll(out.join(batch.select("order_id"), "order_id", "left_semi")).count() == 0
     untouched = read_table(spark, folder, "fact_orders").join(batch.select("order_id"), "order_id", "left_anti")
     assert untouched.exceptAll(out).count() == 0

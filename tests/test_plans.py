@@ -2,7 +2,7 @@ from datetime import date
 
 from ledgerline.plans import catalog, jobs
 from ledgerline.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import RUN_TS, data_dir
 
 
 def _plan(df) -> str:
@@ -24,7 +24,7 @@ def test_normalisers_and_marts_run_without_python(spark):
     frames.append(
         marts.daily_summary(
             read_table(spark, folder, "fact_orders"), read_table(spark, folder, "fact_refunds"),
-            read_table(spark, folder, "fact_payments"), None, None, catalog.DEFAULT_RUN_TS,
+            read_table(spark, folder, "fact_payments"), None, None, RUN_TS,
         )
     )
     for df in frames:
@@ -45,5 +45,7 @@ def test_incremental_marks_reach_the_parquet_scan(spark):
     folder = data_dir("sf0.001")
     raw = read_table(spark, folder, "raw_events")
     marks = {r["entity"]: r["high_water"] for r in read_table(spark, folder, "load_marks").collect()}
-    plan = _plan(jobs.extract_batches(raw, marks, catalog.DEFAULT_RUN_TS))
+    marks.setdefault("shipments", min(marks.values()))
+    plan = _plan(jobs.extract_batches(raw, marks, RUN_TS))
+    assert plan.count("FileScan") == 1
     assert "GreaterThan(ingested_at" in plan and "LessThanOrEqual(ingested_at" in plan

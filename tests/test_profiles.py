@@ -202,7 +202,7 @@ def test_dates_to_refresh(spark, small_dir):
     from ledgerline.specs import PAYMENT_ALIASES, REFUND_ALIASES
 
     marks = {r["entity"]: pd.Timestamp(r["high_water"]) for r in _rows(small_dir, "load_marks")}
-    run_ts = pd.Timestamp(catalog.DEFAULT_RUN_TS)
+    run_ts = pd.Timestamp(RUN_TS)
     raw = _rows(small_dir, "raw_events")
     dates = defaultdict(set)
     for entity, spec, col in [
@@ -315,7 +315,7 @@ def test_attribute_vendor_row_by_row(spark, small_dir):
 
 def test_incremental_extract_bounds(spark, small_dir):
     marks = {r["entity"]: pd.Timestamp(r["high_water"]) for r in _rows(small_dir, "load_marks")}
-    run_ts = pd.Timestamp(catalog.DEFAULT_RUN_TS)
+    run_ts = pd.Timestamp(RUN_TS)
     words = {"orders": "order", "payments": "payment", "refunds": "refund", "shipments": "shipment"}
     want = set()
     for r in _rows(small_dir, "raw_events"):
