@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,6 +187,12 @@ def _first_time_with_status(updates: Column, status: str) -> Column:
     return F.try_variant_get(F.get(matches, 0), "$.time", "string")
 
 
+def milestone_texts(updates: Column) -> tuple[Column, Column]:
+    """The unparsed dispatch and delivery times of a status-update history."""
+    dispatched = F.coalesce(_first_time_with_status(updates, "PICKED_UP"), _first_time_with_status(updates, "CREATED"))
+    return dispatched, _first_time_with_status(updates, "DELIVERED")
+
+
 def update_milestones(updates: Column) -> tuple[Column, Column, Column]:
     """(last status, dispatched_at, delivered_at) from a status-update history.
 
@@ -193,11 +201,8 @@ def update_milestones(updates: Column) -> tuple[Column, Column, Column]:
     ignores case; entries that are not objects or have no status are skipped.
     """
     last_status = _status_text(F.try_element_at(updates, F.lit(-1)))
-    dispatched = parse_timestamp(
-        F.coalesce(_first_time_with_status(updates, "PICKED_UP"), _first_time_with_status(updates, "CREATED"))
-    )
-    delivered = parse_timestamp(_first_time_with_status(updates, "DELIVERED"))
-    return last_status, dispatched, delivered
+    dispatched, delivered = milestone_texts(updates)
+    return last_status, parse_timestamp(dispatched), parse_timestamp(delivered)
 
 
 def shipment_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = SHIPMENT_ALIASES) -> DataFrame:
@@ -223,6 +228,37 @@ def shipment_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = SHIP
     )
 
 
+# Columns whose values must convert to a number or to a time.
+AMOUNTS = {"orders": ["gross_amount"], "payments": ["amount"], "refunds": ["amount"], "shipments": []}
+TIMES = {
+    "orders": ["created_at", "updated_at"],
+    "payments": ["attempted_at"],
+    "refunds": ["refunded_at"],
+    "shipments": ["dispatched_at", "delivered_at"],
+}
+
+
+def event_faults(events: DataFrame, entity: str) -> DataFrame:
+    """Per event of an entity: ``unusable`` (no JSON object or no key) and ``bad_value`` (an amount or time that converts to none).
+
+    Columns are resolved as the entity's normaliser does.
+    """
+    key = schemas.ENTITY_KEYS[entity]
+    parsed = with_parsed_payload(events).withColumn("_updates", _updates(_doc())).withColumn("_parsed", _doc().isNotNull())
+    rows = resolve_scalars(parsed, DOC, ENTITY_ALIASES[entity], ["event_id", "_updates", "_parsed"])
+    own_key = _text(key)
+    if entity == "refunds":
+        own_key = F.coalesce(own_key, surrogate_refund_id(_text("order_id"), _text("refunded_at"), F.col("event_id")))
+    times = {column: _text(column) for column in TIMES[entity]}
+    if entity == "shipments":
+        listed = dict(zip(TIMES[entity], milestone_texts(F.col("_updates")), strict=True))
+        times = {c: F.when(F.col("_updates").isNotNull(), listed[c]).otherwise(text) for c, text in times.items()}
+    bad = [_text(column).isNotNull() & _amount(column).isNull() for column in AMOUNTS[entity]]
+    bad += [text.isNotNull() & parse_timestamp(text).isNull() for text in times.values()]
+    unusable = ~F.col("_parsed") | own_key.isNull()
+    return rows.select(unusable.alias("unusable"), (~unusable & reduce(or_, bad)).alias("bad_value"))
+
+
 # -- entity normalisers -------------------------------------------------------------
 
 
@@ -268,6 +304,12 @@ def normalize_shipments(raw: DataFrame, run_ts: datetime | None = None) -> DataF
 
 # Per-event row builders (before one row per key is kept).
 ROW_BUILDERS = {"orders": order_rows, "payments": payment_rows, "refunds": refund_rows, "shipments": shipment_rows}
+ENTITY_ALIASES = {
+    "orders": ORDER_ALIASES,
+    "payments": PAYMENT_ALIASES,
+    "refunds": REFUND_ALIASES,
+    "shipments": SHIPMENT_ALIASES,
+}
 LEGACY_ALIASES = {
     "orders": LEGACY_ORDER_ALIASES,
     "payments": LEGACY_PAYMENT_ALIASES,

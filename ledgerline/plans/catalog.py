@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.operators import analysis, dimensions, ingest, marts, normalize, quality
+from ledgerline.operators import analysis, buyers, dimensions, ingest, items, marts, normalize, quality, timelines
 from ledgerline.operators.merge import merge_orders as merge_orders_plan
 from ledgerline.operators.merge import new_by_key, upsert, upsert_counts
-from ledgerline.plans import jobs
+from ledgerline.plans import jobs, maintenance, nightly
 from ledgerline.run_time import run_time
 from ledgerline.session import new_run_dir
 from ledgerline.sources.feed import classify_lines, quarantine, staged_lines
@@ -648,3 +648,54 @@ def normalize_shipments_batch_mode(spark: SparkSession, root: str, run_ts: datet
 def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Every order event with its standard columns resolved from the key aliases, before keeping one per key."""
     return normalize.order_rows(normalize.route_by_entity(_t(spark, root, "raw_events"), "order"))
+
+
+# -- nightly runs, upkeep and reports over the raw store -------------------------------------------------
+
+
+def load_all_sources(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load the historical exports and the live feed into one raw store; returns it with the load of each row."""
+    run_ts = run_time(run_ts)
+    lake = lake_for(spark, root, "load_all_sources")
+    return jobs.load_all_sources(lake, _t(spark, root, "bootstrap_records"), _t(spark, root, "feed_lines"), run_ts)
+
+
+def incremental_summary(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load new events into the facts and revise the summary of the days that they changed; returns the summary."""
+    return nightly.load_and_summarise(lake_for(spark, root, "incremental_summary"), run_time(run_ts))
+
+
+def warehouse_load_gate(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load the entities whose new events have at most 5% anomalies; returns the figures of each entity."""
+    return nightly.gated_load(lake_for(spark, root, "warehouse_load_gate"), run_time(run_ts))
+
+
+def repair_fact_shipments(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """fact_shipments with one row per shipment in its current state."""
+    return maintenance.repair_shipments(lake_for(spark, root, "repair_fact_shipments"), run_time(run_ts))
+
+
+def reconcile_raw_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity: ids in the raw store and in the facts, and which are matched, pending, lost or only in the facts."""
+    return maintenance.reconcile(lake_for(spark, root, "reconcile_raw_to_warehouse"))
+
+
+def payload_field_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload field per vendor and event type: how often, with which types, and since when."""
+    return maintenance.catalogue_fields(lake_for(spark, root, "payload_field_catalog"))
+
+
+def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """The order-item fact table, built from the item lists of raw orders."""
+    lake = lake_for(spark, root, "fact_order_items")
+    return lake.store.replace("fact_order_items", items.order_items(_t(spark, root, "raw_events")))
+
+
+def shipment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each shipment was created, picked up, in transit and delivered, over all its events."""
+    return timelines.shipment_timeline(_t(spark, root, "raw_events"))
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers of each first-order month ordered again in each later month."""
+    return buyers.cohort_retention(_t(spark, root, "raw_events"))

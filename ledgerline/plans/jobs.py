@@ -67,10 +67,11 @@ TABLE_SCHEMAS = {
     "raw_events": schemas.RAW_EVENT,
     "load_marks": schemas.LOAD_MARKS,
     "quarantine": schemas.QUARANTINE,
+    "fact_order_items": schemas.ORDER_ITEMS,
     **{f"silver_{entity}": schema for entity, schema in SILVER_SCHEMAS.items()},
     **{name: schema for name, (schema, _) in schemas.WAREHOUSE.items()},
 }
-TABLE_KEYS = {name: keys for name, (_, keys) in schemas.WAREHOUSE.items()}
+TABLE_KEYS = {name: keys for name, (_, keys) in schemas.WAREHOUSE.items()} | {"fact_order_items": ["order_id", "item_no"]}
 
 
 def load_id_of(run_ts: datetime, job: str = "", source: str = "") -> str:
@@ -350,16 +351,17 @@ def incremental_load(
     lake: Lake,
     run_ts: datetime,
     keep_non_null: bool = False,
-    entities: Sequence[str] = tuple(ENTITIES),
+    admit: Callable[[DataFrame], Sequence[str]] | None = None,
     before_marks: Callable[[dict[str, DataFrame]], None] | None = None,
 ) -> DataFrame:
     """One incremental run: batches since each mark -> silver, CSV, facts; marks last.
 
     With ``keep_non_null`` a sparse update keeps an order's known values, both
     within the batch and in fact_orders, so the table does not depend on how
-    events are split into runs. Only ``entities`` are loaded; the others keep
-    their marks, so a later run takes their events in. ``before_marks`` is
-    called with the batches once the facts are written.
+    events are split into runs. ``admit`` is given the new events and names the
+    entities to load (default: all); the others keep their marks, so a later
+    run takes their events in. ``before_marks`` is called with the batches once
+    the facts are written.
 
     The raw store is scanned once: the new events are staged by entity, and
     each entity's batch is written once, so every sink reads the same rows.
@@ -378,9 +380,10 @@ def incremental_load(
         return batch
 
     with lake.store.staged(extract_batches(lake.table("raw_events"), marks, run_ts), "entity") as events:
-        # The four entities touch disjoint tables, so their jobs are submitted
+        entities = ENTITIES if admit is None else list(admit(events))
+        # The entities touch disjoint tables, so their jobs are submitted
         # concurrently and share the cluster instead of queueing behind each other.
-        batches = dict(zip(entities, run_concurrently(stage, list(entities)), strict=True))
+        batches = dict(zip(entities, run_concurrently(stage, entities), strict=True))
     load_facts(lake, batches, load_id, keep_non_null=keep_non_null)
     if before_marks is not None:
         before_marks(batches)

@@ -73,6 +73,11 @@ DAILY_SUMMARY = _struct(
     "net_revenue double, successful_payments bigint, failed_payments bigint, _computed_at timestamp"
 )
 
+ORDER_ITEMS = _struct(
+    "order_id string, item_no bigint, vendor_id string, product_id string, quantity double, unit_price double, "
+    "line_amount double"
+)
+
 DIM_DATE = _struct(
     "date_key date, day_of_week string, week_number bigint, month bigint, month_name string, "
     "quarter bigint, year bigint, is_weekend boolean"

@@ -52,6 +52,15 @@ def committed_dirs(spark: SparkSession, path: str) -> set[str]:
     return {str(status.getPath().getParent().getName()) for status in found}
 
 
+def total_bytes(spark: SparkSession, files: list[str]) -> int:
+    """The size of some files in all, by one listing for each folder that holds them."""
+    names, total = {file.rsplit("/", 1)[-1] for file in files}, 0
+    for folder in sorted({file.rsplit("/", 1)[0] for file in files}):
+        fs, hadoop_path = _fs_and_path(spark, folder)
+        total += sum(s.getLen() for s in fs.listStatus(hadoop_path) if s.getPath().getName() in names)
+    return total
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself in this run."""
     fs, hadoop_path = _fs_and_path(spark, path)

@@ -49,6 +49,17 @@ SHIPMENT_ALIASES = {
     "delivered_at": ["delivered_at", "delivery_date", "completed_at"],
 }
 
+# Keys that may carry an order's item list, and the keys of an item.
+ITEM_LIST_KEYS = ["items", "line_items"]
+ITEM_ALIASES = {
+    "product_id": ["sku", "productSku"],
+    "quantity": ["qty", "quantity"],
+    "unit_price": ["price", "unit_price"],
+}
+
+# Keys that may carry the time of a shipment's flat status.
+STATUS_TIME_KEYS = ["updateTime", "update_time", "time", "ts"]
+
 # Legacy order aliases: the shorter lists used with the batch-wide resolution
 # rule, where ``state`` still counts as a status.
 LEGACY_ORDER_ALIASES = {
