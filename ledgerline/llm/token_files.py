@@ -9,6 +9,7 @@ the sum of the sizes of those before it.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -29,16 +30,20 @@ MANIFEST = "part int, path string, documents long, tokens long, token_bytes int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 NO_KEY = np.iinfo(np.int64).min
 REMEMBERED_PIECES = 500_000
+JOINED_PIECES = 500
+#: Tasks that read files back, at most; each reads one file at a time.
+READERS = 2000
 #: A space before a character that is no white space always begins a new piece of a byte-level BPE.
 _BOUNDARY = re.compile(r" (?=\S)")
 #: White space other than space and line feed, and the mark that pieces are cut at.
 _UNUSUAL = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 #: A point or comma that does not directly follow a letter or digit may belong to what stands before it.
-_LOOSE_MARK = re.compile(r"(?:[\W_]|^)[.,]")
+_LOOSE_MARK = re.compile(r"[.,](?<![^\W_][.,])")
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -68,6 +73,26 @@ class PieceEncoder:
         self.token_type = token_type
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: For each id, whether its token begins with a space, which byte-level BPE writes as this letter.
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[n for token, n in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _encode_new(self, new: list[str]) -> None:
+        """Encode pieces not met before. Those that are a space and a word are joined, as a call for each costs more."""
+        words = [p for p in new if p.rfind(" ") == 0 and not p[1:2].isspace() and len(p) > 1]
+        groups = [words[i : i + JOINED_PIECES] for i in range(0, len(words), JOINED_PIECES)]
+        joined = self.tokenizer.encode_batch_fast(["".join(group) for group in groups], add_special_tokens=False)
+        for group, made in zip(groups, joined, strict=True):
+            ids = np.array(made.ids, self.token_type)
+            begins = np.flatnonzero(self.after_space[ids]) * self.token_type.itemsize
+            if len(begins) == len(group):
+                data = ids.tobytes()
+                cuts = [*begins.tolist(), len(data)]
+                self.known.update((piece, data[a:b]) for piece, a, b in zip(group, cuts[:-1], cuts[1:], strict=True))
+        others, code = [p for p in new if p not in self.known], self.token_type.char
+        for piece, made in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[piece] = array(code, made.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of ``token_type`` values."""
@@ -78,9 +103,7 @@ class PieceEncoder:
             missing = set().union(*rows)
         again = missing.intersection(self.older)
         self.known.update((piece, self.older[piece]) for piece in again)
-        new, code = list(missing - again), self.token_type.char
-        for piece, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = array(code, made.ids).tobytes()
+        self._encode_new(list(missing - again))
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
@@ -91,7 +114,7 @@ def _encoder(tokenizer_file: str, token_type: np.dtype) -> PieceEncoder:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 def _writer(folder: str, tokenizer_file: str, end_id: int):
@@ -185,5 +208,5 @@ def token_file_index(manifest: DataFrame) -> DataFrame:
                 names = ["doc_id", "start", "n_tokens", "ids_crc32"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    parts = manifest.repartition(F.col("part"))
+    parts = manifest.repartition(min(max(manifest.count(), 1), READERS), "part")
     return parts.mapInArrow(read, DOCUMENTS)
