@@ -31,12 +31,26 @@ _IN_WORD = separator_table(WHITE_SPACE)
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select"
 #: Elements that are no part of an article, wherever they stand.
 ASIDES = {"nav", "footer", "aside", "form", "dialog", "menu", "button"}
-#: Words in the class, id or role of an element that say the same.
+#: Elements that hold a page; their names tell what else is on it.
+PAGE = {"html", "body"}
+#: Words in the class, id or role of an element that say the same, unless they say what it has or belongs to.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|comments?|respond|sidebar|"
+    r"(?:^|\s)(?!(?:no|has|with|without|category|tag|type)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|comments?|respond|sidebar|"
     r"menu|nav\w*|breadcrumbs?|footer|share|sharing|social|related|newsletter|subscribe|popup|modal)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of an article that is a reader's comment.
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:comments?|reply)(?:[_-](?:body|content|item|text))?(?:$|\s)", re.IGNORECASE)
+#: Elements whose end tag may be missing: the tags that end them, and the lists or tables that may stand inside.
+OPEN_ENDED = {
+    "p": (None, ()),
+    "li": ({"li"}, ("ul", "ol", "menu")),
+    "dt": ({"dt", "dd"}, ("dl",)),
+    "dd": ({"dt", "dd"}, ("dl",)),
+    "td": ({"td", "th", "tr", "tbody", "tfoot"}, ("table",)),
+    "th": ({"td", "th", "tr", "tbody", "tfoot"}, ("table",)),
+    "tr": ({"tr", "tbody", "tfoot"}, ("table",)),
+}
 #: Elements that run on within a line of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -66,18 +80,50 @@ class Block:
         return not self.main and not self.aside
 
 
-def page_blocks(page: str) -> Iterator[Block]:
-    """The blocks of a page in order, character references decoded and white space made single."""
-    container, article, aside, nested = "body", 0, "", 0
+class Aside:
+    """An element that is no text, from its begin tag on."""
+
+    def __init__(self, name: str, by_name: bool):
+        self.name, self.by_name, self.nested, self.inside = name, by_name, 1, 0
+
+    def ends_before(self, name: str, opens: bool) -> bool:
+        """Whether a tag of a block element ends this element, whose own end tag is missing, and stands after it."""
+        if self.name not in OPEN_ENDED:
+            return False
+        enders, holders = OPEN_ENDED[self.name]
+        if enders is None:
+            return opens or name != self.name
+        if name in holders:
+            self.inside += 1 if opens else -1
+        return self.inside < 0 or opens and not self.inside and name in enders
+
+    def ends_with(self, name: str, opens: bool) -> bool:
+        """Count elements of the same name; whether a tag is this element's end tag."""
+        if name == self.name and not self.inside:
+            self.nested += 1 if opens else -1
+        return self.nested == 0
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of a page in order, character references decoded and white space made single.
+
+    Where class names would leave a page without any text, an article inside such an element is text after all.
+    """
+    blocks = list(_blocks(page, False))
+    return blocks if any(not b.aside for b in blocks) else list(_blocks(page, True))
+
+
+def _blocks(page: str, articles_count: bool) -> Iterator[Block]:
+    container, article, at = "body", 0, 0
+    aside: Aside | None = None
     parts: list[str] = []
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(container, article > 0, bool(aside), text)
+            yield Block(container, article > 0, aside is not None, text)
 
-    at = 0
     for tag in TAG.finditer(page):
         parts.append(page[at : tag.start()])
         at = tag.end()
@@ -90,22 +136,25 @@ def page_blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         opens = not tag["end"]
-        if name in ("article", "main"):
-            article = article + 1 if opens else max(article - 1, 0)
-            aside, nested, container = "", 0, name if opens else "body"
-        elif name in VOID or tag["rest"].endswith("/"):
+        if name in VOID or tag["rest"].endswith("/"):
             continue
-        elif aside:
-            if name == aside:
-                nested += 1 if opens else -1
-                if nested == 0:
-                    aside, container = "", "article" if article else "body"
-        elif opens:
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(tag["rest"])) if tag["rest"] else ""
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(tag["rest"])) if opens and tag["rest"] else ""
+        is_article = name in ("article", "main")
+        comment = name == "article" and COMMENT_NAMES.search(names) is not None
+        if aside and (aside.ends_before(name, opens) or is_article and opens and not comment and (name == "main" or articles_count and aside.by_name)):
+            aside, container = None, "article" if article else "body"
+        if aside:
+            if aside.ends_with(name, opens):
+                aside, container = None, "article" if article else "body"
+        elif is_article and not comment:
+            article = article + 1 if opens else max(article - 1, 0)
+            container = name if opens else "body"
+        elif opens and name not in PAGE:
             if names or name in ASIDES or name in ("header", "section", "div", "table", "ul", "ol"):
                 container = f"{name}.{names}" if names else name
-            if name in ASIDES or name == "header" and not article or ASIDE_NAMES.search(names):
-                aside, nested = name, 1
+            by_name = comment or ASIDE_NAMES.search(names) is not None
+            if by_name or name in ASIDES or name == "header" and not article:
+                aside = Aside(name, by_name and not comment)
     parts.append(page[at:])
     yield from block()
 
@@ -143,7 +192,7 @@ def _undecided_passages(page: Column, host_id: Column) -> Column:
 
     @F.arrow_udf("array<struct<place: int, passage: bigint>>")
     def undecided(bodies: pa.Array, hosts: pa.Array) -> pa.Array:
-        pages = [list(page_blocks(b.as_py() or "")) for b in bodies]
+        pages = [page_blocks(b.as_py() or "") for b in bodies]
         page, place, hashes = page_passages([p if any(b.undecided for b in p) else [] for p in pages], True)
         passage = mix(hashes ^ hosts.to_numpy(zero_copy_only=False).view(np.uint64)[page]).view(np.int64)
         both = pa.StructArray.from_arrays([pa.array(place, pa.int32()), pa.array(passage)], ["place", "passage"])
@@ -157,7 +206,7 @@ def _distinct_passages(page: Column, host_id: Column) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def distinct(bodies: pa.Array, hosts: pa.Array) -> pa.Array:
-        page, _, hashes = page_passages([list(page_blocks(b.as_py() or "")) for b in bodies], False)
+        page, _, hashes = page_passages([page_blocks(b.as_py() or "") for b in bodies], False)
         passage = mix(hashes ^ hosts.to_numpy(zero_copy_only=False).view(np.uint64)[page])
         order = np.lexsort((passage, page))
         page, passage = page[order], passage[order]
@@ -177,7 +226,7 @@ def repeated_places(pages: DataFrame) -> DataFrame:
     """Where pages have passages that another page of their host has too, in undecided blocks.
 
     Takes the columns host_id, body_id (hashes of the host and of the page) and html. Returns host_id,
-    body_id and places, the first tokens of the passages. Equal pages share a row, and repeat each other.
+    body_id and places, the first tokens of the passages. Equal pages share a row and count as one page.
     """
     asked = saved(
         pages.select("host_id", "body_id", _undecided_passages(F.col("html"), F.col("host_id")).alias("found")).where(F.size("found") > 0),
@@ -185,9 +234,9 @@ def repeated_places(pages: DataFrame) -> DataFrame:
     )
     places = asked.dropDuplicates(["host_id", "body_id"]).select("host_id", "body_id", F.inline("found"))
     near, _ = split_by_keys(pages, "host_id", asked.select("host_id"))
-    had = near.select(F.explode(_distinct_passages(F.col("html"), F.col("host_id"))).alias("passage"))
+    had = near.select("body_id", F.explode(_distinct_passages(F.col("html"), F.col("host_id"))).alias("passage"))
     had, _ = split_by_keys(had, "passage", asked.select(F.explode("found.passage").alias("passage")))
-    shared = saved(had.groupBy("passage").agg(F.count("*").alias("pages")).where("pages > 1").select("passage"), "repeated_passages")
+    shared = saved(had.groupBy("passage").agg(F.min("body_id").alias("one"), F.max("body_id").alias("other")).where("one <> other").select("passage"), "repeated_passages")
     return places.join(shared, "passage").groupBy("host_id", "body_id").agg(F.collect_set("place").alias("places"))
 
 
@@ -206,7 +255,7 @@ def own_words(words: list[str], repeated: np.ndarray) -> str:
 
 def main_text(page: str, places: list[int]) -> str:
     """The blocks of a page without what its host repeats at ``places``, joined by empty lines."""
-    blocks = list(page_blocks(page))
+    blocks = page_blocks(page)
     if not places:
         return "\n\n".join(b.text for b in blocks if not b.aside)
     split = [b.text.split(" ") for b in blocks]
@@ -226,17 +275,21 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", ou
 
     Other columns stay as they are, and one of the name ``out`` is replaced.
     """
-    pages = pages.withColumn("_host_id", F.xxhash64(host_of(F.col(url)))).withColumn("_body_id", F.xxhash64(page))
-    ids = [F.col("_host_id").alias("host_id"), F.col("_body_id").alias("body_id")]
-    found = repeated_places(pages.select(*ids, F.col(page).alias("html")))
-    found = saved(found.withColumnsRenamed({"host_id": "_host_id", "body_id": "_body_id", "places": "_places"}), "repeated_places")
+    columns, row = pages.columns, F.col("row")
+    held = pages.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+        F.xxhash64(host_of(F.col(url))).alias("host_id"),
+        F.xxhash64(page).alias("body_id"),
+    )
+    found = saved(repeated_places(held.select("host_id", "body_id", row.getField(page).alias("html"))), "repeated_places")
 
     @F.arrow_udf("string")
     def text(bodies: pa.Array, places: pa.Array) -> pa.Array:
         rows = zip(bodies, places, strict=True)
         return pa.array([main_text(b.as_py() or "", at.as_py() or []) for b, at in rows], pa.string())
 
-    some, others = split_by_keys(pages, "_body_id", found)
-    joined = some.join(found, ["_host_id", "_body_id"], "left")
-    rows = joined.unionByName(others.withColumn("_places", F.lit(None).cast("array<int>")))
-    return rows.withColumn(out, text(F.col(page), F.col("_places"))).drop("_host_id", "_body_id", "_places")
+    some, others = split_by_keys(held, "body_id", found)
+    joined = some.join(found, ["host_id", "body_id"], "left")
+    rows = joined.unionByName(others.withColumn("places", F.lit(None).cast("array<int>")))
+    kept = [row.getField(c).alias(c) for c in columns if c != out]
+    return rows.select(*kept, text(row.getField(page), F.col("places")).alias(out))

@@ -114,25 +114,30 @@ def with_sources(passages: DataFrame, slice_rows: int = SLICE_ROWS, sampled: int
 
 
 def replies(messages: DataFrame) -> DataFrame:
-    """For each message with quotes of an earlier one in its channel, the message it replies to."""
-    linked = with_sources(saved(_passages(messages), "passages")).groupBy("id", "level", "source").agg(F.sum("size").alias("size"))
+    """For each message with quotes of an earlier one in its channel, the message it replies to.
+
+    Messages are told apart by time and id, so one that was sent again may quote a reply to its first copy.
+    """
+    message = F.struct("sent", "id").alias("message")
+    linked = with_sources(saved(_passages(messages), "passages")).groupBy(message, "level", "source").agg(F.sum("size").alias("size"))
     best = F.max_by("source", F.struct(-F.col("level"), "size", "source"))
-    return linked.groupBy("id").agg(best.alias("source")).select("id", F.col("source.id").alias("reply_to"))
+    return linked.groupBy("message").agg(best.alias("reply_to"))
 
 
 def with_roots(links: DataFrame) -> DataFrame:
     """Follow reply_to up to a message that replies to none; adds that root and the number of steps.
 
-    Each round doubles the distance looked ahead, so long threads take few rounds.
+    Every message replies to an earlier one, so there is always such a root. Each round doubles the distance
+    looked ahead, so long threads take few rounds.
     """
-    ahead = saved(links.select("id", "reply_to", F.col("reply_to").alias("root"), F.lit(1).alias("depth")), "replies")
+    ahead = saved(links.select("message", "reply_to", F.col("reply_to").alias("root"), F.lit(1).alias("depth")), "replies")
     while True:
-        further = ahead.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        further = ahead.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
         if ahead.join(further, "root", "left_semi").isEmpty():
             return ahead
         ahead = saved(
             ahead.join(further, "root", "left").select(
-                "id",
+                "message",
                 "reply_to",
                 F.coalesce("next", "root").alias("root"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
@@ -150,17 +155,19 @@ def conversations(
     for the first message), sent, own_text and levels (the deepest quote). Sorted by
     conversation_id, depth and sent, every message comes after the one it answers. A message
     without quotes, or whose quotes nobody in the channel wrote before, begins a conversation.
-    Rows without a key, channel or time take part in no links. Rows that repeat a key keep a row each.
+    Rows without a key, channel or time take part in no links. Rows that repeat a key keep a row each; at
+    different times they are messages of their own, which may quote each other.
     """
     rows = messages.select(
         F.col(key).alias("id"), F.col(channel).alias("channel"), F.col(sent).alias("sent"), F.col(text).alias("text")
     )
     links = with_roots(replies(rows.where("id is not null and sent is not null")))
+    links = links.select("message.*", "reply_to", "root", "depth")
     lines = rows.select("id", "sent", quoted_lines(F.col("text")).alias("lines"))
-    return lines.join(links, "id", "left").select(
+    return lines.join(links, ["id", "sent"], "left").select(
         F.col("id").alias("message_id"),
-        F.coalesce("root", "id").alias("conversation_id"),
-        "reply_to",
+        F.coalesce("root.id", "id").alias("conversation_id"),
+        F.col("reply_to.id").alias("reply_to"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         "sent",
         own_text(F.col("lines")).alias("own_text"),

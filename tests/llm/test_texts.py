@@ -190,13 +190,42 @@ def test_page_text_keeps_what_is_the_pages_own(spark):
     own = [f"<div class='story'><p>Story {n} &lt;&eacute;&gt;<br>goes\n on <b>here</b> {'x' * n}</p><p>End {n}</p></div>" for n in range(9)]
     bodies = [*own, "<article><h1>Same</h1><p>copy<aside>no</aside> of it</article>"] + ["<article><h1>Same</h1>copy</article>"] * 2
     rows = [(n, f"https://h.example/{n}", PAGE.format(body=b)) for n, b in enumerate(bodies)] + [(98, None, None), (99, "x", "<p")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("places", F.lit(1)).withColumn("row", F.lit(2))
     found = {r["page_id"]: r["main_text"] for r in page_text.extract_main_text(pages).collect()}
     assert found[3] == "Story 3 <é> goes on here xxx\n\nEnd 3"
     assert found[9] == "Same\n\ncopy\n\nof it" and found[10] == found[11] == "Same\n\ncopy"
     assert found[98] == "" and found[99] == "<p" and len(found) == len(rows)
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body class='home no-sidebar'><p>Text</p></body>", "Text"),
+        ("<div class='has-sidebar layout'><p>Text</p><div class='left-sidebar'>Links</div></div>", "Text"),
+        ("<article>Text<section id=comments><article class='comment-body'>Nice!</article>More</section>End</article>", "Text\n\nEnd"),
+        ("<article>Text</article><article class='comment'><p>Nice!</p></article>", "Text"),
+        ("<article class='post comments-open tag-menu'>Text</article>", "Text"),
+        ("<article><p class='share'>Share<p>Text", "Text"),
+        ("<article><p class=share>Share</p><p>Text</article>", "Text"),
+        ("<ul><li class=ad>Buy<ul><li>now</ul>!<li>Text</ul>End", "Text\n\nEnd"),
+        ("<table><tr><td class='ads'>Buy<td>Text</table>", "Text"),
+        ("<div class='banner-page'><article>Text</article></div>", "Text"),
+        ("<aside><article>Linked story</article></aside>", ""),
+        ("<nav><div>a</div></div>b</nav>Text", "Text"),
+    ],
+)
+def test_markup_decides_what_is_text(page, text):
+    assert page_text.main_text(page, []) == text
+
+
+def test_equal_pages_repeat_nothing(spark):
+    body = "<div class='story'>" + " ".join(words(random.Random(1), 40)) + "</div>"
+    pages = spark.createDataFrame([(n, f"http://h/{n}", body) for n in range(3)], "page_id long, url string, html string")
+    found = page_text.extract_main_text(pages).collect()
+    assert {r["main_text"] for r in found} == {body[19:-6]} and len(found) == 3
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_repeated_places_equal_a_search_of_all_windows(spark):
     rng, size = random.Random(4), page_text.PASSAGE_TOKENS
     bodies = [" ".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(12)] + ["b a b b a a a b b b a b a b"] * 2
@@ -208,7 +237,7 @@ def test_repeated_places_equal_a_search_of_all_windows(spark):
             having.setdefault((host, *tokens[at : at + size]), []).append((number, at))
     want = {}
     for places in having.values():
-        if len({number for number, _ in places}) > 1:
+        if len({rows[number][1] for number, _ in places}) > 1:
             for number, at in places:
                 want.setdefault(rows[number][:2], set()).add(at)
     pages = spark.createDataFrame(rows, "host_id long, body_id long, html string")
@@ -296,6 +325,15 @@ def test_quotes_link_to_the_latest_writer_wrapped_anew_or_deeper(spark):
     assert found == {"a": None, "b": None, "c": "b", "d": None, "e": "d", "f": "e"}
 
 
+def test_a_message_that_was_sent_again_may_quote_a_reply_to_itself(spark):
+    # Made-up mail: the second copy of x quotes the reply y.
+    messages = [("x", 1, "Lunch?"), ("y", 2, "> Lunch?\nAt noon"), ("x", 5, "> At noon\nLunch?"), ("z", 6, "> Lunch?\nYes")]
+    rows = spark.createDataFrame(messages, "message_id string, sent long, text string").withColumn("channel", F.lit("list"))
+    found = {(r["message_id"], r["sent"]): (r["conversation_id"], r["reply_to"], r["depth"]) for r in quotes.conversations(rows).collect()}
+    assert found == {("x", 1): ("x", None, 0), ("y", 2): ("x", "x", 1), ("x", 5): ("x", "y", 2), ("z", 6): ("x", "x", 3)}
+    assert quotes.conversations(rows.limit(0)).count() == 0
+
+
 def test_sources_of_frequent_passages_are_the_same_in_slices(spark):
     rng = random.Random(9)
     rows = [(n, rng.randrange(150), int(rng.random() < 0.9), rng.choice([1, 1, 1, 2]), 1) for n in range(400)]
