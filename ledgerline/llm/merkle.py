@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.key_filter import split_by_keys
 from ledgerline.llm.scratch import saved
 
 #: Every character of a line belongs to one leaf: words with the white space around them.
 LEAF = r"\s*+(?:\S++(?<![.!?])\s++){0,4}+\S++\s*+|\s*+(?:\S++\s++){1,5}+|\s++"
 SECTION_BREAK = r"\n(?=[ \t\r]*\n)"
-BUCKET_BITS = (10, 26, 42)
+#: Neighbouring keys go into buckets, and these into wider ones; the first sets how many texts a window holds.
+BUCKET_BITS = (6, 22, 38)
 
 
 def merkle_tree(text: Column) -> Column:
@@ -55,12 +57,19 @@ def leaves(tree: Column) -> Column:
 
 
 def fingerprint(tree: Column) -> Column:
-    """The upper levels of a tree as text: its root, then for each section the hashes of its paragraphs."""
-    short = F.transform(
-        tree["paragraphs"],
-        lambda section: F.array_join(F.transform(section["hash"], lambda h: F.right(F.hex(h), F.lit(8))), ""),
-    )
-    return F.concat_ws(":", root(tree), F.array_join(short, "."))
+    """A tree as text: its root, then the leaves in 8 hexadecimal digits each, by section (.) and paragraph (,)."""
+
+    def short(paragraph: Column) -> Column:
+        digits = F.transform(paragraph["leaves"], lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0"))
+        return F.array_join(digits, "")
+
+    sections = F.transform(tree["paragraphs"], lambda section: F.array_join(F.transform(section, short), ","))
+    return F.concat_ws(":", root(tree), F.array_join(sections, "."))
+
+
+def fingerprint_leaves(found: Column) -> Column:
+    """The distinct leaves in a fingerprint; a null one has none."""
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(F.substring_index(found, ":", -1), F.lit("")), F.lit("[0-9A-F]{8}"), F.lit(0)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -94,7 +103,7 @@ def _followers(keys: DataFrame) -> DataFrame:
     """For the last key of each bucket of neighbouring keys, the first key of the next bucket.
 
     Buckets are gathered in wider ones level by level, so no task sorts more than 2**16 of them
-    but for the last level, which has one row per 2**42 keys. The last key is followed by the first.
+    but for the last level, which has one row per 2**38 keys. The last key is followed by the first.
     """
     level = keys.groupBy(F.shiftright("key", BUCKET_BITS[0]).alias("b")).agg(
         F.min("key").alias("lo"), F.max("key").alias("hi")
@@ -128,8 +137,10 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     steps = saved(_followers(rows.select(F.col("_key").alias("key")).where("key is not null")), "fingerprint_steps")
     bucket = F.shiftright("_key", BUCKET_BITS[0])
     tie = F.xxhash64(*columns)
-    guests = rows.join(steps, rows["_key"] == steps["next"]).select(
-        *rows.columns, F.shiftright("hi", BUCKET_BITS[0]).alias("_bucket"), tie.alias("_tie"), F.lit(1).alias("_guest")
+    # Only the first row of a bucket is needed twice, so the others are kept out of the join's shuffle.
+    firsts, _ = split_by_keys(rows, "_key", steps.select(F.col("next").alias("_key")))
+    guests = firsts.join(steps.toDF("_last", "_key"), "_key").select(
+        *rows.columns, F.shiftright("_last", BUCKET_BITS[0]).alias("_bucket"), tie.alias("_tie"), F.lit(1).alias("_guest")
     )
     own = rows.where("_key is not null").select("*", bucket.alias("_bucket"), tie.alias("_tie"), F.lit(0).alias("_guest"))
     order = Window.partitionBy("_bucket").orderBy("_guest", "_key", "_tie")

@@ -96,22 +96,23 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def merkle_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and an edit of it, whose second half comes from the next document."""
     text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, root, "documents").select("doc_id", text.alias("text"), merkle.merkle_tree(text).alias("tree"))
-    documents = documents.select(
-        "doc_id", "text", merkle.fingerprint(F.col("tree")).alias("fingerprint"), merkle.leaves(F.col("tree")).alias("leaves")
+    documents = read_table(spark, root, "documents").select(
+        "doc_id", text.alias("text"), merkle.fingerprint(merkle.merkle_tree(text)).alias("fingerprint")
     )
-    pairs = merkle.with_next(documents, "doc_id", ["text", "leaves"])
+    pairs = merkle.with_next(documents, "doc_id", ["text", "fingerprint"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce("next_text", F.lit("")), half))
-    pairs = pairs.withColumn("edited", edited).withColumn("tree", merkle.merkle_tree(F.col("edited")))
+    pairs = pairs.withColumn("edited", edited)
+    pairs = pairs.withColumn("edited_fingerprint", merkle.fingerprint(merkle.merkle_tree(F.col("edited"))))
+    own, changed, following = (merkle.fingerprint_leaves(F.col(c)) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
     return pairs.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint",
-        merkle.fingerprint(F.col("tree")).alias("edited_fingerprint"),
-        merkle.likeness(F.col("leaves"), merkle.leaves(F.col("tree"))).alias("near_edited"),
-        merkle.likeness(F.col("leaves"), F.coalesce("next_leaves", F.array().cast("array<bigint>"))).alias("near_next"),
+        "edited_fingerprint",
+        merkle.likeness(own, changed).alias("near_edited"),
+        merkle.likeness(own, following).alias("near_next"),
     )
 
 
