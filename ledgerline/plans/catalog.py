@@ -699,3 +699,34 @@ def shipment_timeline(spark: SparkSession, root: str) -> DataFrame:
 def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many buyers of each first-order month ordered again in each later month."""
     return buyers.cohort_retention(_t(spark, root, "raw_events"))
+
+
+def product_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: units and amounts sold and returned, and the return rate."""
+    return items.product_returns(_t(spark, root, "raw_events"))
+
+
+def product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension, filled with the products that orders name; an empty result keeps the old table."""
+    lake = lake_for(spark, root, "product_catalog")
+    with lake.store.staged(items.product_catalog(_t(spark, root, "raw_events"))) as found:
+        if not found.isEmpty():
+            lake.store.replace("dim_product", found)
+    return lake.table("dim_product")
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and vendor: orders and revenue as known at the day's close, and as known now."""
+    lake = lake_for(spark, root, "revenue_restatement")
+    with lake.store.staged(timelines.order_arrivals(_t(spark, root, "raw_events"))) as arrivals:
+        return lake.store.replace("revenue_restatement", timelines.revenue_restatement(arrivals))
+
+
+def vendor_outages(spark: SparkSession, root: str, max_silence: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Stretches in which a vendor that otherwise sends events sent none."""
+    return timelines.vendor_outages(_t(spark, root, "raw_events"), max_silence)
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history of every order's states, written as a table."""
+    return lake_for(spark, root, "order_history").store.replace("order_history", timelines.order_history(_t(spark, root, "raw_events")))

@@ -57,6 +57,10 @@ ITEM_ALIASES = {
     "unit_price": ["price", "unit_price"],
 }
 
+# The same for refunds, whose items have an amount of their own.
+RETURN_LIST_KEYS = ["items", "refunded_items", "items_refunded"]
+RETURN_ALIASES = {"product_id": ["sku", "productSku"], "quantity": ["qty", "quantity"], "amount": ["amount"]}
+
 # Keys that may carry the time of a shipment's flat status.
 STATUS_TIME_KEYS = ["updateTime", "update_time", "time", "ts"]
 

@@ -4,12 +4,19 @@ import json
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators.buyers import cohort_retention
 from ledgerline.operators.fields import payload_fields
-from ledgerline.operators.items import order_items
-from ledgerline.operators.timelines import shipment_timeline
+from ledgerline.operators.items import order_items, product_catalog, product_returns
+from ledgerline.operators.timelines import (
+    order_arrivals,
+    order_history,
+    revenue_restatement,
+    shipment_timeline,
+    vendor_outages,
+)
 
 START = datetime(2025, 3, 1)
 
@@ -91,6 +98,63 @@ def test_cohorts_follow_buyers_over_months(spark):
         assert {tuple(r) for r in cohort_retention(events(spark, given)).collect()} == want
 
 
-@pytest.mark.parametrize("report", [shipment_timeline, cohort_retention, lambda raw: payload_fields(raw, 3)])
+@pytest.mark.parametrize("report", [shipment_timeline, cohort_retention, product_returns, order_history, lambda raw: payload_fields(raw, 3)])
 def test_reports_of_an_empty_store_are_empty(spark, report):
     assert report(events(spark, [])).count() == 0
+
+
+def test_products_sold_and_returned(spark):
+    sold = [
+        {"id": "A", "vendor": "w", "items": [{"sku": "p", "qty": 4, "price": 2}, {"sku": "q", "qty": 1}, {"qty": 1, "price": 1}]},
+        {"id": "B", "items": [{"sku": "p", "qty": 1, "price": 9}, {"sku": "p", "qty": 1, "price": 3}, {"sku": "p", "price": None}]},
+        {"id": "C", "vendor": "w", "items": [{"sku": "P", "qty": 0, "price": 1}]},
+    ]
+    returned = [
+        {"id": "R", "items": [{"sku": "q", "qty": 9}]}, {"id": "R", "refunded_items": [{"productSku": "p", "quantity": "3", "amount": 5}]},
+        {"id": "R", "reason": "late"}, {"order_id": "A", "items_refunded": [{"sku": "r", "qty": 1}]},
+    ]
+    raw = events(spark, sold).unionByName(events(spark, returned, "refund_issued").withColumn("event_id", F.concat(F.lit("r"), "event_id")))
+    want = {
+        "p": (6.0, 20.0, 3.0, 5.0, 50.0), "q": (1.0, 0.0, 0.0, 0.0, 0.0), None: (1.0, 1.0, 0.0, 0.0, 0.0),
+        "P": (0.0, 0.0, 0.0, 0.0, None), "r": (0.0, 0.0, 1.0, 0.0, None),
+    }
+    found = product_returns(raw).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == want and len(found) == len(want)
+    prices = {(r["product_id"], r["vendor_id"]): r["unit_price"] for r in product_catalog(raw).collect()}
+    assert prices == {("p", "w"): 2.0, ("p", "v"): 3.0, ("q", "w"): None, ("P", "w"): 1.0}
+
+
+def test_outages_are_gaps_between_neighbouring_times(spark):
+    hours = [0, 1, 7, 13.001, 30, 29, 90, None]  # the next to last is after the store's reach
+    rows = events(spark, ["{}"] * len(hours)).withColumn("n", F.conv(F.substring("doc_id", 17, 8), 16, 10).cast("int"))
+    times = F.array(*[F.lit(None if h is None else (START + timedelta(hours=h)).isoformat()) for h in hours])
+    rows = rows.withColumn("event_time", times[F.col("n")]).drop("n").withColumn("ingested_at", F.lit(START + timedelta(hours=40)))
+    found = sorted(vendor_outages(rows).collect())
+    ends = [((r["silent_from"] - START) / timedelta(hours=1), (r["silent_to"] - START) / timedelta(hours=1), r["ongoing"]) for r in found]
+    assert ends == [(7, 13.001, False), (13.001, 29, False), (30, 40, True)] and found[2]["silent_hours"] == 10
+    assert vendor_outages(rows.withColumn("event_type", F.lit("Historical_order"))).count() == 0
+    assert vendor_outages(rows.limit(0)).count() == 0
+
+
+def test_an_orders_states_follow_its_events(spark):
+    payloads = [
+        {"id": "A", "status": "new"}, {"id": "A", "amount": 5, "created_at": "2025-03-01"}, {"id": "A", "status": "new"},
+        {"id": "A", "status": "paid", "amount": 7, "customer_id": "c"}, {"id": "A", "status": "new"}, {"status": "lost"},
+    ]
+    rows = events(spark, payloads)
+    late_copy = rows.where("event_id = 'e0'").withColumn("doc_id", F.lit("f" * 24)).withColumn("ingested_at", F.lit(START + timedelta(days=9)))
+    # The third and fourth events arrive together.
+    rows = rows.withColumn("ingested_at", F.when(F.col("event_id") == "e2", F.lit(START + timedelta(hours=3))).otherwise(F.col("ingested_at")))
+    found = order_history(rows.unionByName(late_copy)).orderBy("valid_from").collect()
+    hours = [((r["valid_from"] - START) // timedelta(hours=1), r["status"], r["gross_amount"], r["customer_id"]) for r in found]
+    assert hours == [(0, "new", None, None), (1, "new", 5.0, None), (3, "paid", 7.0, "c"), (4, "new", 7.0, "c")]
+    assert [r["valid_to"] for r in found] == [r["valid_from"] for r in found[1:]] + [None]
+
+
+def test_revenue_is_restated_by_late_events(spark):
+    payloads = [
+        {"id": "A", "amount": 5, "created_at": "2025-03-01"}, {"id": "B", "amount": 1}, {"id": "C", "amount": 3, "created_at": "2025-02-01"},
+        *[{"id": "A"}] * 22, {"id": "A", "amount": 8}, {"id": "B", "created_at": "2025-03-01"}, {"id": "D", "amount": 9},
+    ]
+    found = revenue_restatement(order_arrivals(events(spark, payloads))).orderBy("report_date").collect()
+    assert [tuple(r) for r in found] == [(date(2025, 2, 1), "v", 0, 0.0, 1, 3.0), (date(2025, 3, 1), "v", 1, 5.0, 2, 9.0)]
