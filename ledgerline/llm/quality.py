@@ -115,6 +115,26 @@ def fit_nonnegative(good: np.ndarray, unlabelled: np.ndarray, prior: float, step
     return model
 
 
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones, between 0.05 and 0.95.
+
+    A first model tells good documents from unlabelled ones. Above a high score nearly all documents are good, so
+    there the unlabelled ones that reach it, over the good ones that do, tell the share. The score is chosen, on
+    documents that the model was not fitted on, where this is least after an allowance for small counts.
+    """
+    if min(len(good), len(unlabelled)) < 2:
+        return 0.5
+    rng = np.random.default_rng(5)
+    good, unlabelled = good[rng.permutation(len(good))], unlabelled[rng.permutation(len(unlabelled))]
+    model = fit_nonnegative(good[::2], unlabelled[::2], 0.5)
+    held_good, held = np.sort(model.logits(good[1::2])), np.sort(model.logits(unlabelled[1::2]))
+    above_good = 1 - np.arange(len(held_good)) / len(held_good)
+    above = 1 - np.searchsorted(held, held_good) / len(held)
+    allowance = np.sqrt(np.log(40) / 2) * (len(held_good) ** -0.5 + len(held) ** -0.5)
+    best = np.argmin((above + allowance) / above_good)
+    return float(np.clip(above[best] / above_good[best], 0.05, 0.95))
+
+
 def _features(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
@@ -137,21 +157,20 @@ def train(
 ) -> QualityModel:
     """Fit on at most ``rows`` trusted good documents and as many drawn from all documents.
 
-    ``labels`` has the key and quality (1: good). The draw from all documents does not look at
-    labels, so it has good and bad ones in their true shares even if every document is labelled.
-    The class prior is the share of good ones among the labels given, kept between 0.05 and 0.95.
-    If there are no good documents to learn from, the model gives every text the prior.
+    ``labels`` has the key and quality; only its good documents (1) are used, so it may have no others. The
+    draw from all documents does not look at labels, so it has good and bad ones in their true shares even if
+    every document is labelled. The class prior is estimated from the two samples. If there are no good
+    documents to learn from, the model gives every text the score 0.5.
     """
-    known = labels.where("quality is not null").select(key, "quality").dropDuplicates([key])
-    share = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    prior = min(0.95, max(0.05, share if share is not None else 0.5))
-    good = _matrix(sample(documents.select(key, text), known.where("quality = 1").select(key), key, rows), text)
+    known = labels.where("quality = 1").select(key).dropDuplicates([key])
+    good = _matrix(sample(documents.select(key, text), known, key, rows), text)
     unlabelled = _matrix(sample(documents.select(key, text), documents.select(key), key, rows), text)
+    prior = 0.5
     if not len(good) or not len(unlabelled):
         flat = np.zeros(FEATURES)
         bias = float(np.log(prior / (1 - prior)))
         return QualityModel(flat, flat + 1, np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), bias, prior)
-    return fit_nonnegative(good, unlabelled, prior)
+    return fit_nonnegative(good, unlabelled, estimated_prior(good, unlabelled))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

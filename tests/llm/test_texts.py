@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import contamination, merkle, near_duplicates, page_text, quality, quotes, toxicity
+from ledgerline.llm import contamination, merkle, near_duplicates, page_text, quality, queries, quotes, toxicity
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.key_filter import split_by_keys
 from ledgerline.sources.tables import read_table
@@ -160,6 +160,22 @@ def test_quality_is_learned_if_every_document_has_a_label(spark):
     assert (good == (np.arange(400) % 2 == 1)).mean() > 0.97
 
 
+def test_quality_needs_labels_of_good_documents_only(spark):
+    rng = random.Random(6)
+    share = [n % 10 < 4 for n in range(1500)]
+    texts = [" ".join(words(rng, 60)).capitalize() + "." if good else "!! ".join(words(rng, 60)).upper() for good in share]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.train(documents, documents.where("doc_id % 10 < 2").selectExpr("doc_id", "1 AS quality"))
+    assert abs(model.prior - 0.4) < 0.1
+    assert ((model.scores(quality.text_features(pa.array(texts))) >= 0.5) == np.array(share)).mean() > 0.97
+
+
+def test_held_out_quality_accuracy(spark):
+    found = queries.quality_scores(spark, data_dir("sf0.1")).join(read_table(spark, data_dir("sf0.1"), "labels"), "doc_id")
+    held = found.where("held_out AND quality IS NOT NULL").agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0]
+    assert held > 0.98
+
+
 def test_toxicity_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
