@@ -14,7 +14,7 @@ DIM_DATE_START = date(2023, 1, 1)
 DIM_DATE_END = date(2026, 12, 31)
 
 # The placeholder product member: id, name, category, vendor, unit price.
-UNKNOWN_PRODUCT = ("UNKNOWN", "Product data not available", "N/A", None, 0.0)
+UNKNOWN_PRODUCT = ("UNKNOWN", "Unknown product", "N/A", None, 0.0)
 
 
 def dim_date(spark: SparkSession, start: date = DIM_DATE_START, end: date = DIM_DATE_END) -> DataFrame:
