@@ -104,11 +104,16 @@ def _time(column: str) -> Column:
     return parse_timestamp(as_text(F.col(column)))
 
 
-def order_rows(events: DataFrame, aliases: Mapping[str, Sequence[str]] = ORDER_ALIASES) -> DataFrame:
-    """One resolved order row per order event (no dedup): doc_id plus the order columns."""
-    resolved = _resolve(events, aliases, ["doc_id", "vendor"])
+def order_rows(
+    events: DataFrame, aliases: Mapping[str, Sequence[str]] = ORDER_ALIASES, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One resolved order row per order event (no dedup): doc_id, the order columns and ``extra`` ones of the parsed payload."""
+    extra = dict(extra or {})
+    parsed = with_parsed_payload(events).withColumns(extra)
+    resolved = resolve_scalars(parsed, DOC, aliases, ["doc_id", "vendor", *extra])
     return resolved.select(
         "doc_id",
+        *extra,
         _text("order_id").alias("order_id"),
         _text("customer_id").alias("customer_id"),
         F.coalesce(_text("vendor_id"), F.col("vendor")).alias("vendor_id"),
@@ -337,15 +342,15 @@ ORDER_CHANGING = ["status", "gross_amount", "updated_at"]
 ORDER_FIXED = ["customer_id", "vendor_id", "currency", "created_at"]
 
 
-def combine_orders_keep_non_null(rows: DataFrame, order_col: str = "doc_id") -> DataFrame:
-    """Per order_id: changing fields take their last non-null value, fixed fields their first.
+def combine_orders_keep_non_null(rows: DataFrame, order_col: str = "doc_id", extra: Sequence[str] = ()) -> DataFrame:
+    """Per order_id: changing fields take their last non-null value, fixed fields and ``extra`` ones their first.
 
     ``rows`` holds order columns and an ordering column. The rule is
     associative over consecutive batches, so incremental loads equal one load.
     """
     order = F.col(order_col)
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ORDER_CHANGING]
-    aggs += [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ORDER_FIXED]
+    aggs += [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in [*ORDER_FIXED, *extra]]
     aggs.append(F.count("order_id").alias("_events"))
     combined = rows.groupBy("order_id").agg(*aggs)
     # Null ids are dropped after the aggregate (count of a null id is 0), so the

@@ -701,6 +701,24 @@ def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return buyers.cohort_retention(_t(spark, root, "raw_events"))
 
 
+def buyer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of every buyer, known by email or customer id, written as a table."""
+    lake = lake_for(spark, root, "buyer_profiles")
+    with lake.store.staged(buyers.orders_with_buyers(_t(spark, root, "raw_events"))) as orders:
+        return lake.store.replace("buyer_profiles", buyers.buyer_profiles(orders, _t(spark, root, "fx_rates")))
+
+
+def roll_back_load(
+    spark: SparkSession,
+    root: str,
+    start: datetime = datetime(2025, 2, 10),
+    end: datetime = datetime(2025, 2, 11),
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """fact_orders after the events that arrived from ``start`` to before ``end`` are withdrawn."""
+    return maintenance.roll_back_load(lake_for(spark, root, "roll_back_load"), start, end, run_time(run_ts))
+
+
 def product_returns(spark: SparkSession, root: str) -> DataFrame:
     """Per product: units and amounts sold and returned, and the return rate."""
     return items.product_returns(_t(spark, root, "raw_events"))

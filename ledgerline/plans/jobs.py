@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.functions.timestamps import timestamp_literal, utc
@@ -65,6 +65,8 @@ SILVER_SCHEMAS = {
 
 TABLE_SCHEMAS = {
     "raw_events": schemas.RAW_EVENT,
+    "withdrawn_events": schemas.RAW_EVENT,
+    "days_to_summarise": StructType([StructField("report_date", DateType())]),
     "load_marks": schemas.LOAD_MARKS,
     "quarantine": schemas.QUARANTINE,
     "fact_order_items": schemas.ORDER_ITEMS,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -14,8 +15,15 @@ from ledgerline import schemas
 from ledgerline.functions.timestamps import timestamp_literal
 from ledgerline.operators.analysis import shipment_silver_gold_drift
 from ledgerline.operators.fields import payload_fields
-from ledgerline.operators.normalize import ROW_BUILDERS, normalize_shipments
-from ledgerline.plans import jobs
+from ledgerline.operators.normalize import (
+    ROW_BUILDERS,
+    TIMES,
+    combine_orders_keep_non_null,
+    keep_last,
+    normalize_shipments,
+    route_by_entity,
+)
+from ledgerline.plans import jobs, nightly
 from ledgerline.sinks.fs import total_bytes
 
 log = logging.getLogger(__name__)
@@ -64,6 +72,61 @@ def repair_shipments(lake: jobs.Lake, run_ts: datetime) -> DataFrame:
     return written
 
 
+def rows_without(stored: DataFrame, entity: str, withdrawn: DataFrame, others: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
+    """Ids that the withdrawn events name, and the rows that the other events give for those of them that are stored.
+
+    Joins are null-safe because a filter on the id would otherwise be pushed below the parsing of payloads, which then runs twice.
+    """
+    key, word = schemas.ENTITY_KEYS[entity], jobs.ENTITY_WORDS[entity]
+    touched = ROW_BUILDERS[entity](route_by_entity(withdrawn, word)).select(key).distinct()
+    wanted = stored.select(F.col(key).alias("id")).join(touched.select(F.col(key).alias("id")), "id", "left_semi").distinct()
+    rows = ROW_BUILDERS[entity](route_by_entity(others, word))
+    rows = rows.join(wanted, rows[key].eqNullSafe(wanted["id"]), "left_semi")
+    current = combine_orders_keep_non_null(rows) if entity == "orders" else keep_last(rows, key)
+    return touched, schemas.conform(current.withColumn("_ingested_at", timestamp_literal(run_ts)), schemas.ENTITY_SCHEMAS[entity])
+
+
+def roll_back_load(lake: jobs.Lake, start: datetime, end: datetime, run_ts: datetime) -> DataFrame:
+    """Withdraw the raw events that arrived from ``start`` to before ``end``; returns fact_orders.
+
+    Every stored order, payment, refund and shipment that they name takes the row that all other events give it, or
+    goes if none names it. The summary follows for each day that this changes. The events move to withdrawn_events.
+
+    They leave the raw store last, and days that await their summary are noted before any fact changes. So a run that
+    fails is made good by running it again, and another run after a whole one finds nothing to do. Parquet has
+    no deletes: the raw store is written anew.
+    """
+    raw, arrived = lake.required("raw_events"), F.col("ingested_at")
+    faulty = (arrived >= timestamp_literal(start)) & (arrived < timestamp_literal(end))
+    if raw.where(faulty).isEmpty():
+        log.info("no events arrived from %s to %s; nothing to roll back", start, end)
+        return lake.required("fact_orders")
+    load_id = jobs.load_id_of(run_ts, "rollback")
+    withdrawn = lake.store.append("withdrawn_events", raw.where(faulty), load_id)
+    others = raw.where(~F.coalesce(faulty, F.lit(False)))
+    with ExitStack() as stack:
+        facts, days = {}, []
+        for entity, table in jobs.FACT_TABLES.items():
+            key, stored = schemas.ENTITY_KEYS[entity], lake.table(table)
+            touched, current = (stack.enter_context(lake.store.staged(rows)) for rows in rows_without(stored, entity, withdrawn, others, run_ts))
+            facts[table] = stored.join(touched, key, "left_anti").unionByName(current)
+            if entity != "shipments":
+                changed = stored.join(touched, key, "left_semi").unionByName(current)
+                days.append(changed.select(F.to_date(TIMES[entity][0]).alias("report_date")))
+        if lake.store.exists("days_to_summarise"):  # a run that failed may have left some
+            days.append(lake.table("days_to_summarise"))
+        waiting = lake.store.replace("days_to_summarise", reduce(DataFrame.unionByName, days).where(F.col("report_date").isNotNull()).distinct())
+        for table, rows in facts.items():
+            lake.store.replace(table, rows)
+    if lake.store.exists(nightly.SUMMARY):
+        nightly.refresh_summary_days(lake, waiting, run_ts)
+    else:
+        jobs.write_daily_summary(lake, *jobs.order_dates(lake.table("fact_orders")), run_ts)
+    lake.store.replace("days_to_summarise", waiting.limit(0))
+    lake.store.replace("raw_events", others)
+    return lake.required("fact_orders")
+
+
 def reconcile(lake: jobs.Lake) -> DataFrame:
     """Per entity: which raw ids reached the facts, which wait for a load, and which were lost.
 
@@ -75,7 +138,7 @@ def reconcile(lake: jobs.Lake) -> DataFrame:
     raw = lake.table("raw_events").withColumn("doc_id", F.col("ingested_at"))
     for entity, table in jobs.FACT_TABLES.items():
         key = F.col(schemas.ENTITY_KEYS[entity]).alias("id")
-        events = jobs.route_by_entity(raw, jobs.ENTITY_WORDS[entity])
+        events = route_by_entity(raw, jobs.ENTITY_WORDS[entity])
         received = ROW_BUILDERS[entity](events).select(key, "doc_id").groupBy("id").agg(F.min("doc_id").alias("first_seen"), F.lit(True).alias("raw"))
         stored = lake.table(table).select(key).distinct().withColumn("stored", F.lit(True))
         both = received.where(F.col("id").isNotNull()).join(stored.where(F.col("id").isNotNull()), "id", "full")

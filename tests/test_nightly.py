@@ -143,3 +143,40 @@ def test_compaction_changes_files_and_no_row(spark, monkeypatch):
         store, report = maintenance.compact_raw_store(lake)
         assert (report.files_before, report.files_after) == (files_before, 1)
         assert sorted(map(str, store.collect())) == before
+
+
+@pytest.mark.parametrize("fails_at", ["fact_payments", nightly.SUMMARY])
+def test_a_load_is_rolled_back_even_after_a_run_that_failed(spark, monkeypatch, fails_at):
+    rows = [
+        *EVENTS, ("order_updated", 100, {"id": "B", "amount": 999, "created_at": "2025-03-08"}),
+        ("order_created", 100, {"id": "E", "amount": 4, "created_at": "2025-03-05"}), ("payment_failed", 101, {"id": "P", "paid_at": "2025-03-06"}),
+        ("refund_issued", 101, {"id": "R", "amount": 1, "refunded_at": "2025-03-02"}), ("order_updated", 101, {"id": "unloaded"}),
+        ("order_created", 200, {"id": "E2", "amount": 4, "created_at": "2025-03-05"}), ("shipment_created", 101, {"id": "S"}),
+    ]
+    sound = [row for row in rows if not 100 <= row[1] < 102]
+    raw, run = typed_events(spark, rows), START + timedelta(hours=150)
+    lake, other = lake_of(spark, raw_events=raw), lake_of(spark, raw_events=typed_events(spark, sound))
+    for each in (lake, other):
+        jobs.incremental_load(each, run, keep_non_null=True)
+        nightly.load_and_summarise(each, run)
+    lake.store.replace("fact_orders", lake.table("fact_orders").where("order_id <> 'unloaded'"))
+    begin, end = START + timedelta(hours=100), START + timedelta(hours=102)
+    replace = lake.store.replace
+
+    def failing(name, found):
+        if name == fails_at:
+            raise OSError("made up for the test")
+        return replace(name, found)
+
+    monkeypatch.setattr(lake.store, "replace", failing)
+    with pytest.raises(OSError):
+        maintenance.roll_back_load(lake, begin, end, RUN_TS)
+    monkeypatch.undo()
+    for _ in range(2):
+        found = maintenance.roll_back_load(lake, begin, end, RUN_TS)
+        assert {r["order_id"]: r["_ingested_at"] for r in found.collect()} == {"A": run, "B": RUN_TS, "C": run, "D": run}
+        for table in jobs.FACT_TABLES.values():
+            facts = [sorted(map(str, each.table(table).drop("_ingested_at").collect())) for each in (lake, other)]
+            assert facts[0] == facts[1], table
+        assert sorted(lake.table(nightly.SUMMARY).drop("_computed_at").collect()) == sorted(full_summary(lake).collect())
+        assert lake.table("withdrawn_events").count() == 6 and lake.table("raw_events").count() == len(sound)

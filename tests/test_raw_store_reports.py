@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.operators.buyers import cohort_retention
+from ledgerline.operators.buyers import buyer_profiles, cohort_retention, orders_with_buyers
 from ledgerline.operators.fields import payload_fields
 from ledgerline.operators.items import order_items, product_catalog, product_returns
 from ledgerline.operators.timelines import (
@@ -158,3 +158,24 @@ def test_revenue_is_restated_by_late_events(spark):
     ]
     found = revenue_restatement(order_arrivals(events(spark, payloads))).orderBy("report_date").collect()
     assert [tuple(r) for r in found] == [(date(2025, 2, 1), "v", 0, 0.0, 1, 3.0), (date(2025, 3, 1), "v", 1, 5.0, 2, 9.0)]
+
+
+def test_each_order_counts_for_one_buyer(spark):
+    payloads = [
+        {"id": "A", "customer_id": "7", "amount": 10, "currency": "usd", "created_at": "2025-03-02", "vendor": "w"},
+        {"id": "A", "email": " Ann@x.org"}, {"id": "A", "email": "late@x.org", "amount": 20},
+        {"id": "B", "buyer": {"email": "ANN@x.org"}, "amount": 5, "created_at": "2025-03-09", "vendor": "a"},
+        {"id": "C", "customer_id": "ann@x.org", "amount": 1, "currency": "USD"},
+        {"id": "D", "customer_id": " Bob", "created_at": "2025-03-01", "amount": 1e25}, {"id": "E", "amount": 9}, {"email": "no@order.id"},
+        {"id": "F", "email": "ann@x.org", "amount": 3, "created_at": "2025-03-05", "vendor": "w"}, "{", None,
+    ]
+    fx = spark.createDataFrame([(date(2025, 3, 1), 1000), (date(2025, 3, 3), 2000)], "rate_date date, usdngn long")
+    day = [datetime(2025, 3, n) for n in range(1, 10)]
+    want = {
+        ("ann@x.org", "email", 3, day[1], day[8], "w", 20 * 1000 + 5 + 3.0), ("ann@x.org", "customer_id", 1, None, None, "v", 0.0),
+        (" Bob", "customer_id", 1, day[0], day[0], "v", 1e25),
+    }
+    for given in (payloads, payloads * 2):
+        found = buyer_profiles(orders_with_buyers(events(spark, given)), fx)
+        assert {tuple(r[c] for c in ("buyer", "id_kind", "orders", "first_order_at", "last_order_at", "top_vendor", "spend_ngn")) for r in found.collect()} == want
+    assert buyer_profiles(orders_with_buyers(events(spark, [])), fx).count() == 0
