@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import quality, toxicity
 from ledgerline.llm.byte_bpe import decoded_bytes, token_ids
-from ledgerline.llm.contamination import contaminations
+from ledgerline.llm.contamination import without_contaminated
 from ledgerline.llm.near_duplicates import without_near_duplicates
 from ledgerline.llm.queries import tokenizer_file
 from ledgerline.llm.scratch import saved
@@ -36,7 +36,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    return docs.where(F.size(contaminations(F.col("text"), read_table(spark, root, "benchmark"))) == 0)
+    return without_contaminated(docs, read_table(spark, root, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

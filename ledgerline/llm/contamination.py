@@ -14,20 +14,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.scratch import saved
 from ledgerline.llm.words import _BASE, in_slices, mix, separator_table, word_hashes
 
 MAX_EDITS = 0.2
 WALKS = 8
 KEYS_PER_WALK = 12
 PLACES_PER_KEY = 2
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 200_000
 MATCHES = "array<struct<item_id: bigint, edits: int, first_word: int, n_words: int>>"
 _IN_WORD = separator_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -91,7 +91,7 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class ItemIndex:
-    """Benchmark items of one block, ready to be looked up: rare enough to send to every executor."""
+    """Benchmark items of one block, ready to be looked up; its size is bounded, so every executor can have it."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS):
         rows, words = word_hashes(pa.array([text for _, text in items], pa.string()), _IN_WORD)
@@ -178,27 +178,10 @@ class ItemIndex:
         return out
 
 
-def item_blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of about BLOCK_WORDS words, so what is sent to executors has a bound."""
-    block, size = [], 0
-    for row in items.select(F.col(key).cast("long"), text).where(F.col(text).isNotNull()).toLocalIterator():
-        block.append((row[0], row[1]))
-        size += row[1].count(" ") + 1
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
+def item_finders(text: Column, items: DataFrame, key: str, item_text: str, max_edits: float) -> Iterator[Column]:
+    """For each block of about BLOCK_WORDS words of items, the column of those that a text contains.
 
-def contaminations(
-    text: Column, items: DataFrame, key: str = "item_id", item_text: str = "text", max_edits: float = MAX_EDITS
-) -> Column:
-    """The benchmark items that each text contains, as an array of item_id, edits, first_word and n_words.
-
-    Words are runs of letters and digits with A-Z as a-z. An item is found if at most ``max_edits``
-    of its words, rounded down, have to be changed, added or left out. The closest place counts
-    (the first of equals). Null or wordless texts and items match nothing; equal items are all given.
+    A block is built when the one before has been used, so the driver and the executors hold few of them at a time.
     """
 
     def finder(block: list[tuple[int, str]]) -> Column:
@@ -213,5 +196,45 @@ def contaminations(
 
         return find(text)
 
-    found = [finder(block) for block in item_blocks(items, key, item_text)]
-    return reduce(lambda a, b: F.concat(a, b), found) if found else F.array().cast(MATCHES)
+    block, size = [], 0
+    for row in items.select(F.col(key).cast("long"), item_text).where(F.col(item_text).isNotNull()).toLocalIterator():
+        block.append((row[0], row[1]))
+        size += len(row[1].split())
+        if size >= BLOCK_WORDS:
+            yield finder(block)
+            block, size = [], 0
+    if block:
+        yield finder(block)
+
+
+def contaminations(
+    documents: DataFrame,
+    items: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    item_key: str = "item_id",
+    item_text: str = "text",
+    max_edits: float = MAX_EDITS,
+) -> DataFrame:
+    """The benchmark items in each document: the document's key, item_id, edits, first_word and n_words.
+
+    Words are runs of letters and digits with A-Z as a-z. An item is found if at most ``max_edits``
+    of its words, rounded down, have to be changed, added or left out. The closest place counts
+    (the first of equals). Null or wordless texts and items match nothing; equal items are all given.
+    Documents are read once for each block of items, and its matches are written before the next one.
+    """
+    found = documents.select(key, F.inline(F.array().cast(MATCHES))).limit(0)
+    for matches in item_finders(F.col(text), items, item_key, item_text, max_edits):
+        found = found.unionByName(saved(documents.select(key, F.inline(matches)), "benchmark_matches"))
+    return found
+
+
+def without_contaminated(
+    documents: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text", max_edits: float = MAX_EDITS
+) -> DataFrame:
+    """The documents that contain no benchmark item by the rules of contaminations, with all their columns."""
+    left = None
+    for matches in item_finders(F.col(text), items, item_key, item_text, max_edits):
+        documents = documents if left is None else saved(left, "uncontaminated")
+        left = documents.where(F.size(matches) == 0)
+    return documents if left is None else left

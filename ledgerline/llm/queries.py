@@ -71,9 +71,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains, a fifth of its words edited at most."""
-    found = contaminations(F.col("text"), read_table(spark, root, "benchmark"))
-    matches = read_table(spark, root, "documents").select("doc_id", F.explode(found).alias("match"))
-    return matches.select("doc_id", "match.*")
+    return contaminations(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
 def byte_bpe_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from ledgerline.llm.labelled import sample
 from ledgerline.llm.words import in_slices, separator_table, word_hashes
 
 SAMPLE_ROWS = 2500
+SAMPLE_WORDS = 5000
 BUCKETS = 1 << 16
 PREFIX_BYTES = 4
 DIMENSIONS = 8
@@ -202,9 +203,11 @@ def train(
     text: str = "text",
     lang: str = "lang",
     rows: int = SAMPLE_ROWS,
+    words: int = SAMPLE_WORDS,
 ) -> ToxicityModel:
-    """Fit on at most ``rows`` toxic and ``rows`` clean labelled documents.
+    """Fit on at most ``rows`` toxic and ``rows`` clean labelled documents of at most ``words`` words.
 
+    These bounds hold for what reaches the driver, however long texts are; every text is scored whole.
     ``labels`` has the key and toxic (0 or 1). The ``lang`` column only teaches the model to tell
     languages apart by their words; scores do not use it. Without labels every text scores low.
     """
@@ -212,7 +215,7 @@ def train(
     known = labels.where("toxic in (0, 1)").select(key, "toxic")
     parts = [sample(documents, known.where(F.col("toxic") == kind), key, rows) for kind in (0, 1)]
     found = parts[0].unionByName(parts[1]).select(key, "lang", "toxic", _buckets(F.col(text)).alias("words"))
-    found = found.toArrow().sort_by(key)
+    found = found.where(F.size("words") <= 2 * words).toArrow().sort_by(key)
     words = found["words"].combine_chunks()
     lengths = words.value_lengths().to_numpy(zero_copy_only=False) // 2
     buckets = words.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)

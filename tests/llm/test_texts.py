@@ -103,13 +103,15 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["component"] for r in found} == {**dict.fromkeys(range(1, 61), 1), 100: 100, 101: 100}
 
 
-def test_benchmark_items_are_found_with_edits_and_clean_texts_left_alone(spark):
+@pytest.mark.parametrize(("share", "block_words"), [(10, 200_000), (5, 400)])
+def test_benchmark_items_are_found_with_edits_and_clean_texts_left_alone(spark, monkeypatch, share, block_words):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
     rng = random.Random(2)
     items = [" ".join(words(rng, rng.randint(15, 60))) for _ in range(40)]
     documents, expected = list(ODD_TEXTS), set()
     for number, item in enumerate(items):
         copy = item.upper().split()
-        for _ in range(len(copy) // 10):
+        for _ in range(len(copy) // share):
             at = rng.randrange(len(copy))
             copy[at : at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
         around = words(rng, 100)
@@ -117,10 +119,13 @@ def test_benchmark_items_are_found_with_edits_and_clean_texts_left_alone(spark):
         documents += [" ".join([*around[:50], *copy, *around[50:]]), " ".join(words(rng, 150))]
     benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, " ")], "item_id long, text string")
     rows = spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string")
-    found = rows.select("doc_id", F.explode(contamination.contaminations(F.col("text"), benchmark)).alias("m")).collect()
-    assert {(r["doc_id"], r["m"]["item_id"]) for r in found} == expected
-    nothing = rows.select(F.size(contamination.contaminations(F.col("text"), benchmark.limit(0))).alias("n"))
-    assert {r["n"] for r in nothing.collect()} == {0}
+    found = contamination.contaminations(rows, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected
+    clean = contamination.without_contaminated(rows, benchmark)
+    assert {r["doc_id"] for r in clean.collect()} == set(range(len(documents))) - {doc for doc, _ in expected}
+    nothing = benchmark.limit(0)
+    assert contamination.contaminations(rows, nothing).count() == 0
+    assert contamination.without_contaminated(rows, nothing).count() == len(documents)
 
 
 def test_an_item_without_its_first_words_is_found_where_a_text_begins():
