@@ -9,11 +9,15 @@ from ledgerline.llm.scratch import saved
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step: every node moves towards the smallest node it can see."""
+    """One large-star and one small-star step: every node moves towards the smallest node it can see.
+
+    What is joined is written first: Spark can split the neighbours of one node among tasks only if both sides of a join are tables.
+    """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    least = saved(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "least_neighbours")
     large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    small = large.groupBy("a").agg(F.min("b").alias("m"))
+    large = saved(large, "component_edges")
+    small = saved(large.groupBy("a").agg(F.min("b").alias("m")), "least_neighbours")
     moved = large.join(small, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(small.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
 

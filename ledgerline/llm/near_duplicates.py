@@ -183,18 +183,55 @@ def _confirmed(words: int, percent: int):
     return links
 
 
-def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Deal each group into ``blocks`` blocks and give every pair of blocks a place (lo, hi) of its own."""
-    own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
-    return (
-        rows.withColumn("_blocks", blocks.cast("int"))
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumn("lo", F.least("_own", "_other"))
-        .withColumn("hi", F.greatest("_own", "_other"))
-        .repartition(group, "lo", "hi")
-        .sortWithinPartitions(group, "lo", "hi")
-    )
+def _block(weight: str, limit: int) -> tuple[Column, Column]:
+    """Into how many blocks of about ``limit`` a weight is dealt, and which of them a row is in."""
+    count = F.greatest(F.ceil(F.col(weight) / F.lit(limit)), F.lit(1)).cast("int")
+    return count, F.pmod(F.xxhash64("set_id"), count).cast("int")
+
+
+def _linked(rows: DataFrame, sizes: DataFrame, limit: int, payload: str, links: Callable[[pa.Table], list]) -> DataFrame:
+    """Edges that join whatever ``links`` joins within each group.
+
+    ``rows`` has group, set_id, weight, total (the weight of its group) and ``payload``, which ``links``
+    compares; ``sizes`` has the totals. A group beyond ``limit`` is dealt to blocks: rows are joined within
+    their block, then one row of each part that results. Mostly that leaves one part and few rows outside it,
+    and only these are compared with the other blocks. No pair is left out but those that are joined already.
+    """
+
+    def found(placed: DataFrame) -> DataFrame:
+        place = ["group", "lo", "hi"]
+        dealt = placed.select(*place, "set_id", payload).repartition(*place).sortWithinPartitions(*place)
+        return saved(dealt.mapInArrow(_by_group(3, links), EDGES), "links")
+
+    def in_parts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The parts so far as edges, and the rows of large groups with theirs."""
+        stars = saved(connected_components(edges), "parts")
+        part = F.coalesce("component", "set_id")
+        parts = large.join(stars.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", part)
+        return stars.select(F.col("node").alias("a"), F.col("component").alias("b")), parts.drop("component")
+
+    edges = found(rows.withColumn("lo", F.lit(0)).withColumn("hi", _block("total", limit)[1]))
+    if sizes.where(F.col("total") > limit).isEmpty():
+        return edges
+    large = saved(rows.where(F.col("total") > limit), "large_groups")
+
+    edges, parts = in_parts(edges)
+    firsts = parts.groupBy("group", "part").agg(F.min(F.struct("set_id", "weight")).alias("one")).select("group", "one.*")
+    firsts = saved(firsts, "first_of_parts")
+    totals = saved(firsts.groupBy("group").agg(F.sum("weight").alias("total")), "part_totals")
+    firsts = large.drop("total").join(firsts.select("group", "set_id"), ["group", "set_id"], "left_semi").join(totals, "group")
+    edges = edges.unionByName(found(firsts.withColumn("lo", F.lit(0)).withColumn("hi", _block("total", limit)[1])))
+
+    edges, parts = in_parts(edges)
+    weights = parts.groupBy("group", "part").agg(F.sum("weight").alias("weight"))
+    main = weights.groupBy("group").agg(F.max(F.struct("weight", "part")).alias("main"), F.sum("weight").alias("all"))
+    main = main.select("group", F.col("main.part").alias("main"), (F.col("all") - F.col("main.weight")).alias("rest"))
+    apart = parts.join(saved(main.where("rest > 0"), "main_parts"), "group").withColumn("outside", F.col("part") != F.col("main"))
+    (few, low), (many, high) = _block("rest", limit), _block("total", limit)
+    outside = apart.where("outside").withColumn("lo", low).withColumn("hi", F.explode(F.sequence(F.lit(0), many - 1)))
+    others = apart.withColumn("hi", high).withColumn("lo", F.explode(F.sequence(F.lit(0), few - 1)))
+    others = others.where(~(F.col("outside") & (F.col("lo") == low)))
+    return edges.unionByName(found(outside.unionByName(others)))
 
 
 def _labelled(documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
@@ -219,12 +256,10 @@ def _labelled(documents: DataFrame, key: str, text: str, words: int, percent: in
     lists = saved(lists, "rarest_keys").select(
         "set_id", F.col("list.key").alias("keys"), F.explode(F.slice("list", F.lit(1), F.col("places"))).alias("post")
     )
-    posted = _in_blocks(
-        lists.select("set_id", "keys", F.col("post.key").alias("key"), F.col("post.copies").alias("copies")),
-        "key",
-        F.ceil(F.col("copies") / F.lit(BLOCK_NODES)),
+    posted = lists.select(
+        "set_id", "keys", F.col("post.key").alias("group"), F.lit(1).alias("weight"), F.col("post.copies").alias("total")
     )
-    candidates = posted.select("key", "lo", "hi", "set_id", "keys").mapInArrow(_by_group(3, _matching(least)), EDGES)
+    candidates = _linked(posted, posted, BLOCK_NODES, "keys", _matching(least))
     clusters = saved(connected_components(candidates), "clusters").withColumnRenamed("node", "set_id")
 
     members = (
@@ -235,13 +270,11 @@ def _labelled(documents: DataFrame, key: str, text: str, words: int, percent: in
         .select("set_id", "component", "one.*", "n")
     )
     members = saved(members, "cluster_members")
-    weights = members.groupBy("component").agg(F.sum("n").alias("weight"))
-    members = saved(members.join(weights, "component").drop("n"), "cluster_weights")
+    weights = members.groupBy("component").agg(F.sum("n").alias("total"))
+    members = members.join(weights, "component").withColumnsRenamed({"component": "group", "n": "weight"})
+    members = saved(members, "cluster_weights")
     clustered, _ = split_by_keys(rows, "id", members)
-    texts = _in_blocks(clustered.join(members, ["id", "text_id"]), "component", F.ceil(F.col("weight") / F.lit(BLOCK_SHINGLES)))
-    links = texts.select("component", "lo", "hi", "set_id", "text").mapInArrow(
-        _by_group(3, _confirmed(words, percent)), EDGES
-    )
+    links = _linked(clustered.join(members, ["id", "text_id"]), members, BLOCK_SHINGLES, "text", _confirmed(words, percent))
     found = connected_components(links).withColumnRenamed("node", "set_id")
     return saved(
         sets.select("id", "text_id", "n", "set_id")

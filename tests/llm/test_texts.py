@@ -44,8 +44,10 @@ def plain_components(rows, size, percent):
     return {key: (len(sets[key]), root(key)) for key in sets}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "nodes", "shingles"), [(3, 85, 4096, 2_000_000), (5, 80, 3, 150)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, size, percent, nodes, shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", nodes)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
     rng = random.Random(size)
     texts = [*ODD_TEXTS[:6], "One two", "one TWO", "a b c", "a b c"]
     for _ in range(12):
