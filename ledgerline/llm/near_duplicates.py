@@ -297,7 +297,7 @@ def near_duplicates(
     none of them has a key.
     """
     labelled = _labelled(documents, key, text, words, percent)
-    lowest = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
+    lowest = saved(labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id")), "lowest_keys")
     component = F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return labelled.join(lowest, "label", "left").select(
         F.col("id").alias(key),
@@ -317,7 +317,7 @@ def without_near_duplicates(
     """
     labelled = _labelled(documents, key, text, words, percent).where("id is not null")
     own = F.struct("id", "text_id")
-    first = labelled.where("label is not null").groupBy("label").agg(F.min(own).alias("first"))
+    first = saved(labelled.where("label is not null").groupBy("label").agg(F.min(own).alias("first")), "first_documents")
     counted = labelled.groupBy("id", "text_id", "label").agg(F.count("*").alias("copies")).join(first, "label", "left")
     counted = counted.withColumn("kept", F.col("label").isNull() | (F.col("first") == own))
     odd = counted.where("copies > 1 or not kept").select(F.col("id").alias(key), F.col("text_id").alias("_text_id"), "kept")
