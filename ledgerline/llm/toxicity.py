@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -214,8 +215,10 @@ def train(
     documents = documents.select(key, text, F.coalesce(lang, F.lit("")).alias("lang"))
     known = labels.where("toxic in (0, 1)").select(key, "toxic")
     parts = [sample(documents, known.where(F.col("toxic") == kind), key, rows) for kind in (0, 1)]
-    found = parts[0].unionByName(parts[1]).select(key, "lang", "toxic", _buckets(F.col(text)).alias("words"))
-    found = found.where(F.size("words") <= 2 * words).toArrow().sort_by(key)
+    # Long texts become null here and go below: Spark would apply a filter before the join, to all documents.
+    own = _buckets(F.col(text))
+    found = parts[0].unionByName(parts[1]).select(key, "lang", "toxic", F.when(F.size(own) <= 2 * words, own).alias("words"))
+    found = found.toArrow().filter(pc.field("words").is_valid()).sort_by(key)
     words = found["words"].combine_chunks()
     lengths = words.value_lengths().to_numpy(zero_copy_only=False) // 2
     buckets = words.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)

@@ -195,6 +195,15 @@ def test_toxicity_held_out_accuracy(spark):
     assert len(odd) == len(ODD_TEXTS) and np.isfinite(odd).all()
 
 
+def test_long_texts_are_left_out_of_the_toxicity_sample(spark, monkeypatch):
+    documents = spark.createDataFrame([(n, "word " * n, "en") for n in range(1, 9)], "doc_id long, text string, lang string")
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit", lambda rows, buckets, toxic, language: sizes.extend(np.bincount(rows).tolist()))
+    toxicity.train(documents, labels, words=5)
+    assert sorted(sizes) == [1, 2, 3, 4, 5]
+
+
 def test_classifiers_without_labels_still_score(spark):
     documents = spark.createDataFrame([(1, "a b", None), (2, None, "en")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
