@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from ledgerline import schemas
 from ledgerline.operators.normalize import keep_last, normalize_with_doc_id
 from ledgerline.plans.jobs import Lake, ingest_live_feed
+from ledgerline.sinks.fs import is_dir
 
 STREAM_KEYS = schemas.ENTITY_KEYS
 
@@ -44,11 +45,14 @@ def _run(query_builder, checkpoint: str):
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving under a folder; ``path`` may also name one file in a folder."""
+    """Parquet files arriving under a folder; ``path`` may also name one file in a folder.
+
+    A table named ``<name>.parquet`` can be either: one file, or a folder of part files.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not is_dir(spark, path):
         folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -106,7 +110,8 @@ def stream_event_counts(lake: Lake, raw_path: str, checkpoint: str, max_files: i
         lake.store.replace("stream_event_counts", batch)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint)
-    return lake.store.read("stream_event_counts")
+    current = lake.store.read("stream_event_counts")
+    return spark.createDataFrame([], counts.schema) if current is None else current
 
 
 def stream_transform(

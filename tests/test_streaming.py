@@ -1,7 +1,10 @@
+import os
 import tempfile
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.operators import normalize
 from ledgerline.plans import catalog
 from ledgerline.sources.tables import read_table
@@ -79,3 +82,50 @@ def test_live_ingest_stream_restart_equals_batch(spark):
     assert got.count() == got.select("event_id").distinct().count()
     assert got.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def _root_with_folder_tables(spark):
+    """A data folder whose tables are folders of several part files, as Spark writes them."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Events and feed lines made up for the test.
+    days = [datetime(2025, 3, 10, 23, 59, tzinfo=timezone.utc), datetime(2025, 3, 11, tzinfo=timezone.utc)]
+    events = [
+        (f"d{i}", f"e{i}", "order.created", "2025-03-10T10:00:00Z", None if i == 5 else "v1",
+         f'{{"order_id": "o{i % 4}", "status": "s{i}"}}', days[i % 2])
+        for i in range(6)
+    ]
+    lines = [
+        ("f.jsonl", i, date(2025, 3, 11), f'{{"event_id": "e{i}", "event_type": "order.created", "payload": {{}}}}')
+        for i in range(4, 9)
+    ]
+    for name, rows, schema in [("raw_events", events, schemas.RAW_EVENT), ("feed_lines", lines, schemas.FEED_LINE)]:
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_stream_event_counts_reads_a_table_of_part_files(spark):
+    got = catalog.stream_event_counts(spark, _root_with_folder_tables(spark))
+    assert {tuple(r) for r in got.collect()} == {
+        (date(2025, 3, 10), "v1", "order.created", 3),
+        (date(2025, 3, 11), "v1", "order.created", 2),
+        (date(2025, 3, 11), None, "order.created", 1),
+    }
+
+
+def test_stream_transform_reads_a_table_of_part_files(spark):
+    got = catalog.stream_transform(spark, _root_with_folder_tables(spark))
+    assert sorted((r["order_id"], r["status"]) for r in got.collect()) == [
+        ("o0", "s4"), ("o1", "s5"), ("o2", "s2"), ("o3", "s3")
+    ]
+
+
+def test_live_ingest_stream_reads_a_table_of_part_files(spark):
+    got = catalog.live_ingest_stream(spark, _root_with_folder_tables(spark))
+    assert sorted(r["event_id"] for r in got.collect()) == ["e6", "e7", "e8"]
+
+
+def test_stream_event_counts_of_a_store_without_files_are_empty(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{root}/raw_events.parquet")
+    got = catalog.stream_event_counts(spark, root)
+    assert got.columns == ["ingest_date", "vendor", "event_type", "events"] and got.count() == 0
